@@ -68,27 +68,51 @@ def validate(
     repeats count once when ``dedupe``. With a ``key``, a key value carried by rows that
     differ in any column breaks the key rule on all of them. Foreign keys are checked
     against the parent's keys; a NULL foreign key is left to the not-null rules.
+
+    The key check is one aggregation per key: the number of distinct row versions and
+    one representative row. Its partial phase merges exact copies before the shuffle,
+    so the accepted side costs a single exchange on the key. Only the quarantine goes
+    back to the raw rows, for the NULL and conflicting keys.
     """
     cols = df.columns
-    rows = df.dropDuplicates() if dedupe else df
     checks = list(rules)
-    if key:
-        versions = (
-            rows.where(F.lit(True) if not key else _all_not_null(key))
-            .groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("_versions"))
+    if not key:
+        rows = df.dropDuplicates() if dedupe else df
+        tagged = _tag(rows, checks, foreign_keys)
+        return Validation(
+            tagged.where(F.size(RULES_COL) == 0).select(*cols),
+            tagged.where(F.size(RULES_COL) > 0).select(*cols, RULES_COL),
         )
-        rows = rows.join(versions, list(key), "left")
-        checks.append((key_rule or f"{'_'.join(key)}_unique", F.col("_versions") > 1))
+    has_key = _all_not_null(key)
+    row = F.struct(*[F.col(c) for c in cols])
+    grouped = df.where(has_key).groupBy(*key).agg(
+        F.count_distinct(row).alias("_versions"), F.any_value(row).alias("_row")
+    )
+    singles = grouped.where(F.col("_versions") == 1).select("_row.*")
+    conflicts = grouped.where(F.col("_versions") > 1).select(*key)
+    others = df.where(~has_key).unionByName(df.join(conflicts, list(key), "left_semi"))
+    if dedupe:
+        others = others.dropDuplicates()
+    rule_name = key_rule or f"{'_'.join(key)}_unique"
+    tagged_single = _tag(singles, checks, foreign_keys)
+    tagged_other = _tag(others, checks + [(rule_name, has_key)], foreign_keys)
+    accepted = tagged_single.where(F.size(RULES_COL) == 0).select(*cols)
+    rejected = (
+        tagged_single.where(F.size(RULES_COL) > 0)
+        .select(*cols, RULES_COL)
+        .unionByName(tagged_other.select(*cols, RULES_COL))
+    )
+    return Validation(accepted, rejected)
+
+
+def _tag(rows: DataFrame, checks: list, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    checks = list(checks)
     for i, fk in enumerate(foreign_keys):
         marker = f"_fk{i}"
         parent = fk.parent.select(*fk.columns).distinct().withColumn(marker, F.lit(True))
         rows = rows.join(parent, list(fk.columns), "left")
         checks.append((fk.rule, _all_not_null(fk.columns) & F.col(marker).isNull()))
-    tagged = rows.withColumn(RULES_COL, broken_rules(checks))
-    accepted = tagged.where(F.size(RULES_COL) == 0).select(*cols)
-    rejected = tagged.where(F.size(RULES_COL) > 0).select(*cols, RULES_COL)
-    return Validation(accepted, rejected)
+    return rows.withColumn(RULES_COL, broken_rules(checks))
 
 
 def _all_not_null(cols: Sequence[str]) -> Column:

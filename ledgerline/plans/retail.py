@@ -124,9 +124,8 @@ def validate_orders(orders: DataFrame) -> Validation:
     return Validation(v.accepted.withColumn("status", status), v.rejected)
 
 
-def validate_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Validation:
-    """Order-line contract, including keys to accepted orders and accepted products."""
-    rules = (
+def _item_rules() -> list:
+    return (
         not_null_rules(["order_item_id", "order_id", "product_id", "quantity", "price"])
         + [
             ("quantity_positive", F.col("quantity") <= 0),
@@ -134,6 +133,16 @@ def validate_items(items: DataFrame, orders: DataFrame, products: DataFrame) ->
         ]
         + max_length_rules({"return_reason": 100})
     )
+
+
+def validate_items_rows(items: DataFrame) -> Validation:
+    """Order-line rules and key, without the foreign keys."""
+    return validate(items.select(ITEM_COLUMNS), _item_rules(), key=["order_item_id"])
+
+
+def validate_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Validation:
+    """Order-line contract, including keys to accepted orders and accepted products."""
+    rules = _item_rules()
     fks = [
         ForeignKey(("order_id",), orders, "order_exists"),
         ForeignKey(("product_id",), products, "product_exists"),
@@ -143,18 +152,41 @@ def validate_items(items: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 @dataclass
 class RetailTables:
-    """Accepted rows of the three retail tables."""
+    """Accepted products and orders, and order lines that pass their own rules.
+
+    ``items`` has passed every order-line rule except the two foreign keys; those are
+    enforced where lines meet their orders and products (see :func:`lines_of`), so the
+    largest table is joined to its parents once instead of once per check.
+    """
 
     products: DataFrame
     orders: DataFrame
     items: DataFrame
 
+    def accepted_items(self) -> DataFrame:
+        """Order lines accepted by the full contract, foreign keys included."""
+        return self.items.join(self.orders.select("order_id"), "order_id", "left_semi").join(
+            self.products.select("product_id"), "product_id", "left_semi"
+        ).select(ITEM_COLUMNS)
+
+
+def lines_of(r: RetailTables, orders: DataFrame, cols: list[str]) -> DataFrame:
+    """Accepted lines of ``orders`` (a subset of the accepted orders) with order columns.
+
+    The inner join on the order enforces the line's order key; the semi join on the
+    product enforces its product key. The product side is a small dimension, which
+    adaptive execution broadcasts when its measured size allows.
+    """
+    return orders.select("order_id", *cols).join(r.items, "order_id").join(
+        r.products.select("product_id"), "product_id", "left_semi"
+    )
+
 
 def accepted_retail(spark: SparkSession, data_dir: str) -> RetailTables:
     """Lazily validate the raw retail tables and return their accepted rows."""
     products = validate_products(read_table(spark, data_dir, "products")).accepted
     orders = validate_orders(read_table(spark, data_dir, "shop_orders")).accepted
-    items = validate_items(read_table(spark, data_dir, "order_items"), orders, products).accepted
+    items = validate_items_rows(read_table(spark, data_dir, "order_items")).accepted
     return RetailTables(products, orders, items)
 
 
@@ -275,14 +307,12 @@ def recent_completed_orders(
     return recent_orders(orders, as_of, days, status)
 
 
-def completed_lines(orders: DataFrame, items: DataFrame, since: dt.date | None = None) -> DataFrame:
-    """Lines of completed orders, with the order date; optionally from midnight of ``since``."""
-    o = orders.where(F.col("status") == "completed")
+def completed_lines(r: RetailTables, since: dt.date | None = None) -> DataFrame:
+    """Accepted lines of completed orders with the order date; optionally from ``since``."""
+    o = r.orders.where(F.col("status") == "completed")
     if since is not None:
         o = o.where(F.col("order_date") >= _midnight(since))
-    return o.select("order_id", "order_date").join(
-        items.select("order_id", "product_id", "quantity", "price", "returned"), "order_id"
-    )
+    return lines_of(r, o, ["order_date"])
 
 
 def product_day_totals(lines: DataFrame) -> DataFrame:
@@ -300,9 +330,9 @@ def product_day_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_frame(orders: DataFrame, items: DataFrame) -> DataFrame:
+def daily_sales_frame(r: RetailTables) -> DataFrame:
     """Revenue, units and returned units per product and day over all completed orders."""
-    t = product_day_totals(completed_lines(orders, items))
+    t = product_day_totals(completed_lines(r))
     return t.select(
         "product_id",
         "metric_date",
@@ -315,7 +345,7 @@ def daily_sales_frame(orders: DataFrame, items: DataFrame) -> DataFrame:
 def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and returned units per product and day over all completed orders."""
     r = accepted_retail(spark, data_dir)
-    return daily_sales_frame(r.orders, r.items)
+    return daily_sales_frame(r)
 
 
 def mart_candidates(totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -376,7 +406,7 @@ def mart_overflow(candidates: DataFrame) -> DataFrame:
 
 def refresh_candidates(r: RetailTables, as_of: dt.date, lookback_days: int = 8) -> DataFrame:
     """Product-days written by a refresh: read from ``as_of - lookback``, keep ``>= as_of - 7``."""
-    lines = completed_lines(r.orders, r.items, since=as_of - dt.timedelta(days=lookback_days))
+    lines = completed_lines(r, since=as_of - dt.timedelta(days=lookback_days))
     c = mart_candidates(product_day_totals(lines), r.products)
     return c.where(F.col("metric_date") >= F.lit(as_of - dt.timedelta(days=7)))
 
@@ -435,7 +465,7 @@ def refresh_mart_daily(
 
 def mart_history_candidates(r: RetailTables) -> DataFrame:
     """Candidates over every completed order, rolling revenue over full history."""
-    lines = completed_lines(r.orders.where(F.col("order_date").isNotNull()), r.items)
+    lines = completed_lines(RetailTables(r.products, r.orders.where(F.col("order_date").isNotNull()), r.items))
     return mart_candidates(product_day_totals(lines), r.products)
 
 
@@ -613,7 +643,7 @@ def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_days_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock over the seven-row average of units sold, per product and day."""
     r = accepted_retail(spark, data_dir)
-    daily = daily_sales_frame(r.orders, r.items)
+    daily = daily_sales_frame(r)
     frame = Window.partitionBy("product_id").orderBy("metric_date").rowsBetween(-6, 0)
     avg_units = F.avg(F.col("total_units").cast("double")).over(frame)
     joined = daily.join(r.products.select("product_id", "current_inventory"), "product_id")
@@ -633,9 +663,7 @@ def daily_order_counts(
     """Distinct orders, units and revenue per product and day since ``as_of - 7``, any status."""
     r = accepted_retail(spark, data_dir)
     o = r.orders.where(F.col("order_date") >= _midnight(as_of - dt.timedelta(days=7)))
-    lines = o.select("order_id", "order_date").join(
-        r.items.select("order_id", "product_id", "quantity", "price"), "order_id"
-    )
+    lines = lines_of(r, o, ["order_date"])
     qty = F.col("quantity").cast("long")
     return lines.groupBy("product_id", F.to_date("order_date").alias("metric_date")).agg(
         F.count_distinct("order_id").alias("order_count"),
@@ -648,7 +676,8 @@ def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned lines, units and revenue per product category and normalised reason."""
     r = accepted_retail(spark, data_dir)
     reason = F.lower(F.regexp_replace(F.col("return_reason"), r"^\s+|\s+$", ""))
-    lines = r.items.where(F.col("returned")).join(
+    returned = RetailTables(r.products, r.orders, r.items.where(F.col("returned")))
+    lines = lines_of(returned, r.orders, []).join(
         r.products.select("product_id", "category"), "product_id"
     )
     qty = F.col("quantity").cast("long")
@@ -667,7 +696,7 @@ def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue, units and products sold per category and day."""
     r = accepted_retail(spark, data_dir)
-    daily = daily_sales_frame(r.orders, r.items).join(
+    daily = daily_sales_frame(r).join(
         r.products.select("product_id", "category"), "product_id"
     )
     return daily.groupBy("category", "metric_date").agg(
@@ -695,8 +724,8 @@ def late_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     day_start = F.col("metric_date").cast("timestamp_ntz")
     late = o.where(F.col("ingested_at") >= F.date_add("metric_date", 1).cast("timestamp_ntz"))
-    lines = late.select("order_id", "metric_date", "ingested_at", day_start.alias("day_start")).join(
-        r.items.select("order_id", "product_id", "quantity", "price"), "order_id"
+    lines = lines_of(
+        r, late.withColumn("day_start", day_start), ["metric_date", "ingested_at", "day_start"]
     )
     qty = F.col("quantity").cast("long")
     delay = F.expr("timestampdiff(SECOND, day_start, ingested_at)")

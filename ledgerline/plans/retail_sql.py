@@ -399,9 +399,9 @@ SELECT product_id,
 FROM u
 """
 
-APPROX_DAILY_CUSTOMERS_EXACT_SQL = f"""
+APPROX_DAILY_CUSTOMERS_SQL = f"""
 WITH {ACCEPTED_CTES}
 SELECT CAST(order_date AS DATE) AS order_day, count(DISTINCT order_id) AS orders,
-       count(DISTINCT customer_id) AS customers
+       count(DISTINCT customer_id) AS approx_customers
 FROM orders_acc GROUP BY 1
 """

@@ -182,11 +182,30 @@ def lines_of(r: RetailTables, orders: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def accepted_retail(spark: SparkSession, data_dir: str) -> RetailTables:
-    """Lazily validate the raw retail tables and return their accepted rows."""
+def accepted_retail(
+    spark: SparkSession, data_dir: str, since: dt.date | None = None
+) -> RetailTables:
+    """Lazily validate the raw retail tables and return their accepted rows.
+
+    With ``since``, only orders placed from midnight of that day are validated, and only
+    their lines. Validation is decided per key, so the scope is exact: every stored
+    version of an in-scope order id (or order-line id) is validated together, wherever
+    its other versions are dated. The date bound reaches the Parquet scan, and the
+    largest table is aggregated only for the lines in scope.
+    """
     products = validate_products(read_table(spark, data_dir, "products")).accepted
-    orders = validate_orders(read_table(spark, data_dir, "shop_orders")).accepted
-    items = validate_items_rows(read_table(spark, data_dir, "order_items")).accepted
+    raw_orders = read_table(spark, data_dir, "shop_orders")
+    raw_items = read_table(spark, data_dir, "order_items")
+    if since is not None:
+        ids = raw_orders.where(F.col("order_date") >= _midnight(since)).select("order_id")
+        raw_orders = raw_orders.join(ids.distinct(), "order_id", "left_semi")
+    orders = validate_orders(raw_orders).accepted
+    if since is not None:
+        line_ids = raw_items.join(orders.select("order_id"), "order_id", "left_semi").select(
+            "order_item_id"
+        )
+        raw_items = raw_items.join(line_ids.distinct(), "order_item_id", "left_semi")
+    items = validate_items_rows(raw_items).accepted
     return RetailTables(products, orders, items)
 
 
@@ -303,7 +322,7 @@ def recent_completed_orders(
     status: str = "completed",
 ) -> DataFrame:
     """Accepted orders with a chosen status since midnight ``days`` before ``as_of``."""
-    orders = validate_orders(read_table(spark, data_dir, "shop_orders")).accepted
+    orders = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=days)).orders
     return recent_orders(orders, as_of, days, status)
 
 
@@ -446,7 +465,8 @@ def refresh_mart_week(
 ) -> DataFrame:
     """Weekly load: upsert product-days from ``as_of - 7`` computed from an 8-day read."""
     path = mart_path or fresh_dir(spark, "mart")
-    apply_refresh(spark, refresh_candidates(accepted_retail(spark, data_dir), as_of), path, as_of)
+    r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
+    apply_refresh(spark, refresh_candidates(r, as_of), path, as_of)
     return _read_mart(spark, path)
 
 
@@ -458,7 +478,7 @@ def refresh_mart_daily(
 ) -> DataFrame:
     """Daily load: the weekly computation, upserting only ``as_of - 1``."""
     path = mart_path or fresh_dir(spark, "mart")
-    r = accepted_retail(spark, data_dir)
+    r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
     apply_refresh(spark, daily_refresh_candidates(r, as_of), path, as_of)
     return _read_mart(spark, path)
 
@@ -529,7 +549,7 @@ def weekly_product_attention(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Last week's product-days with revenue, return rate, days of stock and a status flag."""
-    r = accepted_retail(spark, data_dir)
+    r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
     rows = with_product(weekly_refresh_rows(r, as_of), r.products)
     return rows.select(
         "product_id", "product_name", "category", "metric_date", "gross_revenue",
@@ -661,7 +681,7 @@ def daily_order_counts(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Distinct orders, units and revenue per product and day since ``as_of - 7``, any status."""
-    r = accepted_retail(spark, data_dir)
+    r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=7))
     o = r.orders.where(F.col("order_date") >= _midnight(as_of - dt.timedelta(days=7)))
     lines = lines_of(r, o, ["order_date"])
     qty = F.col("quantity").cast("long")

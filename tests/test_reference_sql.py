@@ -7,7 +7,6 @@ job ``ledgerline.plans.<domain>.name``; both run over the same Parquet tables.
 import importlib
 import math
 import os
-from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -29,13 +28,38 @@ CASES = sorted(pairs(), key=lambda p: p[0])
 
 
 def canon(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, Decimal):
         return v.normalize()
     return v
 
 
+def same_rows(got, want):
+    """Multiset equality; doubles may differ in their last bits (summation order)."""
+
+    def split(row):
+        key = tuple("<double>" if isinstance(v, float) else canon(v) for v in row)
+        return key, [v for v in row if isinstance(v, float)]
+
+    pool = {}
+    for row in want:
+        k, f = split(row)
+        pool.setdefault(k, []).append(f)
+
+    def close(a, b):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+
+    for row in got:
+        k, f = split(row)
+        cands = pool.get(k, [])
+        hit = next((i for i, c in enumerate(cands) if all(close(a, b) for a, b in zip(f, c))), None)
+        if hit is None:
+            return False
+        cands.pop(hit)
+    return all(not c for c in pool.values())
+
+
 @pytest.fixture(scope="module")
 def duck(data_root):
     folder = os.path.join(data_root, "sf0.001")
@@ -56,6 +80,7 @@ def test_job_matches_reference_sql(spark, duck, name, job, sql):
     df = job(spark, folder)
     cur = con.execute(sql)
     assert [d[0] for d in cur.description] == df.columns
-    want = Counter(tuple(canon(v) for v in row) for row in cur.fetchall())
-    got = Counter(tuple(canon(v) for v in row) for row in df.collect())
-    assert got == want
+    want = cur.fetchall()
+    got = [tuple(r) for r in df.collect()]
+    assert len(got) == len(want)
+    assert same_rows(got, want)

@@ -165,3 +165,49 @@ def test_refresh_filter_reaches_the_scan(spark, seed_dir):
     plan = retail.refresh_candidates(r, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "order_date" in plan.split("PushedFilters")[1] if "PushedFilters" in plan else False
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def brute_force_replay(orders, start, end, daily):
+    """Per run: visible completed orders, 8-day read, 7-row average; last writer wins."""
+    mart = {}
+    day = start
+    while day <= end:
+        midnight = dt.datetime(day.year, day.month, day.day)
+        since = midnight - dt.timedelta(days=8)
+        totals = {}
+        for when, ingested, cents in orders:
+            if ingested < midnight and when >= since:
+                totals[when.date()] = totals.get(when.date(), 0) + cents
+        dates = sorted(totals)
+        for i, d in enumerate(dates):
+            window = [totals[x] for x in dates[max(0, i - 6):i + 1]]
+            avg = (2 * sum(window) + len(window)) // (2 * len(window))
+            keep = d == day - dt.timedelta(days=1) if daily else d >= day - dt.timedelta(days=7)
+            if keep:
+                mart[d] = (Decimal(totals[d]) / 100, Decimal(avg) / 100)
+        day += dt.timedelta(days=1)
+    return mart
+
+
+@pytest.mark.parametrize("daily", [True, False])
+def test_replay_matches_brute_force(spark, tmp_path, daily):
+    orders, items, facts = [], [], []
+    for i in range(20):
+        when = at(20 - i, 10)
+        late = dt.timedelta(days=3) if i % 4 == 0 else dt.timedelta(minutes=5)
+        price = f"{10 + i}.{i:02d}"
+        orders.append((i, 1, when, "completed", Decimal("0.00"), "card", when + late))
+        items.append(item(i, i, 7, 1, price))
+        facts.append((when, when + late, int(Decimal(price) * 100)))
+    d = write_tables(spark, tmp_path / "in", {
+        "products": ([product(7, "10.00", 1000)], PRODUCTS), "shop_orders": (orders, ORDERS),
+        "order_items": (items, ITEMS)})
+    start, end = AS_OF - dt.timedelta(days=6), AS_OF
+    job = retail.replay_daily_refresh if daily else retail.replay_weekly_refresh
+    got = {r.metric_date: (r.gross_revenue, r.avg_7d_revenue)
+           for r in job(spark, d, start, end, mart_path=str(tmp_path / "mart")).collect()}
+    assert got == brute_force_replay(facts, start, end, daily)
+    # a restart after every run has finished repeats nothing and changes nothing
+    again = {r.metric_date: (r.gross_revenue, r.avg_7d_revenue)
+             for r in job(spark, d, start, end, mart_path=str(tmp_path / "mart")).collect()}
+    assert again == got

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import shared_root
+
 
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
@@ -59,6 +61,7 @@ def upsert_partitions(
     key. Running the same batch twice leaves the table unchanged.
     """
     assert_unique(batch, keys)
+    shared_root(spark)  # the merge below is checkpointed to the shared folder
     current = read_if_exists(spark, path, batch.schema)
     if current is None:
         write_table(batch, path, [partition_col])

@@ -24,7 +24,7 @@ from ledgerline.operators.quality import (
     validate,
 )
 from ledgerline.session import fresh_dir
-from ledgerline.sources.sinks import publish_view, write_table
+from ledgerline.sources.sinks import publish_view, write_outcomes
 from ledgerline.sources.tables import as_text, read_table
 
 CLAIM_RAW_COLUMNS = [
@@ -160,9 +160,8 @@ def accepted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write(spark: SparkSession, v: Validation, out: str) -> DataFrame:
-    write_table(v.accepted, f"{out}/table")
-    write_table(v.rejected, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/table")
+    """Accepted table and quarantine in one job (``outcome=accepted|quarantined``)."""
+    return write_outcomes(spark, v.accepted, v.rejected, out)
 
 
 def clean_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -38,6 +38,7 @@ from ledgerline.operators.windows import growth
 from ledgerline.session import fresh_dir
 from ledgerline.sources.sinks import (
     publish_view,
+    write_outcomes,
     read_csv,
     read_if_exists,
     upsert_partitions,
@@ -154,9 +155,11 @@ def validate_items(items: DataFrame, orders: DataFrame, products: DataFrame) ->
 class RetailTables:
     """Accepted products and orders, and order lines that pass their own rules.
 
-    ``items`` has passed every order-line rule except the two foreign keys; those are
-    enforced where lines meet their orders and products (see :func:`lines_of`), so the
-    largest table is joined to its parents once instead of once per check.
+    ``items`` has passed every order-line rule except the two foreign keys. The order
+    key is enforced by the inner join that brings lines to their orders
+    (:func:`lines_of`); the product key after aggregating by product
+    (:func:`known_products`), so the dimension joins product-level rows rather than
+    lines, and a best-selling product never concentrates line rows in one join task.
     """
 
     products: DataFrame
@@ -171,15 +174,23 @@ class RetailTables:
 
 
 def lines_of(r: RetailTables, orders: DataFrame, cols: list[str]) -> DataFrame:
-    """Accepted lines of ``orders`` (a subset of the accepted orders) with order columns.
+    """Lines of ``orders`` (a subset of the accepted orders) with the given order columns.
 
-    The inner join on the order enforces the line's order key; the semi join on the
-    product enforces its product key. The product side is a small dimension, which
-    adaptive execution broadcasts when its measured size allows.
+    The inner join on the order enforces the line's order key. The product key is not
+    checked here: callers aggregate by product first and then apply
+    :func:`known_products`, which gives the same rows because it filters on the
+    grouping key.
     """
-    return orders.select("order_id", *cols).join(r.items, "order_id").join(
-        r.products.select("product_id"), "product_id", "left_semi"
-    )
+    return orders.select("order_id", *cols).join(r.items, "order_id")
+
+
+def known_products(df: DataFrame, r: RetailTables) -> DataFrame:
+    """Keep rows whose ``product_id`` is an accepted product (the line's product key).
+
+    Applied to product-level aggregates; the product side is a dimension that adaptive
+    execution broadcasts when its measured size allows.
+    """
+    return df.join(r.products.select("product_id"), "product_id", "left_semi")
 
 
 def accepted_retail(
@@ -210,14 +221,11 @@ def accepted_retail(
 
 
 def write_validation(spark: SparkSession, v: Validation, out_dir: str) -> DataFrame:
-    """Write accepted rows to ``out_dir/table`` and the quarantine to ``out_dir/quarantine``.
+    """Write the accepted table and its quarantine under ``out_dir`` in one job.
 
-    Both outputs overwrite their folders, so a rerun or restart leaves one copy of each
-    row. Returns the accepted table as read back.
+    See :func:`ledgerline.sources.sinks.write_outcomes`; returns the accepted table.
     """
-    write_table(v.accepted, f"{out_dir}/table")
-    write_table(v.rejected, f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/table")
+    return write_outcomes(spark, v.accepted, v.rejected, out_dir)
 
 
 def load_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -351,7 +359,7 @@ def product_day_totals(lines: DataFrame) -> DataFrame:
 
 def daily_sales_frame(r: RetailTables) -> DataFrame:
     """Revenue, units and returned units per product and day over all completed orders."""
-    t = product_day_totals(completed_lines(r))
+    t = known_products(product_day_totals(completed_lines(r)), r)
     return t.select(
         "product_id",
         "metric_date",
@@ -685,11 +693,12 @@ def daily_order_counts(
     o = r.orders.where(F.col("order_date") >= _midnight(as_of - dt.timedelta(days=7)))
     lines = lines_of(r, o, ["order_date"])
     qty = F.col("quantity").cast("long")
-    return lines.groupBy("product_id", F.to_date("order_date").alias("metric_date")).agg(
+    counts = lines.groupBy("product_id", F.to_date("order_date").alias("metric_date")).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum(qty).alias("total_units"),
         from_cents(F.sum(qty * cents("price")), 22).alias("revenue"),
     )
+    return known_products(counts, r)
 
 
 def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -697,19 +706,21 @@ def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     r = accepted_retail(spark, data_dir)
     reason = F.lower(F.regexp_replace(F.col("return_reason"), r"^\s+|\s+$", ""))
     returned = RetailTables(r.products, r.orders, r.items.where(F.col("returned")))
-    lines = lines_of(returned, r.orders, []).join(
-        r.products.select("product_id", "category"), "product_id"
-    )
     qty = F.col("quantity").cast("long")
-    return lines.groupBy(
-        "category",
-        F.when(reason.isNull() | (reason == ""), F.lit("unspecified")).otherwise(reason).alias(
-            "reason"
-        ),
-    ).agg(
+    label = F.when(reason.isNull() | (reason == ""), F.lit("unspecified")).otherwise(reason)
+    per_product = lines_of(returned, r.orders, []).groupBy("product_id", label.alias("reason")).agg(
         F.count(F.lit(1)).alias("returned_lines"),
         F.sum(qty).alias("returned_units"),
-        from_cents(F.sum(qty * cents("price")), 22).alias("returned_revenue"),
+        F.sum(qty * cents("price")).alias("returned_cents"),
+    )
+    return (
+        per_product.join(r.products.select("product_id", "category"), "product_id")
+        .groupBy("category", "reason")
+        .agg(
+            F.sum("returned_lines").alias("returned_lines"),
+            F.sum("returned_units").alias("returned_units"),
+            from_cents(F.sum("returned_cents"), 22).alias("returned_revenue"),
+        )
     )
 
 
@@ -762,12 +773,13 @@ def late_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     qty = F.col("quantity").cast("long")
     delay = F.expr("timestampdiff(SECOND, day_start, ingested_at)")
-    return lines.groupBy("product_id", "metric_date").agg(
+    impact = lines.groupBy("product_id", "metric_date").agg(
         F.count_distinct("order_id").alias("late_orders"),
         F.sum(qty).alias("late_units"),
         from_cents(F.sum(qty * cents("price")), 22).alias("late_revenue"),
         F.max(F.floor(delay / 86400)).cast("int").alias("max_delay_days"),
     )
+    return known_products(impact, r)
 
 
 # --- product dimension (type 1) ----------------------------------------------------
@@ -830,8 +842,8 @@ def upsert_product_dimension(
     current = read_table(spark, data_dir, "products").select(PRODUCT_COLUMNS)
     changes = read_table(spark, data_dir, "product_updates")
     v = upsert_dimension(current, changes, now)
+    write_table(v.rejected, f"{out}/ignored_changes")
     write_table(v.accepted, f"{out}/table")
-    write_table(v.rejected, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/table")
 
 

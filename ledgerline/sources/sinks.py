@@ -105,6 +105,36 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+
+
+def write_outcomes(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, out_dir: str) -> DataFrame:
+    """Write accepted rows and the quarantine in one job, partitioned by ``outcome``.
+
+    ``{out_dir}/outcome=accepted`` is the typed table and ``{out_dir}/outcome=quarantined``
+    holds rejected rows with the names of the rules they break. Both sides come from
+    one plan, so shared work (the key aggregation and its shuffle) runs once. The
+    folder is overwritten, so a rerun or restart leaves one copy of each row.
+    Returns the accepted table as read back.
+    """
+    both = accepted.withColumn("rules", F.array().cast("array<string>")).withColumn(
+        "outcome", F.lit(ACCEPTED)
+    ).unionByName(rejected.withColumn("outcome", F.lit(QUARANTINED)))
+    both.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    return read_outcome(spark, out_dir, ACCEPTED, accepted.schema)
+
+
+def read_outcome(spark: SparkSession, out_dir: str, outcome: str, schema=None) -> DataFrame:
+    """Read one side of a folder written by :func:`write_outcomes`."""
+    df = read_if_exists(spark, f"{out_dir}/outcome={outcome}")
+    if df is None:
+        if schema is None:
+            raise FileNotFoundError(f"{out_dir}/outcome={outcome}")
+        return spark.createDataFrame([], schema)
+    return df.drop("rules") if outcome == ACCEPTED else df
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Create or replace a named view for SQL users and return the DataFrame."""
     df.createOrReplaceTempView(name)

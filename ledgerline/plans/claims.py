@@ -11,15 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.cleaning import blank_to_null, clean_digits, clean_money, parse_datetime
 from ledgerline.functions.flags import age_band, approval_flags
+from ledgerline.operators.contracts import TableContract, struct
 from ledgerline.operators.quality import (
     Validation,
     duplicate_keys,
     keys_with_spaces,
-    max_length_rules,
-    not_null_rules,
     null_key_count,
     validate,
 )
@@ -48,6 +48,51 @@ DIAGNOSIS_LIMITS = {"patient_id": 64, "diagnosis_code": 20, "severity": 20}
 PAYMENT_LIMITS = {"claim_id": 64, "payer": 25}
 MAX_AGE = 255
 
+CLAIMS_CLEAN_CONTRACT = TableContract(
+    name="claims_clean",
+    schema=struct(
+        ("claim_id", T.StringType()), ("patient_id", T.StringType()),
+        ("service_date_ts", T.TimestampNTZType()), ("service_date", T.DateType()),
+        ("service_type", T.StringType()), ("procedure_code", T.StringType()),
+        ("billed_amount", T.DecimalType(18, 2)), ("claim_status", T.StringType()),
+        ("approved_amount", T.DecimalType(18, 2)),
+    ),
+    required=("claim_id", "patient_id"),
+    max_lengths=CLAIM_LIMITS,
+    key=("claim_id",),
+)
+DEMOGRAPHICS_CLEAN_CONTRACT = TableContract(
+    name="demographics_clean",
+    schema=struct(
+        ("patient_id", T.StringType()), ("age", T.ShortType()), ("gender", T.StringType()),
+        ("state", T.StringType()), ("medicare_plan", T.StringType()),
+    ),
+    required=("patient_id",),
+    max_lengths=DEMOGRAPHIC_LIMITS,
+    checks=(("age_range", lambda: F.col("age") <= MAX_AGE),),
+    key=("patient_id",),
+)
+DIAGNOSES_CLEAN_CONTRACT = TableContract(
+    name="diagnoses_clean",
+    schema=struct(
+        ("patient_id", T.StringType()), ("diagnosis_date_ts", T.TimestampNTZType()),
+        ("diagnosis_date", T.DateType()), ("diagnosis_code", T.StringType()),
+        ("severity", T.StringType()),
+    ),
+    required=("patient_id",),
+    max_lengths=DIAGNOSIS_LIMITS,
+)
+PAYMENTS_CLEAN_CONTRACT = TableContract(
+    name="payments_clean",
+    schema=struct(
+        ("claim_id", T.StringType()), ("payment_date_ts", T.TimestampNTZType()),
+        ("payment_date", T.DateType()), ("payer", T.StringType()),
+        ("patient_payment", T.DecimalType(18, 2)),
+    ),
+    required=("claim_id",),
+    max_lengths=PAYMENT_LIMITS,
+)
+
 
 def read_staging(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw staging table with every column as text and lower-case column names."""
@@ -116,31 +161,25 @@ def clean_payments_frame(raw: DataFrame) -> DataFrame:
 
 def validate_claims(raw: DataFrame) -> Validation:
     """Claims contract: both ids present, length limits, one cleaned version per claim."""
-    rules = not_null_rules(["claim_id", "patient_id"]) + max_length_rules(CLAIM_LIMITS)
-    return validate(clean_claims_frame(raw), rules, key=["claim_id"])
+    c = CLAIMS_CLEAN_CONTRACT
+    return validate(clean_claims_frame(raw), c.rules(), key=c.key)
 
 
 def validate_demographics(raw: DataFrame) -> Validation:
     """Member contract: patient id present, age 0-255, length limits, one version per id."""
-    rules = (
-        not_null_rules(["patient_id"])
-        + [("age_range", F.col("age") > MAX_AGE)]
-        + max_length_rules(DEMOGRAPHIC_LIMITS)
-    )
-    v = validate(clean_demographics_frame(raw), rules, key=["patient_id"])
+    c = DEMOGRAPHICS_CLEAN_CONTRACT
+    v = validate(clean_demographics_frame(raw), c.rules(), key=c.key)
     return Validation(v.accepted.withColumn("age", F.col("age").cast("smallint")), v.rejected)
 
 
 def validate_diagnoses(raw: DataFrame) -> Validation:
     """Diagnoses have no key: repeats stay, rows without a patient are quarantined."""
-    rules = not_null_rules(["patient_id"]) + max_length_rules(DIAGNOSIS_LIMITS)
-    return validate(clean_diagnoses_frame(raw), rules, dedupe=False)
+    return validate(clean_diagnoses_frame(raw), DIAGNOSES_CLEAN_CONTRACT.rules(), dedupe=False)
 
 
 def validate_payments(raw: DataFrame) -> Validation:
     """Payments have no key; payments of unknown claims are kept."""
-    rules = not_null_rules(["claim_id"]) + max_length_rules(PAYMENT_LIMITS)
-    return validate(clean_payments_frame(raw), rules, dedupe=False)
+    return validate(clean_payments_frame(raw), PAYMENTS_CLEAN_CONTRACT.rules(), dedupe=False)
 
 
 def accepted_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,12 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.cleaning import round_half_up_ratio
 from ledgerline.functions.flags import cents, from_cents, status_flag
+from ledgerline.operators.contracts import NOW, TableContract, struct
 from ledgerline.operators.quality import (
     ForeignKey,
     Validation,
     column_violations,
     key_violations,
-    max_length_rules,
-    not_null_rules,
     orphans,
     validate,
 )
@@ -91,8 +90,58 @@ MART_LIMITS = {
 MART_ROLLING_ROWS = 7
 
 
-def _midnight(day: dt.date) -> Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day))
+PRODUCTS_CONTRACT = TableContract(
+    name="products",
+    schema=struct(
+        ("product_id", T.LongType()), ("product_name", T.StringType()),
+        ("category", T.StringType()), ("price", T.DecimalType(10, 2)),
+        ("cost", T.DecimalType(10, 2)), ("current_inventory", T.IntegerType()),
+        ("supplier_id", T.LongType()), ("created_at", T.TimestampNTZType()),
+        ("updated_at", T.TimestampNTZType()),
+    ),
+    required=("product_id", "product_name", "category", "price"),
+    max_lengths={"product_name": 255, "category": 100},
+    checks=(("price_positive", lambda: F.col("price") > 0),),
+    key=("product_id",),
+    defaults={"current_inventory": 0, "created_at": NOW},
+)
+ORDERS_CONTRACT = TableContract(
+    name="orders",
+    schema=struct(
+        ("order_id", T.LongType()), ("customer_id", T.LongType()),
+        ("order_date", T.TimestampNTZType()), ("status", T.StringType()),
+        ("shipping_cost", T.DecimalType(10, 2)), ("payment_method", T.StringType()),
+        ("ingested_at", T.TimestampNTZType()),
+    ),
+    required=("order_id", "customer_id", "order_date", "status"),
+    max_lengths={"payment_method": 50},
+    checks=(("status_allowed", lambda: normalized_status().isin(*ORDER_STATUSES)),),
+    key=("order_id",),
+    defaults={"shipping_cost": Decimal("0.00")},
+)
+ORDER_ITEMS_CONTRACT = TableContract(
+    name="order_items",
+    schema=struct(
+        ("order_item_id", T.LongType()), ("order_id", T.LongType()),
+        ("product_id", T.LongType()), ("quantity", T.IntegerType()),
+        ("price", T.DecimalType(10, 2)), ("returned", T.BooleanType()),
+        ("return_reason", T.StringType()),
+    ),
+    required=("order_item_id", "order_id", "product_id", "quantity", "price"),
+    max_lengths={"return_reason": 100},
+    checks=(
+        ("quantity_positive", lambda: F.col("quantity") > 0),
+        ("line_price_nonnegative", lambda: F.col("price") >= 0),
+    ),
+    key=("order_item_id",),
+    defaults={"returned": False},
+)
+MART_CONTRACT = TableContract(
+    name="product_performance_daily",
+    schema=MART_SCHEMA,
+    required=("metric_date", "product_id", "gross_revenue"),
+    key=("metric_date", "product_id"),
+)
 
 
 def normalized_status(col: str = "status") -> Column:
@@ -100,55 +149,43 @@ def normalized_status(col: str = "status") -> Column:
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
 
 
+def _midnight(day: dt.date) -> Column:
+    return F.lit(dt.datetime(day.year, day.month, day.day))
+
+
 # --- validated loads ---------------------------------------------------------------
 
 
 def validate_products(products: DataFrame) -> Validation:
     """Products contract: required name, category and a positive price; unique id."""
-    rules = (
-        not_null_rules(["product_id", "product_name", "category", "price"])
-        + [("price_positive", F.col("price") <= 0)]
-        + max_length_rules({"product_name": 255, "category": 100})
-    )
-    return validate(products.select(PRODUCT_COLUMNS), rules, key=["product_id"])
+    c = PRODUCTS_CONTRACT
+    return validate(products.select(c.columns), c.rules(), key=c.key)
 
 
 def validate_orders(orders: DataFrame) -> Validation:
-    """Orders contract: required keys, date and an allowed status; status is normalised."""
-    status = normalized_status()
-    rules = (
-        not_null_rules(["order_id", "customer_id", "order_date", "status"])
-        + [("status_allowed", ~status.isin(*ORDER_STATUSES))]
-        + max_length_rules({"payment_method": 50})
-    )
-    v = validate(orders.select(ORDER_COLUMNS), rules, key=["order_id"])
-    return Validation(v.accepted.withColumn("status", status), v.rejected)
-
+    """Orders contract: required keys, date and an allowed status; status is normalised.
 
-def _item_rules() -> list:
-    return (
-        not_null_rules(["order_item_id", "order_id", "product_id", "quantity", "price"])
-        + [
-            ("quantity_positive", F.col("quantity") <= 0),
-            ("line_price_nonnegative", F.col("price") < 0),
-        ]
-        + max_length_rules({"return_reason": 100})
-    )
+    The key rule compares raw rows, so two spellings of one order's status conflict.
+    """
+    c = ORDERS_CONTRACT
+    v = validate(orders.select(c.columns), c.rules(), key=c.key)
+    return Validation(v.accepted.withColumn("status", normalized_status()), v.rejected)
 
 
 def validate_items_rows(items: DataFrame) -> Validation:
     """Order-line rules and key, without the foreign keys."""
-    return validate(items.select(ITEM_COLUMNS), _item_rules(), key=["order_item_id"])
+    c = ORDER_ITEMS_CONTRACT
+    return validate(items.select(c.columns), c.rules(), key=c.key)
 
 
 def validate_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Validation:
     """Order-line contract, including keys to accepted orders and accepted products."""
-    rules = _item_rules()
+    c = ORDER_ITEMS_CONTRACT
     fks = [
         ForeignKey(("order_id",), orders, "order_exists"),
         ForeignKey(("product_id",), products, "product_exists"),
     ]
-    return validate(items.select(ITEM_COLUMNS), rules, key=["order_item_id"], foreign_keys=fks)
+    return validate(items.select(c.columns), c.rules(), key=c.key, foreign_keys=fks)
 
 
 @dataclass

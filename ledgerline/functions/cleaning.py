@@ -1,7 +1,8 @@
 """Cleaning of raw text: blanks, dates, money and digit-only numbers.
 
-Every helper maps a Column to a Column with built-in expressions, so cleaning stays
-inside whole-stage code generation and never calls Python per row.
+Each helper takes a column name (or any Spark SQL expression as text) and returns one
+Column built from a single SQL expression of built-in functions, so cleaning stays in
+whole-stage code generation, never calls Python per row, and costs one call to plan.
 """
 
 from __future__ import annotations
@@ -17,77 +18,77 @@ DATE_LAYOUTS = (
     r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$",
     r"^(\d{1,2})/(\d{1,2})/(\d{4})$",
 )
+# Field order of each layout as (year, month, day, hour, minute, second) group numbers;
+# 0 means the field is absent (midnight).
+_FIELDS = ((1, 2, 3, 4, 5, 6), (1, 2, 3, 0, 0, 0), (3, 1, 2, 4, 5, 6), (3, 1, 2, 0, 0, 0))
 
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def _lit(pattern: str) -> str:
+    """A regular expression as a Spark SQL string literal."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _name(col: str) -> str:
+    return col if not col.isidentifier() else f"`{col}`"
 
 
-def blank_to_null(col) -> Column:
+def blank_to_null_sql(col: str) -> str:
+    return f"nullif(trim({_name(col)}), '')"
+
+
+def blank_to_null(col: str) -> Column:
     """Trim leading and trailing spaces (tabs stay); an empty result becomes NULL."""
-    trimmed = F.trim(_c(col))
-    return F.when(trimmed != F.lit(""), trimmed)
+    return F.expr(blank_to_null_sql(col))
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).cast("int")
+def parse_datetime_sql(col: str) -> str:
+    s = f"trim({_name(col)})"
+    branches = []
+    for pattern, fields in zip(DATE_LAYOUTS, _FIELDS):
+        lit = _lit(pattern)
+        parts = [
+            f"CAST(regexp_extract({s}, {lit}, {g}) AS INT)" if g else "0" for g in fields
+        ]
+        branches.append(f"WHEN {s} RLIKE {lit} THEN try_make_timestamp_ntz({', '.join(parts)})")
+    return "CASE " + " ".join(branches) + " END"
 
 
-def parse_datetime(col) -> Column:
+def parse_datetime(col: str) -> Column:
     """Parse mixed-layout date text into ``timestamp_ntz``; anything else is NULL.
 
     The text is trimmed of spaces first. Impossible dates (30 February, month 13,
     hour 25) give NULL rather than an error, so one bad row never fails a job.
     """
-    s = F.trim(_c(col))
-    iso_ts, iso_d, us_ts, us_d = DATE_LAYOUTS
-    zero = F.lit(0)
-
-    def make(y, mo, d, h, mi, sec):
-        return F.try_make_timestamp_ntz(y, mo, d, h, mi, sec)
-
-    return (
-        F.when(
-            s.rlike(iso_ts),
-            make(*[_part(s, iso_ts, i) for i in range(1, 7)]),
-        )
-        .when(
-            s.rlike(iso_d),
-            make(_part(s, iso_d, 1), _part(s, iso_d, 2), _part(s, iso_d, 3), zero, zero, zero),
-        )
-        .when(
-            s.rlike(us_ts),
-            make(
-                _part(s, us_ts, 3), _part(s, us_ts, 1), _part(s, us_ts, 2),
-                _part(s, us_ts, 4), _part(s, us_ts, 5), _part(s, us_ts, 6),
-            ),
-        )
-        .when(
-            s.rlike(us_d),
-            make(_part(s, us_d, 3), _part(s, us_d, 1), _part(s, us_d, 2), zero, zero, zero),
-        )
-    )
-
-
-def clean_money(col, precision: int = 18, scale: int = 2) -> Column:
+    return F.expr(parse_datetime_sql(col))
+
+
+def clean_money_sql(col: str, precision: int = 18, scale: int = 2) -> str:
+    kept = f"regexp_replace({_name(col)}, {_lit(r'[^0-9.\-]')}, '')"
+    numeric = f"{kept} RLIKE {_lit(r'^-?([0-9]+\.?[0-9]*|\.[0-9]+)$')}"
+    value = f"try_cast(round(try_cast({kept} AS DECIMAL(38,18)), {scale}) AS DECIMAL({precision},{scale}))"
+    return f"CASE WHEN {numeric} THEN {value} END"
+
+
+def clean_money(col: str, precision: int = 18, scale: int = 2) -> Column:
     """Keep digits, '.' and '-'; read as a number rounded half up to ``scale`` places.
 
     Empty leftovers and non-numbers ('-', '1.2.3', '12-') give NULL. Stripping loses
     meaning on purpose: '(12.50)' is 12.50 and '$1,234.50' is 1234.50.
     """
-    kept = F.regexp_replace(_c(col), r"[^0-9.\-]", "")
-    numeric = kept.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    exact = kept.try_cast("decimal(38,18)")
-    return F.when(numeric, F.round(exact, scale).try_cast(f"decimal({precision},{scale})"))
+    return F.expr(clean_money_sql(col, precision, scale))
 
 
-def clean_digits(col) -> Column:
+def clean_digits(col: str) -> Column:
     """Keep only the digits and read them as a whole number; no digits gives NULL.
 
     So '67 yrs' is 67, '-5' is 5 and '45.5' is 455.
     """
-    kept = F.regexp_replace(_c(col), r"[^0-9]", "")
-    return F.when(kept != F.lit(""), kept.try_cast("long"))
+    kept = f"regexp_replace({_name(col)}, '[^0-9]', '')"
+    return F.expr(f"CASE WHEN {kept} <> '' THEN try_cast({kept} AS BIGINT) END")
+
+
+def _c(col) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
 def int_div(a, b) -> Column:

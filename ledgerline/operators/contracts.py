@@ -9,11 +9,11 @@ validating it (including its key against rows already stored).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,14 +37,14 @@ def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableContract:
-    """What a table promises. ``checks`` pair a rule name with a factory for a Column
-    that is true when the row is valid; a NULL result passes, as in SQL CHECK."""
+    """What a table promises. ``checks`` pair a rule name with a SQL condition that is
+    true when the row is valid; a NULL result passes, as in SQL CHECK."""
 
     name: str
     schema: T.StructType
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
-    checks: tuple[tuple[str, Callable[[], Column]], ...] = ()
+    checks: tuple[tuple[str, str], ...] = ()
     key: tuple[str, ...] = ()
     defaults: Mapping[str, Any] = field(default_factory=dict)
 
@@ -52,11 +52,11 @@ class TableContract:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def rules(self) -> list[tuple[str, Column]]:
-        """(rule name, Column true when the row breaks the rule) for row-level rules."""
+    def rules(self) -> list[tuple[str, str]]:
+        """(rule name, SQL condition true when the row breaks the rule), row-level rules."""
         return (
             not_null_rules(self.required)
-            + [(name, ~make()) for name, make in self.checks]
+            + [(name, f"NOT ({valid})") for name, valid in self.checks]
             + max_length_rules(dict(self.max_lengths))
         )
 
@@ -86,7 +86,7 @@ def not_null_violations(df: DataFrame, contract: TableContract) -> DataFrame:
 
 def check_violations(df: DataFrame, contract: TableContract) -> DataFrame:
     """Rows that break a value check, one row per broken check; NULL results pass."""
-    rules = [(name, ~make()) for name, make in contract.checks]
+    rules = [(name, f"NOT ({valid})") for name, valid in contract.checks]
     return df.select("*", F.explode(broken_rules(rules)).alias("rule"))
 
 
@@ -148,7 +148,7 @@ def insert_select(
     if contract.key and existing is not None:
         stored = existing.select(*contract.key).distinct().withColumn("_stored", F.lit(True))
         rows = rows.join(stored, list(contract.key), "left")
-        rules.append((f"{'_'.join(contract.key)}_exists", F.col("_stored").isNotNull()))
+        rules.append((f"{'_'.join(contract.key)}_exists", "_stored IS NOT NULL"))
     v = validate(rows, rules, key=contract.key, foreign_keys=foreign_keys)
     v = Validation(v.accepted.select(contract.columns), v.rejected.select(*contract.columns, "rules"))
     if on_violation == "raise":

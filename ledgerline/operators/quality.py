@@ -38,25 +38,51 @@ class Validation:
     rejected: DataFrame
 
 
-def not_null_rules(cols: Sequence[str]) -> list[tuple[str, Column]]:
-    return [(f"{c}_not_null", F.col(c).isNull()) for c in cols]
+def quote(col: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + col.replace("`", "``") + "`"
 
 
-def max_length_rules(limits: dict[str, int]) -> list[tuple[str, Column]]:
-    """Text longer than its limit, counted in characters; NULL passes."""
-    return [(f"{c}_length", F.length(F.col(c)) > n) for c, n in limits.items()]
+def not_null_rules(cols: Sequence[str]) -> list[tuple[str, str]]:
+    """One rule per required column, broken when the value is NULL (SQL text)."""
+    return [(f"{c}_not_null", f"{quote(c)} IS NULL") for c in cols]
 
 
-def broken_rules(rules: Sequence[tuple[str, Column]]) -> Column:
-    """Array of the names of the rules a row breaks. A rule whose test is NULL passes."""
+def max_length_rules(limits: dict[str, int]) -> list[tuple[str, str]]:
+    """Text longer than its limit, counted in characters; NULL passes (SQL text)."""
+    return [(f"{c}_length", f"length({quote(c)}) > {n}") for c, n in limits.items()]
+
+
+def all_not_null_sql(cols: Sequence[str]) -> str:
+    return " AND ".join(f"{quote(c)} IS NOT NULL" for c in cols)
+
+
+def broken_rules(rules: Sequence[tuple[str, str | Column]]) -> Column:
+    """Array of the names of the rules a row breaks. A rule whose test is NULL passes.
+
+    Rules given as SQL text are combined into one expression, so a contract of any size
+    costs a single call to build, however many columns it checks.
+    """
+    if not rules:
+        return F.expr("CAST(array() AS ARRAY<STRING>)")
+    if all(isinstance(cond, str) for _, cond in rules):
+        parts = ", ".join(
+            f"CASE WHEN coalesce(({cond}), false) THEN '{name}' END" for name, cond in rules
+        )
+        return F.expr(f"array_compact(array({parts}))")
     return F.array_compact(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
+        F.array(
+            *[
+                F.when(F.coalesce(F.expr(c) if isinstance(c, str) else c, F.lit(False)), F.lit(n))
+                for n, c in rules
+            ]
+        )
     )
 
 
 def validate(
     df: DataFrame,
-    rules: Sequence[tuple[str, Column]],
+    rules: Sequence[tuple[str, str | Column]],
     key: Sequence[str] = (),
     foreign_keys: Sequence[ForeignKey] = (),
     dedupe: bool = True,
@@ -64,15 +90,17 @@ def validate(
 ) -> Validation:
     """Split ``df`` into accepted rows and a quarantine.
 
-    ``rules`` pairs a rule name with a Column that is true when a row breaks it. Exact
+    ``rules`` pairs a rule name with a condition (SQL text or a Column) that is true when
+    a row breaks it. Exact
     repeats count once when ``dedupe``. With a ``key``, a key value carried by rows that
     differ in any column breaks the key rule on all of them. Foreign keys are checked
     against the parent's keys; a NULL foreign key is left to the not-null rules.
 
-    The key check is one aggregation per key: the number of distinct row versions and
-    one representative row. Its partial phase merges exact copies before the shuffle,
-    so the accepted side costs a single exchange on the key. Only the quarantine goes
-    back to the raw rows, for the NULL and conflicting keys.
+    The key check is one aggregation per key: the smallest and largest whole row. They
+    are equal (NULL-safe) exactly when every row with the key is the same, and then
+    either is the accepted row. Both are partial aggregates, so copies merge map-side
+    and the accepted side costs a single exchange on the key, however many rows a key
+    holds. Only the quarantine goes back to the raw rows, for NULL and conflicting keys.
     """
     cols = df.columns
     checks = list(rules)
@@ -83,14 +111,15 @@ def validate(
             tagged.where(F.size(RULES_COL) == 0).select(*cols),
             tagged.where(F.size(RULES_COL) > 0).select(*cols, RULES_COL),
         )
-    has_key = _all_not_null(key)
-    row = F.struct(*[F.col(c) for c in cols])
+    has_key = all_not_null_sql(key)
+    row = F.expr("struct(" + ", ".join(quote(c) for c in cols) + ")")
     grouped = df.where(has_key).groupBy(*key).agg(
-        F.count_distinct(row).alias("_versions"), F.any_value(row).alias("_row")
+        F.min(row).alias("_lo"), F.max(row).alias("_hi")
     )
-    singles = grouped.where(F.col("_versions") == 1).select("_row.*")
-    conflicts = grouped.where(F.col("_versions") > 1).select(*key)
-    others = df.where(~has_key).unionByName(df.join(conflicts, list(key), "left_semi"))
+    one_version = F.col("_lo").eqNullSafe(F.col("_hi"))
+    singles = grouped.where(one_version).select("_lo.*")
+    conflicts = grouped.where(~one_version).select(*key)
+    others = df.where(f"NOT ({has_key})").unionByName(df.join(conflicts, list(key), "left_semi"))
     if dedupe:
         others = others.dropDuplicates()
     rule_name = key_rule or f"{'_'.join(key)}_unique"
@@ -111,26 +140,16 @@ def _tag(rows: DataFrame, checks: list, foreign_keys: Sequence[ForeignKey]) -> D
         marker = f"_fk{i}"
         parent = fk.parent.select(*fk.columns).distinct().withColumn(marker, F.lit(True))
         rows = rows.join(parent, list(fk.columns), "left")
-        checks.append((fk.rule, _all_not_null(fk.columns) & F.col(marker).isNull()))
+        checks.append((fk.rule, f"{all_not_null_sql(fk.columns)} AND {marker} IS NULL"))
     return rows.withColumn(RULES_COL, broken_rules(checks))
 
 
-def _all_not_null(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 # --- audits -----------------------------------------------------------------------
 
 
 def keys_with_spaces(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where any of ``cols`` contains a space (U+0020) at any position."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.coalesce(F.col(c).contains(" "), F.lit(False))
-    return df.where(cond)
+    return df.where(" OR ".join(f"coalesce(contains({quote(c)}, ' '), false)" for c in cols))
 
 
 def null_key_count(df: DataFrame, col: str, name: str) -> DataFrame:

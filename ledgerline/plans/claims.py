@@ -69,7 +69,7 @@ DEMOGRAPHICS_CLEAN_CONTRACT = TableContract(
     ),
     required=("patient_id",),
     max_lengths=DEMOGRAPHIC_LIMITS,
-    checks=(("age_range", lambda: F.col("age") <= MAX_AGE),),
+    checks=(("age_range", f"age <= {MAX_AGE}"),),
     key=("patient_id",),
 )
 DIAGNOSES_CLEAN_CONTRACT = TableContract(
@@ -99,8 +99,8 @@ def read_staging(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return as_text(read_table(spark, data_dir, name))
 
 
-def _col_or_null(df: DataFrame, name: str) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
+def _col_or_null(df: DataFrame, name: str) -> str:
+    return name if name in df.columns else "CAST(NULL AS STRING)"
 
 
 # --- cleaning projections ----------------------------------------------------------

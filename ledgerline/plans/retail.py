@@ -52,6 +52,8 @@ DEFAULT_NOW = dt.datetime(2025, 1, 15, 0, 0, 0)
 
 # Order statuses allowed by the orders contract (after trimming and lower-casing).
 ORDER_STATUSES = ("completed", "returned", "canceled", "shipped")
+# The status with surrounding white space removed, lower-cased (Spark SQL text).
+STATUS_SQL = r"lower(regexp_replace(status, '^\\s+|\\s+$', ''))"
 
 PRODUCT_COLUMNS = [
     "product_id", "product_name", "category", "price", "cost",
@@ -101,7 +103,7 @@ PRODUCTS_CONTRACT = TableContract(
     ),
     required=("product_id", "product_name", "category", "price"),
     max_lengths={"product_name": 255, "category": 100},
-    checks=(("price_positive", lambda: F.col("price") > 0),),
+    checks=(("price_positive", "price > 0"),),
     key=("product_id",),
     defaults={"current_inventory": 0, "created_at": NOW},
 )
@@ -115,7 +117,7 @@ ORDERS_CONTRACT = TableContract(
     ),
     required=("order_id", "customer_id", "order_date", "status"),
     max_lengths={"payment_method": 50},
-    checks=(("status_allowed", lambda: normalized_status().isin(*ORDER_STATUSES)),),
+    checks=(("status_allowed", f"{STATUS_SQL} IN {ORDER_STATUSES!r}"),),
     key=("order_id",),
     defaults={"shipping_cost": Decimal("0.00")},
 )
@@ -130,8 +132,8 @@ ORDER_ITEMS_CONTRACT = TableContract(
     required=("order_item_id", "order_id", "product_id", "quantity", "price"),
     max_lengths={"return_reason": 100},
     checks=(
-        ("quantity_positive", lambda: F.col("quantity") > 0),
-        ("line_price_nonnegative", lambda: F.col("price") >= 0),
+        ("quantity_positive", "quantity > 0"),
+        ("line_price_nonnegative", "price >= 0"),
     ),
     key=("order_item_id",),
     defaults={"returned": False},
@@ -144,9 +146,9 @@ MART_CONTRACT = TableContract(
 )
 
 
-def normalized_status(col: str = "status") -> Column:
+def normalized_status() -> Column:
     """Status with surrounding white space removed, lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    return F.expr(STATUS_SQL)
 
 
 def _midnight(day: dt.date) -> Column:
@@ -231,7 +233,10 @@ def known_products(df: DataFrame, r: RetailTables) -> DataFrame:
 
 
 def accepted_retail(
-    spark: SparkSession, data_dir: str, since: dt.date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    since: dt.date | None = None,
+    ingested_before: dt.date | None = None,
 ) -> RetailTables:
     """Lazily validate the raw retail tables and return their accepted rows.
 
@@ -240,19 +245,24 @@ def accepted_retail(
     version of an in-scope order id (or order-line id) is validated together, wherever
     its other versions are dated. The date bound reaches the Parquet scan, and the
     largest table is aggregated only for the lines in scope.
+
+    With ``ingested_before``, the tables are validated as they stood at midnight of that
+    day: order rows ingested later are not there yet (lines follow their orders).
     """
     products = validate_products(read_table(spark, data_dir, "products")).accepted
     raw_orders = read_table(spark, data_dir, "shop_orders")
     raw_items = read_table(spark, data_dir, "order_items")
+    if ingested_before is not None:
+        raw_orders = raw_orders.where(F.col("ingested_at") < _midnight(ingested_before))
     if since is not None:
         ids = raw_orders.where(F.col("order_date") >= _midnight(since)).select("order_id")
-        raw_orders = raw_orders.join(ids.distinct(), "order_id", "left_semi")
+        raw_orders = raw_orders.join(ids, "order_id", "left_semi")
     orders = validate_orders(raw_orders).accepted
     if since is not None:
         line_ids = raw_items.join(orders.select("order_id"), "order_id", "left_semi").select(
             "order_item_id"
         )
-        raw_items = raw_items.join(line_ids.distinct(), "order_item_id", "left_semi")
+        raw_items = raw_items.join(line_ids, "order_item_id", "left_semi")
     items = validate_items_rows(raw_items).accepted
     return RetailTables(products, orders, items)
 
@@ -301,7 +311,7 @@ def retail_not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for table, required in REQUIRED_COLUMNS.items():
         df = read_table(spark, data_dir, table)
-        rules = [(c, F.col(c).isNull()) for c in required]
+        rules = [(c, f"{c} IS NULL") for c in required]
         parts.append(column_violations(df, table, ROW_KEYS[table], rules, "column_name"))
     out = parts[0]
     for p in parts[1:]:
@@ -312,12 +322,12 @@ def retail_not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail rows that break a value rule (a NULL tested value passes)."""
     checks = {
-        "shop_orders": [("status_allowed", ~normalized_status().isin(*ORDER_STATUSES))],
+        "shop_orders": [("status_allowed", f"NOT ({STATUS_SQL} IN {ORDER_STATUSES!r})")],
         "order_items": [
-            ("quantity_positive", F.col("quantity") <= 0),
-            ("line_price_nonnegative", F.col("price") < 0),
+            ("quantity_positive", "quantity <= 0"),
+            ("line_price_nonnegative", "price < 0"),
         ],
-        "products": [("product_price_positive", F.col("price") <= 0)],
+        "products": [("product_price_positive", "price <= 0")],
     }
     parts = [
         column_violations(read_table(spark, data_dir, t), t, ROW_KEYS[t], rules, "rule")
@@ -887,12 +897,6 @@ def upsert_product_dimension(
 # --- replays of the incremental loads ------------------------------------------------
 
 
-def _visible(r: RetailTables, as_of: dt.date) -> RetailTables:
-    """Only orders ingested before midnight of ``as_of``; their lines follow them."""
-    orders = r.orders.where(F.col("ingested_at") < _midnight(as_of))
-    return RetailTables(r.products, orders, r.items)
-
-
 def _completed_runs(spark: SparkSession, progress_path: str) -> set[dt.date]:
     done = read_if_exists(spark, progress_path)
     if done is None:
@@ -902,7 +906,7 @@ def _completed_runs(spark: SparkSession, progress_path: str) -> set[dt.date]:
 
 def replay_refresh(
     spark: SparkSession,
-    r: RetailTables,
+    data_dir: str,
     start: dt.date,
     end: dt.date,
     mart_path: str,
@@ -910,17 +914,22 @@ def replay_refresh(
 ) -> DataFrame:
     """Run the daily or weekly refresh for each ``as_of`` from ``start`` to ``end``.
 
-    The mart is persisted after every run and each finished run is recorded in a
-    progress table beside it, so a restart resumes at the first unfinished run. A run
-    that stopped after its upsert but before its record is simply repeated, which the
-    idempotent upsert allows.
+    Each run validates the tables as they stood at midnight of its ``as_of`` (orders
+    ingested later are not visible, and a conflicting version that arrives later does
+    not reject an order retroactively), scoped to its eight-day read. The mart is
+    persisted after every run and each finished run is recorded in a progress table
+    beside it, so a restart resumes at the first unfinished run. A run that stopped
+    after its upsert but before its record is simply repeated, which the idempotent
+    upsert allows.
     """
     progress = f"{mart_path}_progress"
     done = _completed_runs(spark, progress)
     day = start
     while day <= end:
         if day not in done:
-            visible = _visible(r, day)
+            visible = accepted_retail(
+                spark, data_dir, since=day - dt.timedelta(days=8), ingested_before=day
+            )
             cands = daily_refresh_candidates(visible, day) if daily else refresh_candidates(visible, day)
             apply_refresh(spark, cands, mart_path, day)
             spark.createDataFrame([(day,)], "as_of date").write.mode("append").parquet(progress)
@@ -937,8 +946,7 @@ def replay_daily_refresh(
 ) -> DataFrame:
     """Replay the daily load over a range of days, each run seeing only what had arrived."""
     path = mart_path or fresh_dir(spark, "mart")
-    r = accepted_retail(spark, data_dir)
-    return replay_refresh(spark, r, start, end, path, daily=True)
+    return replay_refresh(spark, data_dir, start, end, path, daily=True)
 
 
 def replay_weekly_refresh(
@@ -950,6 +958,5 @@ def replay_weekly_refresh(
 ) -> DataFrame:
     """Replay the weekly load over a range of days; later runs overwrite earlier ones."""
     path = mart_path or fresh_dir(spark, "mart")
-    r = accepted_retail(spark, data_dir)
-    return replay_refresh(spark, r, start, end, path, daily=False)
+    return replay_refresh(spark, data_dir, start, end, path, daily=False)
 

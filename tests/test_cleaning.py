@@ -12,7 +12,7 @@ from ledgerline.functions.cleaning import (
 
 def one_col(spark, values, expr):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return [r[0] for r in df.select(expr(df.v)).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_blank_to_null_trims_spaces_not_tabs(spark):

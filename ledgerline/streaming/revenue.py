@@ -60,10 +60,14 @@ def _refresh_dates(spark: SparkSession, out_dir: str, order_ids: DataFrame, prod
     in_scope = orders.where(F.to_date("order_date").isin(dates)).select("order_id").distinct()
     scoped_orders = orders.join(in_scope, "order_id", "left_semi")
     items = _received(spark, out_dir, "items", ITEMS_SCHEMA)
+    # only lines of in-scope orders matter, but every stored version of their line ids
+    # must be validated together for the line key check to be exact
+    line_ids = items.join(in_scope, "order_id", "left_semi").select("order_item_id")
+    scoped_items = items.join(line_ids, "order_item_id", "left_semi")
     tables = RetailTables(
         products,
         validate_orders(scoped_orders).accepted,
-        validate_items_rows(items).accepted,
+        validate_items_rows(scoped_items).accepted,
     )
     daily = daily_sales_frame(tables).where(F.col("metric_date").isin(dates))
     (
@@ -89,7 +93,8 @@ def stream_daily_product_revenue(
 
     Each micro-batch of either stream appends its distinct rows to the received tables
     and recomputes the dates of the orders it touches (a line waits for its order; a
-    late or changed order re-opens its dates). ``products`` are the accepted products.
+    late or changed order re-opens its dates). Only the orders of those dates and their
+    lines are validated again. ``products`` are the accepted products.
     """
     def on_orders(batch: DataFrame, epoch: int) -> None:
         new = batch.distinct().withColumn(BUCKET, bucket_of(F.col("order_id"), buckets))

@@ -181,3 +181,26 @@ def volume_spikes(spark: SparkSession, data_dir: str, rows: int = 20, factor: fl
         "ticker", "date", "volume", "avg_volume_20",
         (F.col("volume") / F.col("avg_volume_20")).alias("ratio"),
     )
+
+
+def ticker_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall from the running peak close per ticker and calendar year.
+
+    The peak is the highest cleaned close of the ticker up to and including the day,
+    over its whole history; the drawdown is close / peak - 1. Per ticker and year the
+    result is the smallest drawdown and the earliest date it occurred (the trough).
+    The winner is chosen by a ``min`` over (drawdown, date), so no window or group
+    grows beyond one ticker's trading days.
+    """
+    bars = clean_price_bars(spark, data_dir).where(F.col("close").isNotNull())
+    peak = F.max("close").over(by_ticker().rowsBetween(Window.unboundedPreceding, 0))
+    dd = bars.select(
+        "ticker", "date",
+        F.try_divide(F.col("close"), F.when(peak > 0, peak)).alias("ratio"),
+    ).where(F.col("ratio").isNotNull())
+    worst = F.min(F.struct((F.col("ratio") - 1.0).alias("dd"), F.col("date").alias("d")))
+    return (
+        dd.groupBy("ticker", F.year("date").alias("year"))
+        .agg(worst.alias("w"))
+        .select("ticker", "year", F.col("w.dd").alias("max_drawdown"), F.col("w.d").alias("trough_date"))
+    )

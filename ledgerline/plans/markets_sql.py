@@ -109,3 +109,19 @@ a AS (SELECT ticker, date, volume,
 SELECT ticker, date, volume, avg_volume_20, volume / avg_volume_20 AS ratio
 FROM a WHERE avg_volume_20 > 0 AND volume > 3 * avg_volume_20
 """
+
+TICKER_DRAWDOWNS_SQL = f"""
+WITH {CLEAN},
+dd AS (
+  SELECT ticker, date,
+         close / NULLIF(max(close) OVER (PARTITION BY ticker ORDER BY date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) - 1 AS drawdown,
+         max(close) OVER (PARTITION BY ticker ORDER BY date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM clean WHERE close IS NOT NULL),
+ranked AS (
+  SELECT ticker, CAST(year(date) AS INTEGER) AS year, drawdown, date,
+         row_number() OVER (PARTITION BY ticker, year(date) ORDER BY drawdown, date) AS rn
+  FROM dd WHERE peak > 0 AND drawdown IS NOT NULL)
+SELECT ticker, year, drawdown AS max_drawdown, date AS trough_date FROM ranked WHERE rn = 1
+"""

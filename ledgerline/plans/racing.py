@@ -127,3 +127,28 @@ def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         grid.alias("grid_position"), pos.alias("position"),
         (grid - pos).alias("positions_gained"), "classified_position",
     )
+
+
+def position_by_lap(spark: SparkSession, data_dir: str, session: str = "R") -> DataFrame:
+    """Each driver's position after every lap of a race, from cumulative race time.
+
+    A driver is placed on a lap only when every one of their laps so far has a time;
+    positions rank the placed drivers by cumulative time (ties share a position). The
+    running sum is one window per driver and race, the ranking one window per race and
+    lap, so no window holds more than one race's drivers.
+    """
+    laps = read_table(spark, data_dir, "race_laps").distinct().where(F.col("session") == session)
+    per_driver = Window.partitionBy(*SESSION_KEYS).orderBy("lap_number").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    complete = F.count("lap_time_ms").over(per_driver) == F.count(F.lit(1)).over(per_driver)
+    cum = laps.select(
+        "series", "season", "round", "driver", "lap_number",
+        F.when(complete, F.sum("lap_time_ms").over(per_driver)).alias("cum_ms"),
+    ).where(F.col("cum_ms").isNotNull())
+    per_lap = Window.partitionBy("series", "season", "round", "lap_number").orderBy("cum_ms")
+    return cum.select(
+        "series", "season", "round", "driver", "lap_number",
+        (F.col("cum_ms") / 1000.0).alias("cumulative_s"),
+        F.rank().over(per_lap).cast("int").alias("position"),
+    )

@@ -61,3 +61,18 @@ SELECT series, season, round, driver, TRY_CAST(grid_position AS INTEGER) AS grid
        classified_position
 FROM results_r
 """
+
+POSITION_BY_LAP_SQL = f"""
+WITH {LAPS_R},
+cum AS (
+  SELECT series, season, round, driver, lap_number,
+         CASE WHEN count(lap_time_ms) OVER w = count(*) OVER w THEN sum(lap_time_ms) OVER w END
+           AS cum_ms
+  FROM laps_r
+  WINDOW w AS (PARTITION BY series, season, round, session, driver ORDER BY lap_number
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT series, season, round, driver, lap_number, cum_ms / 1000.0 AS cumulative_s,
+       CAST(rank() OVER (PARTITION BY series, season, round, lap_number ORDER BY cum_ms) AS INTEGER)
+         AS position
+FROM cum WHERE cum_ms IS NOT NULL
+"""

@@ -80,3 +80,15 @@ def test_sma_crossovers_match_brute_force(spark, tmp_path):
            for r in markets.sma_crossovers(spark, d).orderBy("date").collect()]
     want = brute_force_crossovers(closes)
     assert got == want and {d for _, d in want} == {"golden", "death"}
+
+
+def test_position_by_lap_places_only_fully_timed_drivers(spark, tmp_path):
+    laps = "series string, season int, round int, session string, driver string, lap_number int, lap_time_ms long, compound string, tyre_life int, pit_in boolean"
+    times = {"AAA": [90000, 91000, 90000], "BBB": [89000, None, 90000], "CCC": [91000, 90000, 90000]}
+    rows = [("S", 2024, 1, "R", d, i + 1, t, "SOFT", 1, False) for d, ts in times.items() for i, t in enumerate(ts)]
+    d = write_tables(spark, tmp_path, {"race_laps": (rows, laps)})
+    got = {(r.driver, r.lap_number): r.position for r in racing.position_by_lap(spark, d).collect()}
+    # lap 1: BBB 89.0, AAA 90.0, CCC 91.0; BBB's untimed lap 2 drops them from then on;
+    # lap 2: AAA 181.0 and CCC 181.0 tie
+    assert got == {("BBB", 1): 1, ("AAA", 1): 2, ("CCC", 1): 3, ("AAA", 2): 1, ("CCC", 2): 1,
+                   ("AAA", 3): 1, ("CCC", 3): 1}

@@ -56,9 +56,10 @@ def upsert_partitions(
 ) -> None:
     """Insert new keys and replace measures of existing keys; delete nothing.
 
-    Only the partitions (values of ``partition_col``) present in ``batch`` are rewritten:
-    their current rows minus the batch keys, plus the batch. The batch must not repeat a
-    key. Running the same batch twice leaves the table unchanged.
+    Only the partitions (values of ``partition_col``) present in ``batch`` are read and
+    rewritten: their current rows minus the batch keys, plus the batch. The partition
+    filter is a literal list, so the scan lists only those folders. The batch must not
+    repeat a key. Running the same batch twice leaves the table unchanged.
     """
     assert_unique(batch, keys)
     shared_root(spark)  # the merge below is checkpointed to the shared folder
@@ -66,9 +67,10 @@ def upsert_partitions(
     if current is None:
         write_table(batch, path, [partition_col])
         return
-    touched = batch.select(partition_col).distinct()
+    # one value per partition folder the batch writes; bounded by the folder count
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     kept = (
-        current.join(touched, partition_col, "left_semi")
+        current.where(F.col(partition_col).isin(touched))
         .join(batch.select(*keys), list(keys), "left_anti")
     )
     merged = kept.unionByName(batch).checkpoint(eager=True)

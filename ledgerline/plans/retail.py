@@ -552,10 +552,12 @@ def mart_history(r: RetailTables) -> DataFrame:
 def rebuild_mart_history(
     spark: SparkSession, data_dir: str, mart_path: str | None = None
 ) -> DataFrame:
-    """Rebuild and overwrite the mart, partitioned by ``metric_date``, plus its quarantine.
+    """Rebuild and overwrite the whole mart, partitioned by ``metric_date``, and its quarantine.
 
-    Partitions are replaced only when the job commits, so a stop mid-job leaves the
-    previous mart in place.
+    The rebuild reads only the source tables, never the mart, so it replaces the table
+    outright: dates that no longer have sales disappear. A restart after a stop simply
+    runs again and leaves the complete new mart. Rows are range-partitioned by date
+    and product before the write, so each date is written by as few tasks as possible.
     """
     path = mart_path or fresh_dir(spark, "mart")
     c = mart_history_candidates(accepted_retail(spark, data_dir)).persist()
@@ -565,7 +567,7 @@ def rebuild_mart_history(
             mart_rows(c)
             .repartitionByRange("metric_date", "product_id")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("metric_date")
             .parquet(path)
         )

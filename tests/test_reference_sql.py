@@ -7,12 +7,15 @@ job ``ledgerline.plans.<domain>.name``; both run over the same Parquet tables.
 import importlib
 import math
 import os
+import re
 from decimal import Decimal
 
 import duckdb
 import pytest
 
 DOMAINS = ["retail", "claims", "markets", "racing", "sales"]
+# a window whose input is gathered into one partition (directly or under its sort)
+UNPARTITIONED_WINDOW = re.compile(r"Window \[[^\n]*\n(?:[^\n]*Sort \[[^\n]*\n)?[^\n]*Exchange SinglePartition")
 
 
 def pairs():
@@ -84,3 +87,7 @@ def test_job_matches_reference_sql(spark, duck, name, job, sql):
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(want)
     assert same_rows(got, want)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # built-in expressions only, and every window partitioned by an entity
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
+    assert not UNPARTITIONED_WINDOW.search(plan)

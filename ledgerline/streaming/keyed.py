@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import Validation
-from ledgerline.sources.sinks import read_if_exists
+from ledgerline.sources.sinks import overwrite_partitions, read_if_exists
 
 BUCKET = "_bucket"
 
@@ -40,12 +40,9 @@ def merge_keyed_batch(
     raw = received.drop(BUCKET).distinct()
     v = validate_rows(raw)
     for name, df in (("table", v.accepted), ("quarantine", v.rejected)):
-        (
-            df.withColumn(BUCKET, bucket_of(key, buckets))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(f"{out_dir}/{name}")
+        overwrite_partitions(
+            spark, df.withColumn(BUCKET, bucket_of(key, buckets)), f"{out_dir}/{name}",
+            BUCKET, touched,
         )
 
 

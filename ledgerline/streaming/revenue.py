@@ -12,7 +12,7 @@ from ledgerline.plans.retail import (
     validate_items_rows,
     validate_orders,
 )
-from ledgerline.sources.sinks import read_if_exists
+from ledgerline.sources.sinks import overwrite_partitions, read_if_exists
 from ledgerline.streaming.keyed import BUCKET, bucket_of, run_available
 from ledgerline.streaming.loads import ORDERS_SCHEMA, file_stream
 
@@ -70,12 +70,7 @@ def _refresh_dates(spark: SparkSession, out_dir: str, order_ids: DataFrame, prod
         validate_items_rows(scoped_items).accepted,
     )
     daily = daily_sales_frame(tables).where(F.col("metric_date").isin(dates))
-    (
-        daily.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("metric_date")
-        .parquet(f"{out_dir}/table")
-    )
+    overwrite_partitions(spark, daily, f"{out_dir}/table", "metric_date", dates)
 
 
 def stream_daily_product_revenue(

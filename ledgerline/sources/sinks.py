@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.merge import upsert
 from ledgerline.session import shared_root
 
 
@@ -69,11 +70,9 @@ def upsert_partitions(
         return
     # one value per partition folder the batch writes; bounded by the folder count
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    kept = (
-        current.where(F.col(partition_col).isin(touched))
-        .join(batch.select(*keys), list(keys), "left_anti")
+    merged = upsert(current.where(F.col(partition_col).isin(touched)), batch, keys).checkpoint(
+        eager=True
     )
-    merged = kept.unionByName(batch).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

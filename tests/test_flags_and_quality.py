@@ -67,3 +67,13 @@ def test_validate_without_key_keeps_repeats(spark):
     v = validate(df, not_null_rules(["id"]), dedupe=False)
     assert v.accepted.count() == 2 and v.rejected.count() == 1
     assert v.rejected.select(F.explode("rules")).collect()[0][0] == "id_not_null"
+
+
+def test_upsert_inserts_replaces_and_never_deletes(spark):
+    from ledgerline.operators.merge import upsert
+
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    batch = spark.createDataFrame([("B", 2), ("C", 3)], "v string, k long")
+    got = sorted(tuple(r) for r in upsert(target, batch, ["k"]).collect())
+    assert got == [(1, "a"), (2, "B"), (3, "C")]
+    assert sorted(tuple(r) for r in upsert(upsert(target, batch, ["k"]), batch, ["k"]).collect()) == got

@@ -88,6 +88,7 @@ def test_job_matches_reference_sql(spark, duck, name, job, sql):
     assert len(got) == len(want)
     assert same_rows(got, want)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    # built-in expressions only, and every window partitioned by an entity
+    # built-in expressions only, every window partitioned by an entity, no row pairing
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert not UNPARTITIONED_WINDOW.search(plan)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # The four accepted date layouts, tried in this order: ISO with time, ISO date,
 # US (month first) with time, US date. Years have four digits; other fields one or two.
 DATE_LAYOUTS = (
-    r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$",
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})$",
-    r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$",
-    r"^(\d{1,2})/(\d{1,2})/(\d{4})$",
+    r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):([0-5]?\d)\z",
+    r"^(\d{4})-(\d{1,2})-(\d{1,2})\z",
+    r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):([0-5]?\d)\z",
+    r"^(\d{1,2})/(\d{1,2})/(\d{4})\z",
 )
 # Field order of each layout as (year, month, day, hour, minute, second) group numbers;
 # 0 means the field is absent (midnight).
@@ -57,7 +57,7 @@ def parse_datetime(col: str) -> Column:
     """Parse mixed-layout date text into ``timestamp_ntz``; anything else is NULL.
 
     The text is trimmed of spaces first. Impossible dates (30 February, month 13,
-    hour 25) give NULL rather than an error, so one bad row never fails a job.
+    hour 25, second 60) give NULL rather than an error, so one bad row never fails a job.
     """
     return F.expr(parse_datetime_sql(col))
 
@@ -78,13 +78,17 @@ def clean_money(col: str, precision: int = 18, scale: int = 2) -> Column:
     return F.expr(clean_money_sql(col, precision, scale))
 
 
+LARGEST = 2**63 - 1
+
+
 def clean_digits(col: str) -> Column:
     """Keep only the digits and read them as a whole number; no digits gives NULL.
 
-    So '67 yrs' is 67, '-5' is 5 and '45.5' is 455.
+    So '67 yrs' is 67, '-5' is 5 and '45.5' is 455. A number too long for a bigint gives
+    the largest one, so that range checks still reject it.
     """
     kept = f"regexp_replace({_name(col)}, '[^0-9]', '')"
-    return F.expr(f"CASE WHEN {kept} <> '' THEN try_cast({kept} AS BIGINT) END")
+    return F.expr(f"CASE WHEN {kept} <> '' THEN coalesce(try_cast({kept} AS BIGINT), {LARGEST}) END")
 
 
 def _c(col) -> Column:

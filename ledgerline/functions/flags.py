@@ -55,7 +55,7 @@ def approval_flags(amount, status) -> tuple[Column, Column]:
 
 def cents(price) -> Column:
     """A two-place decimal amount as whole cents (exact)."""
-    return (_c(price) * 100).cast("long")
+    return (_c(price) * 100).cast("decimal(20,0)")
 
 
 def from_cents(col, precision: int = 22) -> Column:

@@ -142,14 +142,17 @@ def insert_select(
     """
     if on_violation not in ("raise", "quarantine"):
         raise ValueError("on_violation must be 'raise' or 'quarantine'")
-    rows = conform(df, contract)
-    rules = contract.rules()
+    rows = conform_types(df.select(contract.columns), contract)
+    rules = [*contract.rules(), ("type", "exists(violations, v -> endswith(v, '_type'))")]
     existing = read_if_exists(spark, path, contract.schema)
     if contract.key and existing is not None:
         stored = existing.select(*contract.key).distinct().withColumn("_stored", F.lit(True))
         rows = rows.join(stored, list(contract.key), "left")
         rules.append((f"{'_'.join(contract.key)}_exists", "_stored IS NOT NULL"))
-    v = validate(rows, rules, key=contract.key, foreign_keys=foreign_keys)
+    # without a key, equal rows are rows of their own
+    v = validate(
+        rows, rules, key=contract.key, foreign_keys=foreign_keys, dedupe=bool(contract.key)
+    )
     v = Validation(v.accepted.select(contract.columns), v.rejected.select(*contract.columns, "rules"))
     if on_violation == "raise":
         bad = v.rejected.limit(1).collect()

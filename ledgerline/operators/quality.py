@@ -14,10 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.skew import dealt_anew
+
 RULES_COL = "rules"
 
 
@@ -138,7 +141,7 @@ def _tag(rows: DataFrame, checks: list, foreign_keys: Sequence[ForeignKey]) -> D
     checks = list(checks)
     for i, fk in enumerate(foreign_keys):
         marker = f"_fk{i}"
-        parent = fk.parent.select(*fk.columns).distinct().withColumn(marker, F.lit(True))
+        parent = dealt_anew(fk.parent.select(*fk.columns).distinct()).withColumn(marker, F.lit(True))
         rows = rows.join(parent, list(fk.columns), "left")
         checks.append((fk.rule, f"{all_not_null_sql(fk.columns)} AND {marker} IS NULL"))
     return rows.withColumn(RULES_COL, broken_rules(checks))
@@ -189,18 +192,19 @@ def column_violations(
     )
 
 
-def key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Key values that occur in more than one row, or are NULL.
+def key_violations(df: DataFrame, *key: str) -> DataFrame:
+    """Keys that occur in more than one row or have a NULL part.
 
     ``row_count`` counts raw rows; ``distinct_rows`` counts distinct row versions, with
-    NULL equal to NULL.
+    NULL equal to NULL. Copies are merged before the versions of a key meet.
     """
-    versions = df.dropDuplicates().groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+    incomplete = [F.col(k).isNull() for k in key]
     return (
-        counts.where((F.col("row_count") > 1) | F.col(key).isNull())
-        .join(versions, counts[key].eqNullSafe(versions[key]), "left")
-        .select(counts[key], "row_count", "distinct_rows")
+        df.groupBy(*df.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*key)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where((F.col("row_count") > 1) | reduce(Column.__or__, incomplete))
     )
 
 
@@ -208,7 +212,7 @@ def orphans(
     child: DataFrame, fk: str, parent_keys: DataFrame, label: str, keep: Sequence[str]
 ) -> DataFrame:
     """Distinct child rows whose non-NULL ``fk`` has no parent, tagged ``missing = label``."""
-    parents = parent_keys.select(F.col(fk)).distinct()
+    parents = dealt_anew(parent_keys.select(F.col(fk)).distinct())
     return (
         child.where(F.col(fk).isNotNull())
         .join(parents, fk, "left_anti")

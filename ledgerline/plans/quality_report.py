@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.quality import key_violations
 from ledgerline.plans import claims, retail
 from ledgerline.sources.tables import read_table
 
@@ -50,3 +51,30 @@ def load_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", "rule")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# Tables whose key spans several columns.
+COMPOSITE_KEYS = {
+    "price_bars": ("ticker", "date"),
+    "race_results": ("series", "season", "round", "session", "driver"),
+    "race_laps": ("series", "season", "round", "session", "driver", "lap_number"),
+}
+
+
+def composite_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and incomplete keys of all tables with a composite key."""
+    audits = [
+        key_audit(read_table(spark, data_dir, name), name, key)
+        for name, key in COMPOSITE_KEYS.items()
+    ]
+    return reduce(DataFrame.unionByName, audits)
+
+
+def key_audit(table: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
+    """Violations of one table's key, with the key's values as text."""
+    return key_violations(table, *key).select(
+        F.lit(name).alias("table_name"),
+        F.array(*[F.col(k).cast("string") for k in key]).alias("key_values"),
+        "row_count",
+        "distinct_rows",
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.cleaning import round_half_up_ratio
 from ledgerline.functions.flags import cents, from_cents, status_flag
-from ledgerline.operators.contracts import NOW, TableContract, struct
+from ledgerline.operators.contracts import NOW, TableContract, insert_select, struct
 from ledgerline.operators.quality import (
     ForeignKey,
     Validation,
@@ -33,9 +33,11 @@ from ledgerline.operators.quality import (
     orphans,
     validate,
 )
+from ledgerline.operators.skew import dealt_anew
 from ledgerline.operators.windows import growth
-from ledgerline.session import fresh_dir
+from ledgerline.session import fresh_dir, shared_root
 from ledgerline.sources.sinks import (
+    assert_unique,
     publish_view,
     write_outcomes,
     read_csv,
@@ -281,6 +283,30 @@ def load_products(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return write_validation(spark, validate_products(read_table(spark, data_dir, "products")), out)
 
 
+def append_new_products(
+    spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW, out_dir: str | None = None
+) -> DataFrame:
+    """Append the catalog updates' new products to the stored table; others stay as they are.
+
+    The table is first filled from the accepted catalog unless ``out_dir`` already holds it.
+    """
+    path = f"{out_dir or fresh_dir(spark, 'append_new_products')}/products"
+    schema = PRODUCTS_CONTRACT.schema
+    if read_if_exists(spark, path, schema) is None:
+        accepted = validate_products(read_table(spark, data_dir, "products")).accepted
+        write_table(accepted.select(PRODUCTS_CONTRACT.columns), path)
+    stored = spark.read.schema(schema).parquet(path)
+    batch = (
+        read_table(spark, data_dir, "product_updates")
+        .drop("changed_at")
+        .join(dealt_anew(stored.select("product_id")), "product_id", "left_anti")
+        .withColumn("created_at", F.lit(now).cast("timestamp_ntz"))
+        .withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
+    )
+    insert_select(spark, batch, PRODUCTS_CONTRACT, path, on_violation="quarantine")
+    return spark.read.schema(schema).parquet(path)
+
+
 def load_shop_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw order headers, normalise status and write accepted orders."""
     out = out_dir or fresh_dir(spark, "load_shop_orders")
@@ -457,24 +483,30 @@ def mart_candidates(totals: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _fits_inventory(c: DataFrame) -> Column:
-    return F.col("inventory_days").isNull() | (
-        F.col("inventory_days") <= F.lit(MART_LIMITS["inventory_days"])
+def _overflows() -> Column:
+    """Names of the measures that don't fit their type."""
+    return F.array_compact(
+        F.array(
+            *[
+                F.when(F.abs(name) > F.lit(limit), F.lit(f"{name}_overflow"))
+                for name, limit in MART_LIMITS.items()
+            ]
+        )
     )
 
 
 def mart_rows(candidates: DataFrame) -> DataFrame:
-    """Mart rows with the declared types; rows whose inventory days overflow are left out."""
-    return candidates.where(_fits_inventory(candidates)).select(
+    """Mart rows with the declared types; rows with a measure that overflows are left out."""
+    return candidates.where(F.size(_overflows()) == 0).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMA.fields]
     )
 
 
 def mart_overflow(candidates: DataFrame) -> DataFrame:
-    """Candidate rows left out of the mart because inventory days exceed 9999.9."""
-    return candidates.where(~_fits_inventory(candidates)).select(
+    """Candidate rows left out of the mart because a measure doesn't fit its type."""
+    return candidates.where(F.size(_overflows()) > 0).select(
         "metric_date", "product_id", "gross_revenue", "avg_7d_revenue", "return_rate",
-        "inventory_days", F.array(F.lit("inventory_days_overflow")).alias("rules"),
+        "inventory_days", _overflows().alias("rules"),
     )
 
 
@@ -494,13 +526,16 @@ def daily_refresh_candidates(r: RetailTables, as_of: dt.date) -> DataFrame:
     return c.where(F.col("metric_date") == F.lit(as_of - dt.timedelta(days=1)))
 
 
-def apply_refresh(spark: SparkSession, candidates: DataFrame, mart_path: str, as_of: dt.date) -> None:
-    """Upsert a refresh's rows into the mart and quarantine its overflow rows."""
+def apply_refresh(spark: SparkSession, candidates: DataFrame, mart_path: str, as_of: dt.date) -> DataFrame:
+    """Upsert a refresh's rows into the mart, quarantine its overflow rows, return the former."""
+    shared_root(spark)  # the batch is checkpointed to the shared folder
     c = candidates.persist()
     try:
-        batch = mart_rows(c)
+        batch = mart_rows(c).checkpoint(eager=True)
+        assert_unique(batch, MART_KEYS)
         write_table(mart_overflow(c), f"{mart_path}_quarantine/as_of={as_of.isoformat()}")
         upsert_partitions(spark, batch, mart_path, MART_KEYS, "metric_date")
+        return batch.select(MART_COLUMNS)
     finally:
         c.unpersist()
 
@@ -521,8 +556,7 @@ def refresh_mart_week(
     """Weekly load: upsert product-days from ``as_of - 7`` computed from an 8-day read."""
     path = mart_path or fresh_dir(spark, "mart")
     r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
-    apply_refresh(spark, refresh_candidates(r, as_of), path, as_of)
-    return _read_mart(spark, path)
+    return apply_refresh(spark, refresh_candidates(r, as_of), path, as_of)
 
 
 def refresh_mart_daily(
@@ -534,8 +568,7 @@ def refresh_mart_daily(
     """Daily load: the weekly computation, upserting only ``as_of - 1``."""
     path = mart_path or fresh_dir(spark, "mart")
     r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
-    apply_refresh(spark, daily_refresh_candidates(r, as_of), path, as_of)
-    return _read_mart(spark, path)
+    return apply_refresh(spark, daily_refresh_candidates(r, as_of), path, as_of)
 
 
 def mart_history_candidates(r: RetailTables) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_sales_csv, read_table
 
 SALES_COLUMNS = [
     "transaction_id", "date", "product_category", "product_name", "units_sold",
@@ -32,7 +32,17 @@ def _measures() -> list:
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, units, revenue and share of total revenue per region."""
-    per_region = distinct_sales(spark, data_dir).groupBy("region").agg(*_measures())
+    return compare_regions(distinct_sales(spark, data_dir))
+
+
+def extract_by_region(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The comparison of regions, read from the shop's CSV export."""
+    return compare_regions(read_sales_csv(spark, csv_dir).distinct())
+
+
+def compare_regions(sales: DataFrame) -> DataFrame:
+    """Transactions, units, revenue and revenue share per region of distinct ``sales``."""
+    per_region = sales.groupBy("region").agg(*_measures())
     total = per_region.select(F.sum("revenue").cast("double")).scalar()
     return per_region.select(
         "region", "transactions", "units", "revenue",

@@ -118,6 +118,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quoteAll", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -130,6 +133,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", True)
         .option("dateFormat", "yyyy-MM-dd")
+        # stands for an empty field while reading; quoted empty text then stays text
+        .option("nullValue", "\u0000")
         .csv(path)
     )
 
@@ -161,6 +166,9 @@ def read_outcome(spark: SparkSession, out_dir: str, outcome: str, schema=None) -
         if schema is None:
             raise FileNotFoundError(f"{out_dir}/outcome={outcome}")
         return spark.createDataFrame([], schema)
+    if outcome == ACCEPTED and schema is not None:
+        # the quarantine's wider types also widen the stored columns
+        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df.drop("rules") if outcome == ACCEPTED else df
 
 

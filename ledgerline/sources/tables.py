@@ -68,6 +68,8 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("enforceSchema", True)
+        .option("multiLine", True)  # names may hold line breaks; a file is one task
+        .option("nullValue", "\u0000")  # an empty field is NULL, quoted empty text is text
         .csv(path)
     )
 

@@ -23,12 +23,13 @@ def test_parse_datetime_layouts(spark):
     values = [
         "2024-03-07 10:00:00", "2024-03-07", "03/07/2024", "3/7/2024", "03/07/2024 9:5:1",
         "2023-02-30", "13/01/2024", "3/7/24", "3/7/2024 9:05", "n/a", " 2024-05-02 ",
-        "2024-03-07 24:00:00", "",
+        "2024-03-07 24:00:00", "", "2024-12-31 23:59:60", "2024-03-07\n",
     ]
     midnight = dt.datetime(2024, 3, 7)
     assert one_col(spark, values, parse_datetime) == [
         dt.datetime(2024, 3, 7, 10), midnight, midnight, midnight, dt.datetime(2024, 3, 7, 9, 5, 1),
         None, None, None, None, None, dt.datetime(2024, 5, 2), None, None,
+        None, None,
     ]
 
 
@@ -42,8 +43,8 @@ def test_clean_money(spark):
 
 
 def test_clean_digits(spark):
-    assert one_col(spark, ["67 yrs", "-5", "200", "45.5", "unknown", " 71 ", ""], clean_digits) == [
-        67, 5, 200, 455, None, 71, None
+    assert one_col(spark, ["67 yrs", "-5", "200", "45.5", "unknown", " 71 ", "", "9" * 25], clean_digits) == [
+        67, 5, 200, 455, None, 71, None, 2**63 - 1
     ]
 
 

@@ -2,14 +2,17 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from ledgerline.operators.contracts import (
+    TableContract,
     check_violations,
     conform_types,
     create_table,
     insert_rows,
     insert_select,
     not_null_violations,
+    struct,
 )
 from ledgerline.plans.retail import MART_CONTRACT, PRODUCTS_CONTRACT
 
@@ -67,3 +70,19 @@ def test_audits_and_conform_types(spark):
     rows = conform_types(mart, MART_CONTRACT).orderBy("product_id").collect()
     assert rows[0].gross_revenue == Decimal("12.35") and rows[0].inventory_days == Decimal("9999.9")
     assert rows[0].violations == [] and rows[1].violations == ["inventory_days_type"]
+
+
+def test_insert_select_keeps_equal_rows_without_a_key(spark, tmp_path):
+    contract = TableContract(name="notes", schema=struct(("note", T.StringType())))
+    same = spark.createDataFrame([("a",), ("a",), ("a",)], "note string")
+    insert_select(spark, same, contract, str(tmp_path / "notes"))
+    assert spark.read.parquet(str(tmp_path / "notes")).count() == 3
+
+
+def test_insert_select_quarantines_values_out_of_range(spark, tmp_path):
+    contract = TableContract(name="sizes", schema=struct(("size", T.ShortType())))
+    rows = spark.createDataFrame([(1,), (100_000,)], "size int")
+    path = str(tmp_path / "sizes")
+    insert_select(spark, rows, contract, path, on_violation="quarantine")
+    assert [r.size for r in spark.read.parquet(path).collect()] == [1]
+    assert spark.read.parquet(f"{path}_quarantine").count() == 1

@@ -2,7 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 from conftest import write_tables
-from ledgerline.plans.quality_report import load_quarantine_summary
+from ledgerline.plans.quality_report import key_audit, load_quarantine_summary
 
 T0 = dt.datetime(2024, 1, 1)
 PRODUCTS = "product_id long, product_name string, category string, price decimal(10,2), cost decimal(10,2), current_inventory int, supplier_id long, created_at timestamp_ntz, updated_at timestamp_ntz"
@@ -46,3 +46,12 @@ def test_quarantine_summary_counts_each_broken_rule(spark, tmp_path):
         ("diagnoses_raw", "patient_id_not_null"): 1,
         ("payments_raw", "payer_length"): 1,
     }
+
+
+def test_key_audit_counts_copies_versions_and_missing_parts(spark):
+    rows = [("a", 1, 0.5), ("a", 1, 0.5), ("a", 1, 0.7), ("b", None, 1.0), ("c", 1, 1.0)]
+    table = spark.createDataFrame(rows, "k string, n int, v double")
+    got = key_audit(table, "t", ("k", "n")).collect()
+    assert sorted(map(tuple, got), key=str) == [
+        ("t", ["a", "1"], 3, 2), ("t", ["b", None], 1, 1)
+    ]

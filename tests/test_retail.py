@@ -34,14 +34,13 @@ def item(iid, oid, pid, qty, price, returned=False):
 
 
 @pytest.fixture
-def seed_dir(spark, tmp_path):
-    # the five-product seed: two completed one-unit orders sold at list price
-    products = [product(101, "199.99", 150), product(102, "29.99", 300), product(103, "89.99", 50),
-                product(104, "49.99", 75), product(105, "15.99", 500)]
-    orders = [order(1, at(5, 9, 15)), order(2, at(2, 14, 30))]
-    items = [item(1, 1, 101, 1, "199.99"), item(2, 2, 104, 1, "49.99", returned=True)]
+def two_sales_dir(spark, tmp_path):
+    """One product with much stock and one that came back, each sold once in the last week."""
     return write_tables(spark, tmp_path, {
-        "products": (products, PRODUCTS), "shop_orders": (orders, ORDERS), "order_items": (items, ITEMS)})
+        "products": ([product(31, "12.50", 120), product(32, "8.00", 40)], PRODUCTS),
+        "shop_orders": ([order(5, at(6, 8)), order(6, at(3, 20))], ORDERS),
+        "order_items": (
+            [item(51, 5, 31, 1, "12.50"), item(61, 6, 32, 1, "8.00", returned=True)], ITEMS)})
 
 
 def mart_tuples(df):
@@ -49,21 +48,53 @@ def mart_tuples(df):
                    r.inventory_days) for r in df.collect())
 
 
-def test_seed_weekly_refresh(spark, seed_dir, tmp_path):
+def test_weekly_refresh_and_rerun(spark, two_sales_dir, tmp_path):
     mart = str(tmp_path / "mart")
-    got = mart_tuples(retail.refresh_mart_week(spark, seed_dir, AS_OF, mart_path=mart))
+    got = mart_tuples(retail.refresh_mart_week(spark, two_sales_dir, AS_OF, mart_path=mart))
+    sold, returned = Decimal("12.50"), Decimal("8.00")
     assert got == [
-        (AS_OF - dt.timedelta(days=5), 101, Decimal("199.99"), Decimal("199.99"), Decimal("0.0000"), Decimal("150.0")),
-        (AS_OF - dt.timedelta(days=2), 104, Decimal("49.99"), Decimal("49.99"), Decimal("1.0000"), Decimal("75.0")),
+        (at(6).date(), 31, sold, sold, Decimal("0.0000"), Decimal("120.0")),
+        (at(3).date(), 32, returned, returned, Decimal("1.0000"), Decimal("40.0")),
     ]
-    flags = {r.product_id: r.status_flag for r in retail.weekly_product_attention(spark, seed_dir, AS_OF).collect()}
-    assert flags == {101: "Overstocked", 104: "High Returns"}
-    # a rerun with the same as_of leaves the mart unchanged
-    assert mart_tuples(retail.refresh_mart_week(spark, seed_dir, AS_OF, mart_path=mart)) == got
+    report = retail.weekly_product_attention(spark, two_sales_dir, AS_OF).collect()
+    assert {r.product_id: r.status_flag for r in report} == {31: "Overstocked", 32: "High Returns"}
+    assert mart_tuples(retail.refresh_mart_week(spark, two_sales_dir, AS_OF, mart_path=mart)) == got
 
 
-def test_seed_daily_refresh_writes_nothing(spark, seed_dir, tmp_path):
-    assert retail.refresh_mart_daily(spark, seed_dir, AS_OF, mart_path=str(tmp_path / "m")).count() == 0
+def test_refresh_returns_only_its_own_rows(spark, two_sales_dir, tmp_path):
+    mart = str(tmp_path / "mart")
+    retail.refresh_mart_week(spark, two_sales_dir, AS_OF, mart_path=mart)
+    # nothing was sold on the day before
+    assert retail.refresh_mart_daily(spark, two_sales_dir, AS_OF, mart_path=mart).count() == 0
+
+
+def test_extreme_values_are_quarantined(spark, tmp_path):
+    most = 2**31 - 1
+    data = write_tables(spark, tmp_path / "in", {
+        "products": ([product(1, "99999999.99", most), product(2, "1.00", 1)], PRODUCTS),
+        "shop_orders": ([order(1, at(2))], ORDERS),
+        "order_items": (
+            [item(1, 1, 1, most, "99999999.99"), item(2, 1, 2, 1, "1.00")], ITEMS)})
+    got = retail.refresh_mart_week(spark, data, AS_OF, mart_path=str(tmp_path / "mart"))
+    assert [r.product_id for r in got.collect()] == [2]
+
+
+def test_append_new_products(spark, tmp_path):
+    when = dt.datetime(2025, 1, 2)
+
+    def update(pid, name, price):
+        return (pid, name, "cat", Decimal(price), None, 3, None, when)
+
+    schema = PRODUCTS.split(", created_at")[0] + ", changed_at timestamp_ntz"
+    data = write_tables(spark, tmp_path / "in", {
+        "products": ([product(1, "5.00", 1)], PRODUCTS),
+        "product_updates": (
+            [update(1, "changed", "6.00"), update(2, "new", "7.00"), update(2, "new", "7.00"),
+             update(3, "one", "1.00"), update(3, "two", "1.00"), update(4, "free", "0.00")],
+            schema)})
+    for _ in range(2):  # a rerun adds nothing
+        rows = retail.append_new_products(spark, data, out_dir=str(tmp_path / "out")).collect()
+        assert sorted((r.product_id, r.product_name) for r in rows) == [(1, "product 1"), (2, "new")]
 
 
 def test_lookback_and_daily_slice(spark, tmp_path):
@@ -160,8 +191,8 @@ def test_yearly_growth_uses_full_history(spark, tmp_path):
     assert rows[-1].metric_date == AS_OF and rows[-1].yoy_growth == pytest.approx(1.0)
 
 
-def test_refresh_filter_reaches_the_scan(spark, seed_dir):
-    r = retail.accepted_retail(spark, seed_dir)
+def test_refresh_filter_reaches_the_scan(spark, two_sales_dir):
+    r = retail.accepted_retail(spark, two_sales_dir)
     plan = retail.refresh_candidates(r, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "order_date" in plan.split("PushedFilters")[1] if "PushedFilters" in plan else False
     assert "PythonUDF" not in plan and "EvalPython" not in plan

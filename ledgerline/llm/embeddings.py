@@ -26,7 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import connected_components, dealt_anew
+from ledgerline.llm.components import connected_components
+from ledgerline.operators.skew import dealt_anew
 from ledgerline.session import shared_root
 
 BUCKET = 512  # mean number of vectors in a bucket

@@ -9,7 +9,8 @@ without country code, an address with its at sign spelled out.
 Boosted trees score the loose spans by format and context. They learn from the loose spans
 of the same documents, with overlap with a strict span as the label, on a bounded sample.
 Each kind's threshold is the lowest one that reaches the wanted precision on spans held out
-from the fit; a kind that never reaches it gets no additional spans.
+from the fit; a kind that never reaches it, or has too few such spans to
+tell, gets no additional spans.
 
 Everything runs as column expressions in one pass over the documents, without a shuffle:
 the fitted trees become nested conditions. Defined cases: a null text is empty and has no
@@ -44,7 +45,9 @@ LOOSE = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])",
     "phone": r"(?<![0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
+KIND, START, END = "kind_no", "start", "end"
 CONTEXT = 24  # characters before and after a span that its features look at
+FEWEST_TESTED = 20  # held-out spans that a threshold's precision must rest on
 FEATURES = (
     "is_email", "is_card", "is_phone", "length", "digits", "separators", "checksum",
     "joined_before", "joined_after", "announced",
@@ -213,9 +216,11 @@ def fit_span_model(
     for kind in {r.kind_no for r in tested}:
         for step in sorted({r.step for r in tested if r.kind_no == kind}, reverse=True):
             above = [r for r in tested if r.kind_no == kind and r.step >= step]
-            if sum(r.right for r in above) < min_precision * sum(r.n for r in above):
+            spans = sum(r.n for r in above)
+            if sum(r.right for r in above) < min_precision * spans:
                 break
-            model.thresholds[kind] = step / 20
+            if spans >= FEWEST_TESTED:
+                model.thresholds[kind] = step / 20
     return model
 
 
@@ -234,12 +239,12 @@ def _written(spans: Column) -> Column:
     )
 
 
-KIND, START, END = "kind_no", "start", "end"
-
-
 def with_spans(candidates: DataFrame, model: SpanModel) -> DataFrame:
     """Adds ``spans``: the checked spans and the selected loose ones that touch none of them."""
-    plain = lambda s: F.struct(*[s[n].alias(n) for n in (KIND, START, END)])
+
+    def plain(s: Column) -> Column:
+        return F.struct(*[s[n].alias(n) for n in (KIND, START, END)])
+
     added = F.filter("loose", lambda s: ~s["label"] & model.selects(s))
     return candidates.withColumn(
         "spans", F.concat(F.transform("strict", plain), F.transform(added, plain))
@@ -253,8 +258,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     found = with_spans(candidates, fit_span_model(candidates))
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     by_start = F.array_sort(
-        F.transform("spans", lambda s: F.struct(s[START].alias(START), s[END].alias(END), s[KIND]
-                                                .alias(KIND)))
+        F.transform("spans", lambda s: F.struct(*[s[n].alias(n) for n in (START, END, KIND)]))
     )
 
     def replace(so_far: Column, s: Column) -> Column:
@@ -273,9 +277,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     clean = F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))
     return found.select(
-        *[
-            (clean if c == text else F.col("document")[c]).alias(c) for c in docs.columns
-        ]
+        *[(clean if c == text else F.col("document")[c]).alias(c) for c in docs.columns]
     )
 
 

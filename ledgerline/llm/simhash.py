@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerline.llm.components import connected_components, dealt_anew
+from ledgerline.llm.components import connected_components
+from ledgerline.operators.skew import dealt_anew
 from ledgerline.session import shared_root
 
 BITS = 64

@@ -5,11 +5,11 @@ The score of a word after another is the pair's count divided by the first word'
 no other document has the pair, 0.4 times the word's share of the corpus. A document's own
 occurrences of a pair don't count for it, so text that nothing else resembles scores low.
 
-Pairs are counted in a table partitioned by their hash. The documents' distinct pairs are
-joined to it and summed per document. Word counts go to a table with a fixed number of
-slots that every task can hold; it is exact until words begin to share slots. A pair that
-most documents have is split over tasks by adaptive execution, because nothing but the
-exchange stands between the pairs and the join.
+Documents are dealt into blocks of about two million words. Each block lists its distinct
+pairs once, packed by hash range; the ranges are counted over all blocks, and the counts go
+back to the blocks, which sum the scores per document. A pair that every document has is
+therefore one entry per block, not one per document. Word counts go to a table with a fixed
+number of slots that every task can hold; it is exact until words begin to share slots.
 
 Defined cases: null and empty texts have no words and a null score; rows with the same id
 are scored as one document; words are runs between white space, in lower case.
@@ -25,11 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.skew import dealt_anew
-
 SLOT_BITS = 22  # slots of the word table: 4 million, 32 MB
 BACKOFF = 0.4
 BEGIN = crc32(b"\n")  # stands before the first word
+BLOCK_WORDS = 2_000_000  # bounds what one task holds
+# Multiplying by an odd number spreads the pairs of a frequent word over all ranges; it can
+# be undone, so different pairs stay different.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+GATHER = np.uint64(pow(int(SPREAD), -1, 1 << 64))
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -38,6 +41,22 @@ def _words(text: str | None) -> np.ndarray:
     return np.fromiter([BEGIN, *map(crc32, words)], np.uint64, len(words) + 1)
 
 
+def _pairs(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The spread hashes of all word pairs of ``texts``, and how many each text has."""
+    found = [np.zeros(0, np.uint64)]
+    for text in texts:
+        words = _words(text.as_py())
+        found.append(((words[:-1] << np.uint64(32)) | words[1:]) * SPREAD)
+    return np.concatenate(found), np.array([len(pairs) for pairs in found[1:]], np.int64)
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of ``values``, each beginning at one of ``starts``."""
+    return pa.ListArray.from_arrays(
+        pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values)
+    )
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Occurrences of words in all documents by slot."""
 
@@ -60,50 +79,87 @@ def word_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
     return total
 
 
-def document_pairs(docs: DataFrame, counts: np.ndarray, doc_id: str, text: str) -> DataFrame:
-    """Rows (doc_id, pair, n, seen, unseen): a document's distinct word pairs.
+def pair_counts(blocks: DataFrame, n_ranges: int) -> DataFrame:
+    """Rows (block, part, counts): corpus-wide counts of each block's distinct pairs.
 
-    ``seen`` is what the score adds to the logarithm of the pair's count, ``unseen`` is the
-    whole score of the second word without the pair.
+    ``part`` numbers the ranges of pair hashes; ``counts`` follows the order of the block's
+    pairs in that range.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)  # a fixed size
+    width = (1 << 64) // n_ranges + 1
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log(np.maximum(shared.value, 1)).astype(np.float32)
-        all_words = np.float32(np.log(max(1.0, shared.value.sum())))
-        for batch in batches:
-            for at, value in enumerate(batch.column(1)):
-                words = _words(value.as_py())
-                pairs, n = np.unique((words[:-1] << np.uint64(32)) | words[1:], return_counts=True)
-                first = logs[pairs >> np.uint64(64 - SLOT_BITS)]
-                second = logs[(pairs & np.uint64(0xFFFFFFFF)) >> np.uint64(32 - SLOT_BITS)]
-                ids = batch.column(0).take(pa.array(np.full(max(1, len(pairs)), at)))
-                columns = (
-                    [pairs.view(np.int64), n.astype(np.int32), -first,
-                     np.float32(np.log(BACKOFF)) + second - all_words]
-                    if len(pairs)
-                    else [np.zeros(1, np.int64), np.zeros(1, np.int32), *np.zeros((2, 1), "f4")]
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *map(pa.array, columns)], ["doc_id", "pair", "n", "seen", "unseen"]
-                )
+    def distinct_pairs(table: pa.Table) -> pa.Table:
+        pairs, n = np.unique(_pairs(table["text"])[0], return_counts=True)
+        parts, starts = np.unique(pairs // np.uint64(width), return_index=True) if n_ranges > 1 else (
+            np.zeros(min(1, len(pairs)), np.uint64), np.zeros(min(1, len(pairs)), np.int64)
+        )
+        block = table["block"][0].as_py()
+        return pa.table({
+            "block": pa.array(np.full(len(parts), block, np.int64)),
+            "part": pa.array(parts.astype(np.int64)),
+            "pairs": _lists(pairs.view(np.int64), starts),
+            "n": _lists(n.astype(np.int32), starts),
+        })
+
+    def count(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        pairs = table["pairs"].combine_chunks()
+        _, at = np.unique(pairs.flatten().to_numpy(), return_inverse=True)
+        total = np.bincount(at, weights=table["n"].combine_chunks().flatten().to_numpy())
+        starts = pairs.offsets.to_numpy()[:-1] - pairs.offsets[0].as_py()
+        counts = _lists(total[at].astype(np.int64), starts)
+        return pa.table({"block": table["block"], "part": table["part"], "counts": counts})
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(
-        rows, f"doc_id {kind}, pair bigint, n int, seen float, unseen float"
+    return (
+        blocks.groupBy("block")
+        .applyInArrow(distinct_pairs, "block bigint, part bigint, pairs array<bigint>, n array<int>")
+        .groupBy("part")
+        .applyInArrow(count, "block bigint, part bigint, counts array<bigint>")
     )
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, n_words, score): the mean logarithm of the words' scores."""
-    pairs = document_pairs(docs, word_counts(docs, text), doc_id, text)
-    counted = pairs.groupBy("pair").agg(F.sum("n").alias("count"))
-    elsewhere = F.col("count") - F.col("n")
-    word_score = F.when(elsewhere > 0, F.ln(elsewhere) + F.col("seen")).otherwise(F.col("unseen"))
+    words = word_counts(docs, text)
+    n_blocks = 1 + int(words.sum()) // BLOCK_WORDS
+    all_words = float(np.log(max(1.0, words.sum())))
+    logs = docs.sparkSession.sparkContext.broadcast(  # a fixed size
+        np.log(np.maximum(words, 1)).astype(np.float32)
+    )
+
+    def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        found, sizes = _pairs(texts["text"])
+        pairs, at = np.unique(found, return_inverse=True)
+        del found
+        counts = counted.sort_by("part")["counts"].combine_chunks().flatten().to_numpy()
+        # the distinct pairs of each document, with their occurrences in it
+        own, n = np.unique(
+            np.repeat(np.arange(len(sizes)), sizes) * max(1, len(pairs)) + at, return_counts=True
+        )
+        row, at = np.divmod(own, max(1, len(pairs)))
+        elsewhere = counts[at] - n
+        pair = pairs[at] * GATHER
+        first = logs.value[pair >> np.uint64(64 - SLOT_BITS)]
+        second = logs.value[(pair & np.uint64(0xFFFFFFFF)) >> np.uint64(32 - SLOT_BITS)]
+        scores = np.where(
+            elsewhere > 0,
+            np.log(np.maximum(elsewhere, 1)) - first,
+            np.log(BACKOFF) + second - all_words,
+        )
+        total = np.bincount(row, weights=n * scores, minlength=len(sizes)).astype(float)
+        return pa.table({"doc_id": texts["doc_id"], "n_words": sizes, "total": total})
+
+    key = F.xxhash64(doc_id, text)  # rows without an id are spread too
+    blocks = docs.select(
+        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+        F.pmod(key, F.lit(n_blocks)).cast("long").alias("block"),
+    )
+    kind = docs.schema[doc_id].dataType.simpleString()
     return (
-        pairs.join(dealt_anew(counted), "pair")
+        blocks.groupBy("block")
+        .cogroup(pair_counts(blocks, n_blocks).groupBy("block"))
+        .applyInArrow(score, f"doc_id {kind}, n_words bigint, total double")
         .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * word_score).alias("total"))
+        .agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
         .select(
             F.col("doc_id").alias(doc_id),
             "n_words",

@@ -100,9 +100,12 @@ def test_page_text_leaves_out_what_stands_beside_the_article(spark):
     assert re.fullmatch(r"\(.*\)\+", page_text.fold(["<p>", "#"] * 3)[0])
 
 
-def test_language_model_scores_match_counting(spark):
+@pytest.mark.parametrize("block_words", [2, 1_000_000])
+def test_language_model_scores_match_counting(spark, monkeypatch, block_words):
     from math import log
 
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", block_words)
+
     docs = table(spark, ["a b", "a b", "a c", None, ""])
     rows = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     total = 3 + 6  # words with the marks of the beginnings; the empty texts add two marks

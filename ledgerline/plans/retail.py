@@ -35,14 +35,16 @@ from ledgerline.operators.quality import (
 )
 from ledgerline.operators.skew import dealt_anew
 from ledgerline.operators.windows import growth
-from ledgerline.session import fresh_dir, shared_root
+from ledgerline.session import fresh_dir
+from ledgerline.sources.runs import publish_run, published_runs, read_run, read_runs, write_run
 from ledgerline.sources.sinks import (
+    ACCEPTED,
+    QUARANTINED,
     assert_unique,
     publish_view,
     write_outcomes,
     read_csv,
     read_if_exists,
-    upsert_partitions,
     write_csv,
     write_table,
 )
@@ -526,25 +528,38 @@ def daily_refresh_candidates(r: RetailTables, as_of: dt.date) -> DataFrame:
     return c.where(F.col("metric_date") == F.lit(as_of - dt.timedelta(days=1)))
 
 
-def apply_refresh(spark: SparkSession, candidates: DataFrame, mart_path: str, as_of: dt.date) -> DataFrame:
+def mart_outcomes(candidates: DataFrame) -> DataFrame:
+    """Mart rows and the rows kept out of it, told apart by ``outcome``, for one write."""
+    kept_out = mart_overflow(candidates)
+    measures = [c for c in kept_out.columns if c not in MART_KEYS]
+    return mart_rows(candidates).withColumn("outcome", F.lit(ACCEPTED)).unionByName(
+        kept_out.select(
+            *MART_KEYS, F.struct(*measures).alias("rejected"), F.lit(QUARANTINED).alias("outcome")
+        ),
+        allowMissingColumns=True,
+    )
+
+
+def write_mart_run(spark: SparkSession, candidates: DataFrame, mart_path: str) -> str:
+    """Write a run of the mart and its quarantine, by date; it still has to be published."""
+    rows = mart_outcomes(candidates).repartitionByRange("metric_date", "product_id")
+    return write_run(spark, rows, mart_path, ["metric_date"])
+
+
+def apply_refresh(
+    spark: SparkSession, candidates: DataFrame, mart_path: str, label: str | None = None
+) -> DataFrame:
     """Upsert a refresh's rows into the mart, quarantine its overflow rows, return the former."""
-    shared_root(spark)  # the batch is checkpointed to the shared folder
-    c = candidates.persist()
-    try:
-        batch = mart_rows(c).checkpoint(eager=True)
-        assert_unique(batch, MART_KEYS)
-        write_table(mart_overflow(c), f"{mart_path}_quarantine/as_of={as_of.isoformat()}")
-        upsert_partitions(spark, batch, mart_path, MART_KEYS, "metric_date")
-        return batch.select(MART_COLUMNS)
-    finally:
-        c.unpersist()
+    run = write_mart_run(spark, candidates, mart_path)
+    batch = read_run(spark, mart_path, MART_SCHEMA, run).drop("run")
+    assert_unique(batch, MART_KEYS)
+    publish_run(spark, mart_path, run, label=label)
+    return batch
 
 
-def _read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
-    df = read_if_exists(spark, mart_path, MART_SCHEMA)
-    if df is None:
-        return spark.createDataFrame([], MART_SCHEMA)
-    return df.select(MART_COLUMNS)
+def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
+    """The stored mart as its published runs leave it."""
+    return read_runs(spark, mart_path, MART_SCHEMA, MART_KEYS)
 
 
 def refresh_mart_week(
@@ -556,7 +571,7 @@ def refresh_mart_week(
     """Weekly load: upsert product-days from ``as_of - 7`` computed from an 8-day read."""
     path = mart_path or fresh_dir(spark, "mart")
     r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
-    return apply_refresh(spark, refresh_candidates(r, as_of), path, as_of)
+    return apply_refresh(spark, refresh_candidates(r, as_of), path)
 
 
 def refresh_mart_daily(
@@ -568,7 +583,7 @@ def refresh_mart_daily(
     """Daily load: the weekly computation, upserting only ``as_of - 1``."""
     path = mart_path or fresh_dir(spark, "mart")
     r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
-    return apply_refresh(spark, daily_refresh_candidates(r, as_of), path, as_of)
+    return apply_refresh(spark, daily_refresh_candidates(r, as_of), path)
 
 
 def mart_history_candidates(r: RetailTables) -> DataFrame:
@@ -585,28 +600,15 @@ def mart_history(r: RetailTables) -> DataFrame:
 def rebuild_mart_history(
     spark: SparkSession, data_dir: str, mart_path: str | None = None
 ) -> DataFrame:
-    """Rebuild and overwrite the whole mart, partitioned by ``metric_date``, and its quarantine.
+    """Replace the whole mart, partitioned by ``metric_date``, and quarantine overflow rows.
 
-    The rebuild reads only the source tables, never the mart, so it replaces the table
-    outright: dates that no longer have sales disappear. A restart after a stop simply
-    runs again and leaves the complete new mart. Rows are range-partitioned by date
-    and product before the write, so each date is written by as few tasks as possible.
+    The rebuild reads only the source tables, so dates that no longer have sales disappear.
+    Until it is published, readers keep seeing the old mart.
     """
     path = mart_path or fresh_dir(spark, "mart")
-    c = mart_history_candidates(accepted_retail(spark, data_dir)).persist()
-    try:
-        write_table(mart_overflow(c), f"{path}_quarantine/rebuild")
-        (
-            mart_rows(c)
-            .repartitionByRange("metric_date", "product_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("metric_date")
-            .parquet(path)
-        )
-    finally:
-        c.unpersist()
-    return _read_mart(spark, path)
+    run = write_mart_run(spark, mart_history_candidates(accepted_retail(spark, data_dir)), path)
+    publish_run(spark, path, run, complete=True)
+    return read_mart(spark, path)
 
 
 def mart_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -663,18 +665,30 @@ def dashboard_frame(mart: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BI view over the mart, published as the ``product_dashboard`` view."""
+def mart_and_products(
+    spark: SparkSession, data_dir: str, mart_path: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The mart, stored or computed from all orders if no path is given, and the products."""
     r = accepted_retail(spark, data_dir)
-    return publish_view(dashboard_frame(mart_history(r), r.products), "product_dashboard")
+    return (read_mart(spark, mart_path) if mart_path else mart_history(r)), r.products
+
+
+def product_dashboard(
+    spark: SparkSession, data_dir: str, mart_path: str | None = None
+) -> DataFrame:
+    """BI view over the mart, published as the ``product_dashboard`` view."""
+    view = dashboard_frame(*mart_and_products(spark, data_dir, mart_path))
+    return publish_view(view, "product_dashboard")
 
 
 def product_performance_7d(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    mart_path: str | None = None,
 ) -> DataFrame:
     """Last week of the dashboard; yearly growth looks back over full history first."""
-    r = accepted_retail(spark, data_dir)
-    d = dashboard_frame(mart_history(r), r.products)
+    d = dashboard_frame(*mart_and_products(spark, data_dir, mart_path))
     out = d.where(F.col("metric_date") >= F.lit(as_of - dt.timedelta(days=7))).select(
         "product_id", "product_name", "category", "metric_date", "gross_revenue",
         "avg_7d_revenue", "return_pct", "inventory_days", "yoy_growth",
@@ -682,10 +696,11 @@ def product_performance_7d(
     return publish_view(out, "product_performance_7d")
 
 
-def latest_dashboard_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+def latest_dashboard_rows(
+    spark: SparkSession, data_dir: str, n: int = 100, mart_path: str | None = None
+) -> DataFrame:
     """The newest ``n`` dashboard rows, newest date first, then product id."""
-    r = accepted_retail(spark, data_dir)
-    d = dashboard_frame(mart_history(r), r.products)
+    d = dashboard_frame(*mart_and_products(spark, data_dir, mart_path))
     return d.orderBy(F.col("metric_date").desc(), F.col("product_id").asc()).limit(n)
 
 
@@ -703,19 +718,22 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
-def export_metrics_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_metrics_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mart_path: str | None = None
+) -> DataFrame:
     """Write the eight-column mart extract as a CSV folder and return it read back."""
     out = out_dir or fresh_dir(spark, "export_metrics_csv")
-    r = accepted_retail(spark, data_dir)
-    extract = with_product(mart_history(r), r.products).select(
+    extract = with_product(*mart_and_products(spark, data_dir, mart_path)).select(
         [f.name for f in EXPORT_SCHEMA.fields]
     )
     write_csv(extract, out)
     return read_csv(spark, out, EXPORT_SCHEMA)
 
 
-def _mart_growth(spark: SparkSession, data_dir: str, offset: int, name: str) -> DataFrame:
-    mart = mart_history(accepted_retail(spark, data_dir))
+def _mart_growth(
+    spark: SparkSession, data_dir: str, mart_path: str | None, offset: int, name: str
+) -> DataFrame:
+    mart, _ = mart_and_products(spark, data_dir, mart_path)
     w = Window.partitionBy("product_id").orderBy("metric_date")
     return mart.select(
         "metric_date", "product_id", "gross_revenue",
@@ -723,24 +741,26 @@ def _mart_growth(spark: SparkSession, data_dir: str, offset: int, name: str) ->
     )
 
 
-def wow_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def wow_growth(spark: SparkSession, data_dir: str, mart_path: str | None = None) -> DataFrame:
     """Revenue growth against the product's mart row seven rows earlier."""
-    return _mart_growth(spark, data_dir, 7, "wow_growth")
+    return _mart_growth(spark, data_dir, mart_path, 7, "wow_growth")
 
 
-def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def yoy_growth(spark: SparkSession, data_dir: str, mart_path: str | None = None) -> DataFrame:
     """Revenue growth against the product's mart row 365 rows earlier."""
-    return _mart_growth(spark, data_dir, 365, "yoy_growth")
+    return _mart_growth(spark, data_dir, mart_path, 365, "yoy_growth")
 
 
-def dod_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def dod_growth(spark: SparkSession, data_dir: str, mart_path: str | None = None) -> DataFrame:
     """Revenue growth against the product's previous mart row."""
-    return _mart_growth(spark, data_dir, 1, "dod_growth")
+    return _mart_growth(spark, data_dir, mart_path, 1, "dod_growth")
 
 
-def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_turnover(
+    spark: SparkSession, data_dir: str, mart_path: str | None = None
+) -> DataFrame:
     """365 divided by the stored inventory days, per mart row."""
-    mart = mart_history(accepted_retail(spark, data_dir))
+    mart, _ = mart_and_products(spark, data_dir, mart_path)
     days = F.col("inventory_days")
     return mart.select(
         "metric_date", "product_id", "inventory_days",
@@ -932,13 +952,6 @@ def upsert_product_dimension(
 # --- replays of the incremental loads ------------------------------------------------
 
 
-def _completed_runs(spark: SparkSession, progress_path: str) -> set[dt.date]:
-    done = read_if_exists(spark, progress_path)
-    if done is None:
-        return set()
-    return {row.as_of for row in done.select("as_of").distinct().collect()}
-
-
 def replay_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -951,25 +964,21 @@ def replay_refresh(
 
     Each run validates the tables as they stood at midnight of its ``as_of`` (orders
     ingested later are not visible, and a conflicting version that arrives later does
-    not reject an order retroactively), scoped to its eight-day read. The mart is
-    persisted after every run and each finished run is recorded in a progress table
-    beside it, so a restart resumes at the first unfinished run. A run that stopped
-    after its upsert but before its record is simply repeated, which the idempotent
-    upsert allows.
+    not reject an order retroactively), scoped to its eight-day read. Publishing a run
+    also records its day, so a restart resumes at the first unfinished one.
     """
-    progress = f"{mart_path}_progress"
-    done = _completed_runs(spark, progress)
+    done = {r.label for r in published_runs(spark, mart_path)}
     day = start
     while day <= end:
-        if day not in done:
+        label = f"replay of {day.isoformat()}"
+        if label not in done:
             visible = accepted_retail(
                 spark, data_dir, since=day - dt.timedelta(days=8), ingested_before=day
             )
             cands = daily_refresh_candidates(visible, day) if daily else refresh_candidates(visible, day)
-            apply_refresh(spark, cands, mart_path, day)
-            spark.createDataFrame([(day,)], "as_of date").write.mode("append").parquet(progress)
+            apply_refresh(spark, cands, mart_path, label)
         day += dt.timedelta(days=1)
-    return _read_mart(spark, mart_path)
+    return read_mart(spark, mart_path)
 
 
 def replay_daily_refresh(

@@ -1,9 +1,8 @@
-"""Sinks: typed tables, quarantines, partition upserts, CSV extracts and views.
+"""Sinks: typed tables, quarantines, partition overwrites, CSV extracts and views.
 
 All writes go through Spark's file commit protocol. Full loads overwrite their target,
-so a rerun or a restart after a stop leaves one copy of each row. Upserts rewrite only
-the partitions a batch touches; the merged partitions are first checkpointed to the
-shared folder so the overwrite never reads the files it replaces.
+so a rerun or a restart after a stop leaves one copy of each row. Tables that are updated
+in place are in ``ledgerline.sources.runs``.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.merge import upsert
-from ledgerline.session import shared_root
-
 
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
@@ -48,39 +44,6 @@ def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "batch") -> No
         raise ValueError(f"{what} repeats key {dict(dup[0].asDict())}; nothing was written")
 
 
-def upsert_partitions(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_col: str,
-) -> None:
-    """Insert new keys and replace measures of existing keys; delete nothing.
-
-    Only the partitions (values of ``partition_col``) present in ``batch`` are read and
-    rewritten: their current rows minus the batch keys, plus the batch. The partition
-    filter is a literal list, so the scan lists only those folders. The batch must not
-    repeat a key. Running the same batch twice leaves the table unchanged.
-    """
-    assert_unique(batch, keys)
-    shared_root(spark)  # the merge below is checkpointed to the shared folder
-    current = read_if_exists(spark, path, batch.schema)
-    if current is None:
-        write_table(batch, path, [partition_col])
-        return
-    # one value per partition folder the batch writes; bounded by the folder count
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    merged = upsert(current.where(F.col(partition_col).isin(touched)), batch, keys).checkpoint(
-        eager=True
-    )
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def overwrite_partitions(
     spark: SparkSession, df: DataFrame, path: str, partition_col: str, values
 ) -> None:

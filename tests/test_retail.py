@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from conftest import write_tables
 from ledgerline.operators.windows import growth
 from ledgerline.plans import retail
-from ledgerline.sources.sinks import upsert_partitions
 
 AS_OF = dt.date(2024, 6, 10)
 PRODUCTS = "product_id long, product_name string, category string, price decimal(10,2), cost decimal(10,2), current_inventory int, supplier_id long, created_at timestamp_ntz, updated_at timestamp_ntz"
@@ -144,22 +143,6 @@ def test_inventory_overflow_is_left_out(spark):
     assert [r.product_id for r in retail.mart_overflow(c).collect()] == [2]
 
 
-def test_upsert_keeps_untouched_rows_and_is_idempotent(spark, tmp_path):
-    schema = "metric_date date, product_id long, v int"
-    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-    path = str(tmp_path / "t")
-    upsert_partitions(spark, spark.createDataFrame([(d1, 1, 10), (d1, 2, 20)], schema), path,
-                      ["metric_date", "product_id"], "metric_date")
-    batch = spark.createDataFrame([(d1, 1, 11), (d2, 1, 30)], schema)
-    for _ in range(2):
-        upsert_partitions(spark, batch, path, ["metric_date", "product_id"], "metric_date")
-        got = sorted((r.metric_date, r.product_id, r.v) for r in spark.read.parquet(path).collect())
-        assert got == [(d1, 1, 11), (d1, 2, 20), (d2, 1, 30)]
-    with pytest.raises(ValueError):
-        upsert_partitions(spark, spark.createDataFrame([(d1, 1, 1), (d1, 1, 2)], schema), path,
-                          ["metric_date", "product_id"], "metric_date")
-
-
 def test_dimension_type1_update(spark):
     now = dt.datetime(2025, 1, 15)
     current = spark.createDataFrame([product(1, "10.00", 5), product(2, "20.00", 5)], PRODUCTS)

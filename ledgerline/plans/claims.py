@@ -9,7 +9,7 @@ either accepted or in the quarantine (exact repeats of a keyed table count once)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -483,3 +483,37 @@ def approx_claim_amount_quantiles(
         )
     )
 
+
+def claims_cost_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each diagnosis costs: claims go to the patient's latest diagnosis at their service.
+
+    Claims and diagnoses are first reduced to one row per patient and day, so the window
+    that carries a diagnosis forward never holds more than a patient's days. Claims without
+    an earlier diagnosis or without a date count under a NULL code.
+    """
+    days = accepted_claims(spark, data_dir).groupBy("patient_id", F.col("service_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("billed_amount").alias("billed"),
+        F.sum("approved_amount").alias("approved"),
+    )
+    diagnoses = (
+        validate_diagnoses(read_staging(spark, data_dir, "diagnoses_raw")).accepted
+        .where(F.col("diagnosis_code").isNotNull() & F.col("diagnosis_date").isNotNull())
+        .groupBy("patient_id", F.col("diagnosis_date").alias("day"))
+        .agg(F.min("diagnosis_code").alias("code"))
+    )
+    # on the same day the diagnosis comes before the claims
+    so_far = Window.partitionBy("patient_id").orderBy("day", F.col("claims").asc_nulls_first())
+    latest = F.last("code", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        days.unionByName(diagnoses, allowMissingColumns=True)
+        .withColumn("diagnosis_code", latest)
+        .where(F.col("claims").isNotNull())
+        .groupBy("diagnosis_code")
+        .agg(
+            F.sum("claims").alias("claims"),
+            F.count_distinct("patient_id").alias("patients"),
+            F.sum("billed").cast("decimal(28,2)").alias("billed_total"),
+            F.sum("approved").cast("decimal(28,2)").alias("approved_total"),
+        )
+    )

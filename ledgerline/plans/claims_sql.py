@@ -242,3 +242,15 @@ SELECT d.state, lower(g.severity) AS severity, count(*) AS diagnoses,
 FROM diag_acc g LEFT JOIN demo_acc d USING (patient_id)
 GROUP BY 1, 2
 """
+
+CLAIMS_COST_BY_DIAGNOSIS_SQL = f"""
+WITH {CLEAN_CTES},
+d AS (SELECT patient_id, diagnosis_date, min(diagnosis_code) AS diagnosis_code FROM diag_acc
+      WHERE diagnosis_code IS NOT NULL AND diagnosis_date IS NOT NULL GROUP BY 1, 2)
+SELECT d.diagnosis_code, count(*) AS claims, count(DISTINCT c.patient_id) AS patients,
+       CAST(sum(billed_amount) AS DECIMAL(28,2)) AS billed_total,
+       CAST(sum(approved_amount) AS DECIMAL(28,2)) AS approved_total
+FROM claims_acc c ASOF LEFT JOIN d
+  ON c.patient_id = d.patient_id AND c.service_date >= d.diagnosis_date
+GROUP BY 1
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_race_session, read_table
 
 SESSION_KEYS = ["series", "season", "round", "session", "driver"]
 RACE_KEYS = ["series", "season", "round", "driver"]
@@ -152,3 +152,35 @@ def position_by_lap(spark: SparkSession, data_dir: str, session: str = "R") -> D
         (F.col("cum_ms") / 1000.0).alias("cumulative_s"),
         F.rank().over(per_lap).cast("int").alias("position"),
     )
+
+
+def race_session_report(
+    spark: SparkSession,
+    data_dir: str,
+    series: str | None = None,
+    season: int | None = None,
+    round_: int | None = None,
+    session: str | None = None,
+) -> DataFrame:
+    """Each driver's result beside laps driven, best lap and gap to the session's best lap.
+
+    Without parameters it reports all sessions. Drivers with only a result or only laps
+    are listed too.
+    """
+    chosen = (season, round_, session, series)
+    results = read_race_session(spark, data_dir, "race_results", *chosen).distinct()
+    laps = read_race_session(spark, data_dir, "race_laps", *chosen).distinct()
+    timed = F.when(F.col("lap_time_ms").isNotNull(), F.struct("lap_time_ms", "lap_number"))
+    driven = laps.groupBy(*SESSION_KEYS).agg(
+        F.count(F.lit(1)).alias("laps"), F.min(timed).alias("best")
+    )
+    seconds = F.col("best.lap_time_ms").cast("decimal(18,0)") / F.lit(1000)
+    rows = results.join(driven, SESSION_KEYS, "full_outer").select(
+        *SESSION_KEYS, "team", F.col("position").try_cast("int").alias("position"), "status",
+        "points", F.coalesce("laps", F.lit(0).cast("long")).alias("laps"),
+        seconds.cast("decimal(18,3)").alias("best_lap_s"),
+        F.col("best.lap_number").alias("best_lap_number"),
+    )
+    of_session = Window.partitionBy("series", "season", "round", "session")
+    gap = F.col("best_lap_s") - F.min("best_lap_s").over(of_session)
+    return rows.withColumn("gap_s", gap.cast("decimal(18,3)"))

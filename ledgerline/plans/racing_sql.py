@@ -76,3 +76,17 @@ SELECT series, season, round, driver, lap_number, cum_ms / 1000.0 AS cumulative_
          AS position
 FROM cum WHERE cum_ms IS NOT NULL
 """
+
+RACE_SESSION_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM race_results),
+l AS (SELECT series, season, round, session, driver, count(*) AS laps,
+             min(lap_time_ms) AS best_ms, arg_min(lap_number, (lap_time_ms, lap_number))
+               FILTER (WHERE lap_time_ms IS NOT NULL) AS best_lap_number
+      FROM (SELECT DISTINCT * FROM race_laps) GROUP BY ALL)
+SELECT series, season, round, session, driver, team, TRY_CAST(position AS INTEGER) AS position,
+       status, points, coalesce(laps, 0) AS laps,
+       CAST(best_ms * 0.001 AS DECIMAL(18,3)) AS best_lap_s, best_lap_number,
+       CAST((best_ms - min(best_ms) OVER (PARTITION BY series, season, round, session)) * 0.001
+            AS DECIMAL(18,3)) AS gap_s
+FROM r FULL JOIN l USING (series, season, round, session, driver)
+"""

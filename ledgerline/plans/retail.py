@@ -840,6 +840,29 @@ def category_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross margin per product and month at the catalog's cost; NULL where that is unknown."""
+    r = accepted_retail(spark, data_dir)
+    monthly = daily_sales_frame(r).groupBy(
+        "product_id", F.trunc("metric_date", "month").alias("month")
+    ).agg(
+        F.sum("total_units").alias("units"),
+        F.sum("gross_revenue").cast("decimal(22,2)").alias("revenue"),
+    )
+    cost = (F.col("units").cast("decimal(20,0)") * F.col("cost")).cast("decimal(28,2)")
+    margin = (F.col("revenue") - F.col("cost_total")).cast("decimal(29,2)")
+    rate = F.col("margin").cast("double") / F.when(F.col("revenue") != 0, F.col("revenue").cast("double"))
+    return (
+        monthly.join(r.products.select("product_id", "product_name", "category", "cost"), "product_id")
+        .withColumn("cost_total", cost)
+        .withColumn("margin", margin)
+        .select(
+            "product_id", "month", "product_name", "category", "units", "revenue", "cost_total",
+            "margin", rate.alias("margin_rate"),
+        )
+    )
+
+
 def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and distinct customers per order day, for a traffic dashboard.
 
@@ -949,6 +972,55 @@ def upsert_product_dimension(
     return spark.read.parquet(f"{out}/table")
 
 
+def dimension_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each product with the period in which it was valid (type 2).
+
+    A catalog row is a version from its last update on, a change from its own time on. Of
+    several versions at one time a change wins, then the greatest values. A version equal
+    to the one before it is dropped.
+    """
+    order = ["product_name", "price", "category", "cost", "current_inventory", "supplier_id"]
+    stored = current.select(
+        "product_id", F.coalesce("updated_at", "created_at").alias("valid_from"),
+        F.struct(F.lit(False).alias("changed"), *order).alias("version"),
+    )
+    changed = changes.select(
+        "product_id", F.col("changed_at").alias("valid_from"),
+        F.struct(F.lit(True).alias("changed"), *order).alias("version"),
+    )
+    in_time = Window.partitionBy("product_id").orderBy("valid_from")
+    values = F.struct(*[f"version.{c}" for c in DIMENSION_ATTRS])
+    return (
+        stored.unionByName(changed)
+        .groupBy("product_id", "valid_from").agg(F.max("version").alias("version"))
+        .withColumn("values", values)
+        .withColumn("before", F.lag("values").over(in_time))
+        .where(~F.col("values").eqNullSafe(F.col("before")))
+        .withColumn("valid_to", F.lead("valid_from").over(in_time))
+        .select("product_id", *[f"values.{c}" for c in DIMENSION_ATTRS], "valid_from", "valid_to")
+    )
+
+
+def product_dimension_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the history of product changes beside the dimension; quarantine ignored changes."""
+    out = f"{out_dir or fresh_dir(spark, 'product_dimension')}/history"
+    changes = read_table(spark, data_dir, "product_updates")
+    valid = F.coalesce(
+        F.col("product_name").isNotNull() & F.col("category").isNotNull() & (F.col("price") > 0),
+        F.lit(False),
+    )
+    history = dimension_versions(read_table(spark, data_dir, "products"), changes.where(valid))
+    ignored = changes.where(~valid).withColumnRenamed("changed_at", "valid_from")
+    rows = history.withColumn("outcome", F.lit(ACCEPTED)).unionByName(
+        ignored.withColumn("outcome", F.lit(QUARANTINED)), allowMissingColumns=True
+    )
+    run = write_run(spark, rows, out, [])
+    publish_run(spark, out, run, complete=True)
+    return read_runs(spark, out, history.schema, ["product_id", "valid_from"])
+
+
 # --- replays of the incremental loads ------------------------------------------------
 
 

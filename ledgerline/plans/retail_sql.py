@@ -405,3 +405,39 @@ SELECT CAST(order_date AS DATE) AS order_day, count(DISTINCT order_id) AS orders
        count(DISTINCT customer_id) AS approx_customers
 FROM orders_acc GROUP BY 1
 """
+
+PRODUCT_MARGINS_SQL = f"""
+WITH {ACCEPTED_CTES}, {COMPLETED_LINES},
+m AS (SELECT product_id, CAST(date_trunc('month', metric_date) AS DATE) AS month,
+             CAST(sum(quantity) AS BIGINT) AS units,
+             CAST(sum(quantity * price) AS DECIMAL(22,2)) AS revenue
+      FROM completed_lines GROUP BY 1, 2)
+SELECT product_id, month, product_name, category, units, revenue,
+       CAST(units * cost AS DECIMAL(28,2)) AS cost_total,
+       CAST(revenue - units * cost AS DECIMAL(29,2)) AS margin,
+       CAST(revenue - units * cost AS DOUBLE) / CAST(nullif(revenue, 0) AS DOUBLE) AS margin_rate
+FROM m JOIN products_acc USING (product_id)
+"""
+
+PRODUCT_DIMENSION_HISTORY_SQL = """
+WITH versions AS (
+  SELECT product_id, product_name, category, price, cost, current_inventory, supplier_id,
+         coalesce(updated_at, created_at) AS valid_from, 0 AS changed FROM products
+  UNION ALL
+  SELECT product_id, product_name, category, price, cost, current_inventory, supplier_id,
+         changed_at, 1 FROM product_updates
+  WHERE product_name IS NOT NULL AND category IS NOT NULL AND price > 0),
+one AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY product_id, valid_from
+    ORDER BY changed DESC, product_name DESC NULLS LAST, price DESC NULLS LAST,
+             category DESC NULLS LAST, cost DESC NULLS LAST, current_inventory DESC NULLS LAST,
+             supplier_id DESC NULLS LAST) = 1),
+steps AS (
+  SELECT *, row(product_name, category, price, cost, current_inventory, supplier_id) AS v,
+         lag(v) OVER w AS before, row_number() OVER w AS n
+  FROM one WINDOW w AS (PARTITION BY product_id ORDER BY valid_from))
+SELECT product_id, product_name, category, price, cost, current_inventory, supplier_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to
+FROM steps WHERE n = 1 OR v IS DISTINCT FROM before
+"""

@@ -99,9 +99,12 @@ def read_race_session(
     season: int | None = None,
     round_: int | None = None,
     session: str | None = None,
+    series: str | None = None,
 ) -> DataFrame:
     """Results or laps (``table`` is ``race_results`` or ``race_laps``) of chosen sessions."""
     df = read_table(spark, data_dir, table)
+    if series is not None:
+        df = df.where(F.col("series") == series)
     if season is not None:
         df = df.where(F.col("season") == season)
     if round_ is not None:

@@ -6,10 +6,10 @@ no other document has the pair, 0.4 times the word's share of the corpus. A docu
 occurrences of a pair don't count for it, so text that nothing else resembles scores low.
 
 Documents are dealt into blocks of about two million words. Each block lists its distinct
-pairs once, packed by hash range; the ranges are counted over all blocks, and the counts go
-back to the blocks, which sum the scores per document. A pair that every document has is
-therefore one entry per block, not one per document. Word counts go to a table with a fixed
-number of slots that every task can hold; it is exact until words begin to share slots.
+words and pairs once, packed by hash range; the ranges are counted over all blocks, and the
+counts go back to the blocks, which sum the scores per document. A pair that every document
+has is therefore one entry per block, not one per document, and no task holds the words of
+the whole corpus. Words and pairs are told apart by 64-bit hashes.
 
 Defined cases: null and empty texts have no words and a null score; rows with the same id
 are scored as one document; words are runs between white space, in lower case.
@@ -18,36 +18,41 @@ are scored as one document; words are runs between white space, in lower case.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-SLOT_BITS = 22  # slots of the word table: 4 million, 32 MB
 BACKOFF = 0.4
-BEGIN = crc32(b"\n")  # stands before the first word
+BEGIN = xxh3_64_intdigest(b"\n")  # stands before the first word
 BLOCK_WORDS = 2_000_000  # bounds what one task holds
-# Multiplying by an odd number spreads the pairs of a frequent word over all ranges; it can
-# be undone, so different pairs stay different.
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
-GATHER = np.uint64(pow(int(SPREAD), -1, 1 << 64))
+SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd; tells a pair from the same words in reverse
 
 
-def _words(text: str | None) -> np.ndarray:
-    """32-bit hashes of the words of a text, after the mark of its beginning."""
-    words = (text or "").lower().encode("utf-8", "replace").split()
-    return np.fromiter([BEGIN, *map(crc32, words)], np.uint64, len(words) + 1)
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode("utf-8", "replace").split()
 
 
-def _pairs(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The spread hashes of all word pairs of ``texts``, and how many each text has."""
-    found = [np.zeros(0, np.uint64)]
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of all pairs of ``texts``, and how many pairs each text has.
+
+    A text's words follow the mark of its beginning, so it has one more of them than pairs.
+    """
+    hashes, sizes = [], []
     for text in texts:
         words = _words(text.as_py())
-        found.append(((words[:-1] << np.uint64(32)) | words[1:]) * SPREAD)
-    return np.concatenate(found), np.array([len(pairs) for pairs in found[1:]], np.int64)
+        hashes.append(np.fromiter([BEGIN, *map(xxh3_64_intdigest, words)], np.uint64, len(words) + 1))
+        sizes.append(len(words))
+    words, sizes = np.concatenate([np.zeros(0, np.uint64), *hashes]), np.array(sizes, np.int64)
+    second = _seconds(sizes)
+    return words, words[second - 1] * SPREAD + words[second], sizes
+
+
+def _seconds(sizes: np.ndarray) -> np.ndarray:
+    """Where the second word of each pair stands among all words."""
+    return np.arange(sizes.sum()) + np.repeat(np.arange(1, len(sizes) + 1), sizes)
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
@@ -57,61 +62,50 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     )
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Occurrences of words in all documents by slot."""
+def count_words(docs: DataFrame, text: str = "text") -> int:
+    """Words of all documents, with the marks of their beginnings."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in batches:
-            for value in batch.column(0):
-                np.add.at(total, _words(value.as_py()) >> np.uint64(32 - SLOT_BITS), 1)
-        slots = np.flatnonzero(total)
-        for at in range(0, len(slots), 100_000):
-            some = slots[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "n"])
-
-    summed = (
-        docs.select(text).mapInArrow(count, "slot bigint, n bigint")
-        .groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # one row per slot at most
-    )
-    total = np.zeros(1 << SLOT_BITS)
-    total[summed["slot"].to_numpy()] = summed["n"].to_numpy()
-    return total
+        n = sum(1 + len(_words(value.as_py())) for batch in batches for value in batch.column(0))
+        yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64())], ["n"])
+
+    return docs.select(text).mapInArrow(count, "n bigint").agg(F.sum("n")).first()[0] or 0
 
 
-def pair_counts(blocks: DataFrame, n_ranges: int) -> DataFrame:
-    """Rows (block, part, counts): corpus-wide counts of each block's distinct pairs.
+def gram_counts(blocks: DataFrame, n_ranges: int) -> DataFrame:
+    """Rows (block, part, counts): corpus-wide counts of each block's distinct words and pairs.
 
-    ``part`` numbers the ranges of pair hashes; ``counts`` follows the order of the block's
-    pairs in that range.
+    ``part`` numbers the ranges of hashes; ``counts`` follows the order of the block's hashes
+    in that range.
     """
     width = (1 << 64) // n_ranges + 1
 
-    def distinct_pairs(table: pa.Table) -> pa.Table:
-        pairs, n = np.unique(_pairs(table["text"])[0], return_counts=True)
-        parts, starts = np.unique(pairs // np.uint64(width), return_index=True) if n_ranges > 1 else (
-            np.zeros(min(1, len(pairs)), np.uint64), np.zeros(min(1, len(pairs)), np.int64)
+    def distinct_grams(table: pa.Table) -> pa.Table:
+        words, pairs, _ = _grams(table["text"])
+        grams, n = np.unique(np.concatenate([words, pairs]), return_counts=True)
+        parts, starts = np.unique(grams // np.uint64(width), return_index=True) if n_ranges > 1 else (
+            np.zeros(1, np.uint64), np.zeros(1, np.int64)
         )
         block = table["block"][0].as_py()
         return pa.table({
             "block": pa.array(np.full(len(parts), block, np.int64)),
             "part": pa.array(parts.astype(np.int64)),
-            "pairs": _lists(pairs.view(np.int64), starts),
+            "grams": _lists(grams.view(np.int64), starts),
             "n": _lists(n.astype(np.int32), starts),
         })
 
     def count(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        pairs = table["pairs"].combine_chunks()
-        _, at = np.unique(pairs.flatten().to_numpy(), return_inverse=True)
+        grams = table["grams"].combine_chunks()
+        _, at = np.unique(grams.flatten().to_numpy(), return_inverse=True)
         total = np.bincount(at, weights=table["n"].combine_chunks().flatten().to_numpy())
-        starts = pairs.offsets.to_numpy()[:-1] - pairs.offsets[0].as_py()
+        starts = grams.offsets.to_numpy()[:-1] - grams.offsets[0].as_py()
         counts = _lists(total[at].astype(np.int64), starts)
         return pa.table({"block": table["block"], "part": table["part"], "counts": counts})
 
     return (
         blocks.groupBy("block")
-        .applyInArrow(distinct_pairs, "block bigint, part bigint, pairs array<bigint>, n array<int>")
+        .applyInArrow(distinct_grams, "block bigint, part bigint, grams array<bigint>, n array<int>")
         .groupBy("part")
         .applyInArrow(count, "block bigint, part bigint, counts array<bigint>")
     )
@@ -119,33 +113,28 @@ def pair_counts(blocks: DataFrame, n_ranges: int) -> DataFrame:
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, n_words, score): the mean logarithm of the words' scores."""
-    words = word_counts(docs, text)
-    n_blocks = 1 + int(words.sum()) // BLOCK_WORDS
-    all_words = float(np.log(max(1.0, words.sum())))
-    logs = docs.sparkSession.sparkContext.broadcast(  # a fixed size
-        np.log(np.maximum(words, 1)).astype(np.float32)
-    )
+    n_words = count_words(docs, text)
+    n_blocks = 1 + n_words // BLOCK_WORDS
+    all_words = float(np.log(max(1, n_words)))
 
     def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
-        found, sizes = _pairs(texts["text"])
-        pairs, at = np.unique(found, return_inverse=True)
-        del found
+        words, pairs, sizes = _grams(texts["text"])
+        grams, at = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+        n_grams, word_at, pair_at = len(grams), at[: len(words)], at[len(words) :]
+        del words, pairs, grams
         counts = counted.sort_by("part")["counts"].combine_chunks().flatten().to_numpy()
-        # the distinct pairs of each document, with their occurrences in it
-        own, n = np.unique(
-            np.repeat(np.arange(len(sizes)), sizes) * max(1, len(pairs)) + at, return_counts=True
-        )
-        row, at = np.divmod(own, max(1, len(pairs)))
-        elsewhere = counts[at] - n
-        pair = pairs[at] * GATHER
-        first = logs.value[pair >> np.uint64(64 - SLOT_BITS)]
-        second = logs.value[(pair & np.uint64(0xFFFFFFFF)) >> np.uint64(32 - SLOT_BITS)]
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        # a document's own occurrences of each of its pairs
+        _, same, own = np.unique(row * n_grams + pair_at, return_inverse=True, return_counts=True)
+        elsewhere = counts[pair_at] - own[same]
+        del same, own
+        second = _seconds(sizes)
         scores = np.where(
             elsewhere > 0,
-            np.log(np.maximum(elsewhere, 1)) - first,
-            np.log(BACKOFF) + second - all_words,
+            np.log(np.maximum(elsewhere, 1)) - np.log(counts[word_at[second - 1]]),
+            np.log(BACKOFF) + np.log(counts[word_at[second]]) - all_words,
         )
-        total = np.bincount(row, weights=n * scores, minlength=len(sizes)).astype(float)
+        total = np.bincount(row, weights=scores, minlength=len(sizes)).astype(float)
         return pa.table({"doc_id": texts["doc_id"], "n_words": sizes, "total": total})
 
     key = F.xxhash64(doc_id, text)  # rows without an id are spread too
@@ -156,7 +145,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     kind = docs.schema[doc_id].dataType.simpleString()
     return (
         blocks.groupBy("block")
-        .cogroup(pair_counts(blocks, n_blocks).groupBy("block"))
+        .cogroup(gram_counts(blocks, n_blocks).groupBy("block"))
         .applyInArrow(score, f"doc_id {kind}, n_words bigint, total double")
         .groupBy("doc_id")
         .agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))

@@ -114,3 +114,29 @@ def test_language_model_scores_match_counting(spark, monkeypatch, block_words):
     unseen = log(0.4 * 1 / (total + 2))
     assert rows[2].score == pytest.approx((log(2 / begin) + unseen) / 2, rel=1e-5)
     assert rows[3].score is None and rows[4].n_words == 0
+
+
+def test_every_word_of_a_large_vocabulary_has_its_own_count(spark):
+    from collections import Counter
+    from math import log
+
+    # word i occurs once, or a hundred times if 500 divides i
+    words = [f"w{i}" for i in range(60_000) for _ in range(1 if i % 500 else 100)]
+    texts = [" ".join(words[at::700]) for at in range(700)]
+    pairs, counts = Counter(), Counter()
+    for text in texts:
+        found = ["", *text.split()]
+        counts.update(found)
+        pairs.update(zip(found, found[1:]))
+
+    def score(text):
+        found = ["", *text.split()]
+        own = Counter(zip(found, found[1:]))
+        return sum(
+            n * (log((pairs[a, b] - n) / counts[a]) if pairs[a, b] > n
+                 else log(0.4 * counts[b] / counts.total()))
+            for (a, b), n in own.items()
+        ) / (len(found) - 1)
+
+    rows = language_model.score_documents(table(spark, texts)).collect()
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(dict(enumerate(map(score, texts))), rel=1e-9)

@@ -55,6 +55,25 @@ def test_segmentations_are_the_best_and_decode(spark):
     assert len(rows[0].encoding.alternatives) == 2 and rows[1].encoding.alternatives == []
 
 
+@needs_vocabularies
+def test_first_segmentation_is_the_encoding_of_the_model(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(VOCABULARIES, "piece_bpe_32k.model")
+    processor = SentencePieceProcessor(model_file=path)
+    texts = ["the other window, (which) had been  closed", "x=1;y2 ...a.b", " Überraschung 漢字\n\tfin ",
+             "unbelievably misunderstood counterexamples", "'quoted' it's 12 o'clock"]
+    rows = segmentation.encode_documents(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.encoding.pieces for r in rows] == [processor.encode(t) for t in texts]
+    encoder = segmentation.Encoder(segmentation.Pieces(segmentation.read_model()), 4)
+    for word in ("▁window", "▁misunderstood", "▁counterexamples"):
+        own, ways = encoder.pieces.encode(word), encoder.pieces.segment(word, 4)
+        pieces, further = encoder.encode(word.replace("▁", ""))
+        others = [list(ids) for _, ids in ways if list(ids) != own][:3]
+        assert pieces.tolist() == own
+        assert [way["changes"][0]["pieces"] for way in further] == others
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark):
     words = [f"w{i}" for i in range(3000)]
     item = " ".join(words[100:130])

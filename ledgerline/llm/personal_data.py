@@ -6,11 +6,14 @@ cards and phone numbers. Strict patterns whose matches pass the kind's check (oc
 overlapping, spans that the strict ones miss: a card next to other digits, a phone number
 without country code, an address with its at sign spelled out.
 
-Boosted trees score the loose spans by format and context. They learn from the loose spans
-of the same documents, with overlap with a strict span as the label, on a bounded sample.
-Each kind's threshold is the lowest one that reaches the wanted precision on spans held out
-from the fit; a kind that never reaches it, or has too few such spans to
-tell, gets no additional spans.
+Boosted trees score the loose spans by format and context. They learn from spans of the same
+documents whose nature is known: those inside a strict span, described as if written without
+country code, are right, and those that can't be what they look like (a failed checksum, part
+of a longer number, no top-level domain) are wrong. All others are what the trees decide on;
+they count neither for nor against the fit. Equal descriptions are counted together, so the
+fit and the thresholds rest on all documents. A kind's threshold is a half, or more if the
+wanted precision on spans held out from the fit needs it. A kind without examples of both
+sorts leaves nothing to learn; its loose spans are taken unless they are known to be wrong.
 
 Everything runs as column expressions in one pass over the documents, without a shuffle:
 the fitted trees become nested conditions. Defined cases: a null text is empty and has no
@@ -47,9 +50,12 @@ LOOSE = {
 }
 KIND, START, END = "kind_no", "start", "end"
 CONTEXT = 24  # characters before and after a span that its features look at
-FEWEST_TESTED = 20  # held-out spans that a threshold's precision must rest on
+LONGEST = 64  # lengths above count as this, which bounds the number of different descriptions
+# accidental matches among the spans not known to be wrong, for each that is: a tenth of all
+# numbers pass the checksum
+ACCIDENTS = {KINDS.index("card"): 1 / 9}
 FEATURES = (
-    "is_email", "is_card", "is_phone", "length", "digits", "separators", "checksum",
+    "is_email", "is_card", "is_phone", "length", "digits", "separators",
     "joined_before", "joined_after", "announced",
 )
 
@@ -120,24 +126,36 @@ def _overlaps(spans: Column, one: Column) -> Column:
     )
 
 
+def _is_wrong(span: Column) -> Column:
+    """Whether a loose span can't be what it looks like."""
+    return (
+        F.when(span["kind_no"] == KINDS.index("email"), ~span["hit"].rlike("[A-Za-z]{2}$"))
+        .when(span["kind_no"] == KINDS.index("card"), ~F.call_function("luhn_check", _digits(span["hit"])))
+        .otherwise(span["before"].rlike("(?:[A-Za-z_]|[0-9][.-])$") | span["after"].rlike("^[.-][0-9]"))
+    )
+
+
 def _features(span: Column) -> Column:
-    hit, digits = span["hit"], _digits(span["hit"])
+    """Format and context, the same with and without country code or spelled-out signs."""
+    hit = F.regexp_replace(span["hit"], r" ?(?:@|[(\[]at[)\]]) ?", "@")
+    hit = F.regexp_replace(hit, r"[(\[]dot[)\]]", ".")
+    hit = F.when(span["kind_no"] == KINDS.index("email"), F.regexp_replace(hit, " ", "")).otherwise(hit)
+    before = F.regexp_replace(span["before"], r"\+[0-9]{1,3}[\x20(.-]*$", "")
     is_kind = [(span["kind_no"] == KINDS.index(k)) for k in ("email", "card", "phone")]
     values = [
         *is_kind,
-        F.char_length(hit),
-        F.length(digits),
-        F.length(F.regexp_replace(hit, r"[^\x20().-]", "")),
-        F.call_function("luhn_check", digits),
-        span["before"].rlike(r"[\w=#/.]$"),
-        span["after"].rlike(r"^[\w=#/%]"),
-        span["before"].rlike(r"(?i)\b(phone|tel|call|fax|mobile|card|visa|mail|contact)\b\W*$"),
+        F.least(F.char_length(hit), F.lit(LONGEST)),
+        F.least(F.length(_digits(hit)), F.lit(LONGEST)),
+        F.least(F.length(F.regexp_replace(hit, r"[^\x20().-]", "")), F.lit(LONGEST)),
+        before.rlike(r"[\w=#/.-]$"),
+        span["after"].rlike(r"^(?:[\w=#/%]|-\w)"),
+        before.rlike(r"(?i)\b(phone|tel|call|fax|mobile|card|visa|mail|contact)\b\W*$"),
     ]
     return F.struct(*[v.cast("double").alias(n) for n, v in zip(FEATURES, values)])
 
 
 def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``strict``, the checked spans, and ``loose``, the others with features and label."""
+    """Adds ``strict``, the checked spans, and ``loose``, the others with features and what is known."""
     value = docs.withColumn("value", F.coalesce(F.col(text), F.lit("")))
     strict = [_strict_spans("value", kind) for kind in KINDS]
     found = value.withColumn("strict", F.concat(*strict)).withColumn(
@@ -147,7 +165,9 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         "proposed",
         lambda s: F.struct(
             s["kind_no"].alias("kind_no"), s["start"].alias("start"), s["end"].alias("end"),
-            _overlaps(F.col("strict"), s).alias("label"), _features(s).alias("features"),
+            _overlaps(F.col("strict"), s).alias("known"), _is_wrong(s).alias("wrong"),
+            (F.pmod(F.xxhash64(s["hit"], s["before"], s["after"]), F.lit(5)) == 0).alias("held_out"),
+            _features(s).alias("features"),
         ),
     )
     return found.withColumn("loose", described).drop("value", "proposed")
@@ -184,43 +204,49 @@ class SpanModel:
         return reduce(Column.__or__, chosen, F.lit(False))
 
 
-def fit_span_model(
-    candidates: DataFrame, max_spans: int = 20_000, min_precision: float = 0.95, trees: int = 10
-) -> SpanModel:
-    """Fit on at most ``max_spans`` loose spans; a fifth of them sets the thresholds."""
+def fit_span_model(candidates: DataFrame, min_precision: float = 0.95, trees: int = 10) -> SpanModel:
+    """Fit on four fifths of the loose spans of known nature; the others set the thresholds."""
     shared_root(candidates.sparkSession)  # checkpoints go to the shared folder
-    spans = candidates.select(F.explode("loose").alias("span")).select(
-        "span.kind_no", F.col("span.label").cast("double").alias("label"), "span.features.*"
+    counted = (
+        candidates.select(F.explode("loose").alias("span"))
+        .where("span.known or span.wrong")
+        .select("span.kind_no", "span.held_out", F.col("span.known").cast("double").alias("label"), "span.features.*")
+        .groupBy("kind_no", "held_out", "label", *FEATURES)
+        .agg(F.count("*").alias("n"))
+        .checkpoint(eager=True)
     )
-    order = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
-    sample = spans.withColumn("order", order).orderBy("order").limit(max_spans)
-    sample = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(sample)
-    sample = sample.checkpoint(eager=True)
-    held_out = F.pmod("order", F.lit(5)) == 0
-    if sample.where(~held_out).select("label").distinct().count() < 2:
-        return SpanModel([], {})
+    fitted_on = counted.where("not held_out")
+    sorts = {(r.kind_no, r.label) for r in fitted_on.select("kind_no", "label").distinct().collect()}
+    learned = [k for k in range(len(KINDS)) if {(k, 0.0), (k, 1.0)} <= sorts]
+    model = SpanModel([], {KINDS.index(k): 0.0 for k in LOOSE})
+    if not learned:
+        return model
+    weight = F.col("n").cast("double")
+    for kind, share in ACCIDENTS.items():
+        weight = F.when((F.col("kind_no") == kind) & (F.col("label") == 0), F.col("n") * share).otherwise(weight)
+    rows = fitted_on.where(F.col("kind_no").isin(learned)).withColumn("weight", weight)
     fitted = GBTClassifier(
-        featuresCol="vector", labelCol="label", maxIter=trees, maxDepth=3, seed=3
-    ).fit(sample.where(~held_out))
-    roots = [(w, t._java_obj.rootNode()) for w, t in zip(fitted.treeWeights, fitted.trees)]
-    model = SpanModel(roots, {})
+        featuresCol="vector", labelCol="label", weightCol="weight", maxIter=trees, maxDepth=3, seed=3
+    ).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(rows))
+    model.trees = [(w, t._java_obj.rootNode()) for w, t in zip(fitted.treeWeights, fitted.trees)]
 
     # precision of all spans at or above each twentieth of the score
     tested = (
-        sample.where(held_out)
+        counted.where("held_out")
         .withColumn("step", F.floor(model.score(F.struct(*FEATURES)) * 20))
-        .groupBy("kind_no", "step")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("right"))
+        .groupBy("kind_no", "step", "label")
+        .agg(F.sum("n").alias("n"))
         .collect()
     )
-    for kind in {r.kind_no for r in tested}:
-        for step in sorted({r.step for r in tested if r.kind_no == kind}, reverse=True):
-            above = [r for r in tested if r.kind_no == kind and r.step >= step]
-            spans = sum(r.n for r in above)
-            if sum(r.right for r in above) < min_precision * spans:
-                break
-            if spans >= FEWEST_TESTED:
-                model.thresholds[kind] = step / 20
+
+    def precise(kind: int, step: int) -> bool:
+        above = [r for r in tested if r.kind_no == kind and r.step >= step]
+        right = sum(r.n for r in above if r.label)
+        wrong = sum(r.n for r in above if not r.label) * ACCIDENTS.get(kind, 1)
+        return right >= min_precision * (right + wrong)
+
+    for kind in learned:
+        model.thresholds[kind] = next(step for step in range(10, 22) if precise(kind, step)) / 20
     return model
 
 
@@ -245,7 +271,7 @@ def with_spans(candidates: DataFrame, model: SpanModel) -> DataFrame:
     def plain(s: Column) -> Column:
         return F.struct(*[s[n].alias(n) for n in (KIND, START, END)])
 
-    added = F.filter("loose", lambda s: ~s["label"] & model.selects(s))
+    added = F.filter("loose", lambda s: ~s["known"] & ~s["wrong"] & model.selects(s))
     return candidates.withColumn(
         "spans", F.concat(F.transform("strict", plain), F.transform(added, plain))
     )

@@ -105,6 +105,20 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[0] == "Mail é [EMAIL], call [PHONE]." and clean[3] is None and clean[6] == texts[6]
 
 
+@pytest.mark.parametrize("copies", [1, 40])
+def test_common_plain_phone_numbers_are_redacted(spark, copies):
+    # addresses and numbers are made up for this test
+    known = ["call +1 415 555 0{0} now", "or +1 212-555-0{0}.", "ask +1 (646) 555-0{0}", "write to m{0}@x.org",
+             "part 7-415-555-0{0}-2", "no 4111 1111 1111 1{0}"]
+    plain = ["call 415 555 0{0} now", "or 212-555-0{0}.", "ask (646) 555-0{0}"]
+    texts = [t.format(100 + i) for i in range(10 * copies) for t in known + 3 * plain]
+    texts.append("mail jo (at) x (dot) org")
+    rows = personal_data.redact(table(spark, texts)).orderBy("doc_id").collect()
+    got = {re.sub(r"m\d+|0\d+|1\d\d+", "", r.text) for r in rows if "part" not in r.text and "no 4" not in r.text}
+    assert got == {"call [PHONE] now", "write to [EMAIL]", "or [PHONE].", "ask [PHONE]", "mail [EMAIL]", "no [CARD]"}
+    assert all(r.text == t for r, t in zip(rows, texts) if t.startswith("part"))
+
+
 def test_page_text_leaves_out_what_stands_beside_the_article(spark):
     page = ("<html><body><header>Site</header><nav><ul><li>Menu</ul></nav>{}"
             "<div class='comments'><p>First!</div><footer>&copy; us</footer>")

@@ -57,8 +57,7 @@ BESIDE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar widget""".split()
 )
 SLOT = "#"
-PLACE = re.compile(f"{SLOT}([^<>()\\[\\]{SLOT}]+)")  # of a slot in a token of a wrapper
-MOST_TOKENS = 2_000  # of a wrapper; the rest of a longer page isn't aligned, but extracted
+MOST_TOKENS = 2_000  # of a wrapper, repeated groups counting once; its sizes cover all text
 Block = tuple[str, str]  # place, text
 
 
@@ -142,15 +141,14 @@ def align(wrapper: list[str], other: list[str]) -> list[str]:
     return out[:MOST_TOKENS]
 
 
-def main_place(wrapper: list[str], sizes: dict[str, int]) -> str:
+def main_place(sizes: dict[str, int]) -> str:
     """The place of the element that holds a host's articles.
 
-    An article element if the wrapper has slots in one, else the innermost element with
+    An article element if there is text in one, else the innermost element with
     more than half of the text.
     """
-    places = {place for token in wrapper for place in PLACE.findall(token)} & sizes.keys()
-    total, within = sum(sizes[p] for p in places), Counter()
-    for place in places:
+    total, within = sum(sizes.values()), Counter()
+    for place in sizes:
         steps = place.split("/")
         for depth in range(1, len(steps) + 1):
             within["/".join(steps[:depth])] += sizes[place]
@@ -168,7 +166,7 @@ def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sizes: dict[tuple[str, str], Counter] = defaultdict(Counter)
         for host, html in zip(pages["host"], pages["html"]):
             blocks, tags = page_blocks(html or "")
-            shape = sizes[host, "\n".join(fold(tags[:MOST_TOKENS]))]
+            shape = sizes[host, "\n".join(fold(tags)[:MOST_TOKENS])]
             for place, text in blocks:
                 shape[place] += len(text)
         yield _rows((host, tokens, found) for (host, tokens), found in sizes.items())
@@ -218,12 +216,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", host.alias("host"))
 
     @F.pandas_udf("string")
-    def place_of(tokens: pd.Series, places: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series(
-            [main_place(t.split("\n"), dict(zip(p, s))) for t, p, s in zip(tokens, places, sizes)]
-        )
+    def place_of(places: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([main_place(dict(zip(p, s))) for p, s in zip(places, sizes)])
 
-    main = infer_wrappers(pages).select("host", place_of("tokens", "places", "sizes").alias("main"))
+    main = infer_wrappers(pages).select("host", place_of("places", "sizes").alias("main"))
     main = main.checkpoint(eager=True)
 
     @F.pandas_udf("string")

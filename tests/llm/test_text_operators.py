@@ -133,6 +133,18 @@ def test_page_text_leaves_out_what_stands_beside_the_article(spark):
     assert re.fullmatch(r"\(.*\)\+", page_text.fold(["<p>", "#"] * 3)[0])
 
 
+def page_texts(spark, htmls):
+    pages = spark.createDataFrame(
+        [(i, "https://a.example/x", h) for i, h in enumerate(htmls)], "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_text(pages).orderBy("page_id").collect()]
+
+
+def test_article_after_a_long_menu_is_found(spark):
+    menu = "".join(f"<li>{i}<{'p' if i % 7 % 3 else 'hr'}>" for i in range(3000))
+    page = "<body><div>Welcome</div><nav><ul>{}</ul></nav><article><p>Text {}</article>"
+    assert page_texts(spark, [page.format(menu, i) for i in range(3)]) == ["Text 0", "Text 1", "Text 2"]
+
+
 @pytest.mark.parametrize("block_words", [2, 1_000_000])
 def test_language_model_scores_match_counting(spark, monkeypatch, block_words):
     from math import log

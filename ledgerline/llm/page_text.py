@@ -62,18 +62,24 @@ Block = tuple[str, str]  # place, text
 
 
 def page_blocks(html: str) -> tuple[list[Block], list[str]]:
-    """Text blocks outside menus and the like, each with the place of its element, and tags."""
-    blocks, tags, parts = [], [], []
-    open_elements: list[tuple[str, str, bool]] = []  # name, place, beside the main text
+    """Text blocks outside menus and the like, each with the place of its element, and tags.
+
+    A class name may also describe the layout around the whole page. It doesn't exclude an
+    article in the element, nor an element that has a main heading and most of the page's text.
+    """
+    found_text, tags, parts = [], [], []
+    # name, place, and the elements beside the main text that it is in: 0 for those that are so
+    # by their tag, else a number for each
+    open_elements: list[tuple[str, str, frozenset[int]]] = []
+    n_named, titled = 0, set()
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, place, beside = open_elements[-1] if open_elements else ("", "", False)
-            tags.append(f"{SLOT}{'' if beside else place}")
-            if not beside:
-                blocks.append((place, text))
+            _, place, beside = open_elements[-1] if open_elements else ("", "", frozenset())
+            found_text.append((len(tags), place, text, beside))
+            tags.append(SLOT)
 
     at = 0
     for found in MARKUP.finditer(html):
@@ -88,6 +94,8 @@ def page_blocks(html: str) -> tuple[list[Block], list[str]]:
         closing = bool(found[2])
         if name not in CONTAINERS:  # pages may leave out the closing tags of these
             tags += [] if closing else [f"<{name}>"]
+            if name == "h1" and open_elements:
+                titled |= open_elements[-1][2]
             continue
         tags.append(f"</{name}>" if closing else f"<{name}>")
         if closing:
@@ -96,14 +104,33 @@ def page_blocks(html: str) -> tuple[list[Block], list[str]]:
                     del open_elements[depth:]
                     break
             continue
-        _, place, beside = open_elements[-1] if open_elements else ("", "", False)
+        _, place, beside = open_elements[-1] if open_elements else ("", "", frozenset())
         words = re.split(r"[\W_]+", " ".join(map("".join, NAMES.findall(found[4]))).lower())
         in_article = any(element[0] in ARTICLES for element in open_elements)
-        named = name not in (*ARTICLES, "body") and not BESIDE_WORDS.isdisjoint(words)
-        beside = beside or named or name in BESIDE and not (name == "header" and in_article)
+        named = not BESIDE_WORDS.isdisjoint(words)
+        if name in ARTICLES:
+            if not named and 0 not in beside:  # comments may be articles too
+                beside = frozenset()
+        elif name in BESIDE and not (name == "header" and in_article and not named):
+            beside |= {0}
+        elif named and name != "body":
+            n_named += 1
+            beside |= {n_named}
         open_elements.append((name, f"{place}/{name}", beside))
     parts.append(html[at:])
     flush()
+
+    sizes, total = Counter(), 0
+    for _, _, text, beside in found_text:
+        if 0 not in beside:
+            total += len(text)
+            sizes.update(dict.fromkeys(beside, len(text)))
+    layout = {n for n, size in sizes.items() if 2 * size > total and n in titled}
+    blocks = []
+    for at, place, text, beside in found_text:
+        if beside <= layout:
+            tags[at] += place
+            blocks.append((place, text))
     return blocks, tags
 
 

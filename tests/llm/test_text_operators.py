@@ -145,6 +145,14 @@ def test_article_after_a_long_menu_is_found(spark):
     assert page_texts(spark, [page.format(menu, i) for i in range(3)]) == ["Text 0", "Text 1", "Text 2"]
 
 
+@pytest.mark.parametrize("main", ["<main><p>Long text {}</main>", "<div><h1>Long</h1><p>text {}</div>"])
+def test_layout_named_after_its_sidebar_keeps_the_text(spark, main):
+    page = ("<body><div>Hi</div><div class='site has-sidebar'>" + main + "<div class=sidebar>Ad</div></div>"
+            "<div class=comments><article class=comment>No!</article></div>")
+    got = page_texts(spark, [page.format(i) for i in range(3)])
+    assert [" ".join(t.split()) for t in got] == ["Long text 0", "Long text 1", "Long text 2"]
+
+
 @pytest.mark.parametrize("block_words", [2, 1_000_000])
 def test_language_model_scores_match_counting(spark, monkeypatch, block_words):
     from math import log

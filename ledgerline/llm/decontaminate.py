@@ -16,7 +16,7 @@ its text. The search has three steps:
 Words are runs of letters and digits in lower case. Defined cases: a text of fewer than
 five words is one shingle, so it is only found in an equally short text; null and empty
 texts have no shingles and match nothing; an id that occurs in several rows has the items
-of each of them; an empty benchmark matches nothing.
+of each of them, and rows without an id count as one id, null; an empty benchmark matches nothing.
 """
 
 from __future__ import annotations
@@ -173,9 +173,14 @@ def contained_items(
     """Rows (doc_id, item_id, containment) for every item found in a document."""
     spark = docs.sparkSession
     shared_root(spark)  # checkpoints go to the shared folder
-    wanted = _shingle_sets(items, item_id, text, width).checkpoint(eager=True)
+
+    def numbered(sets: DataFrame, name: str) -> DataFrame:  # ids may be null, row numbers not
+        sets = sets.withColumnRenamed("key", name)
+        return sets.withColumn("key", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+    wanted = numbered(_shingle_sets(items, item_id, text, width), "item_id")
     packed = spark.sparkContext.broadcast(_bit_filter(wanted))  # a fixed size
-    have = _shingle_sets(docs, doc_id, text, width, packed).checkpoint(eager=True)
+    have = numbered(_shingle_sets(docs, doc_id, text, width, packed), "doc_id")
     size_class = F.floor(F.log2(F.size("shingles"))).cast("int")
     classes = [r[0] for r in wanted.select(size_class).distinct().collect()]  # 30 at most
 
@@ -189,15 +194,15 @@ def contained_items(
         .select("doc", "item")
         .distinct()
     )
-    items_found = wanted.select(F.col("key").alias("item"), F.col("shingles").alias("sought"))
+    items_found = wanted.select(F.col("key").alias("item"), "item_id", F.col("shingles").alias("sought"))
     shared = F.size(F.array_intersect("shingles", "sought")) / F.size("sought")
     return (
         dealt_anew(pairs)
         .join(have.withColumnRenamed("key", "doc"), "doc")
         .join(items_found, "item")
-        .select("doc", "item", shared.alias("containment"))
+        .select("doc_id", "item_id", shared.alias("containment"))
         .where(F.col("containment") >= threshold)
-        .groupBy(F.col("doc").alias(doc_id), F.col("item").alias(item_id))
+        .groupBy(F.col("doc_id").alias(doc_id), F.col("item_id").alias(item_id))
         .agg(F.max("containment").alias("containment"))
     )
 

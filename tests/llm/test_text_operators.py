@@ -90,6 +90,15 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert decontaminate.contained_items(docs, items.where("false")).count() == 0
 
 
+def test_benchmark_items_are_found_without_ids(spark):
+    item = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, item), (1, item), (2, "other")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, item)], "item_id long, text string")
+    found = decontaminate.contained_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(None, None), (1, None)}
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_personal_data_spans_and_redaction(spark):
     # addresses and numbers are made up for this test
     texts = ["Mail é a.b@x.org, call +1 (415) 555-0199.", "4111 1111 1111 1111", "1.2.3.4 1.2.3.400",

@@ -39,7 +39,7 @@ BEYOND_LATIN = re.compile("[^\t\n\r -~¡-ɏ]")
 LONG = 1_000_000  # characters
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write each byte as a printable character."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -56,7 +56,7 @@ def token_counter(tokenizer_json: str) -> Callable[[str], int]:
     tokenizer.no_padding()
     parsed = json.loads(tokenizer_json)
     special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-    to_byte = _byte_of_character()
+    to_byte = byte_of_character()
     fast = tiktoken.Encoding(
         "byte_level",
         pat_str=SPLIT,

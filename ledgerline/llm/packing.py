@@ -27,6 +27,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,12 @@ WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 PLAIN = re.compile("[!-~À-ÖØ-öø-ɏ]*")  # without characters whose class or case libraries dispute
 
 
+@cache
 def text_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """A function giving a text's ids, as ``number_type``, without special tokens around them."""
+    """A function giving a text's ids, as ``number_type``, without special tokens around them.
+
+    A Python worker keeps it, with what it remembers, for its next tasks.
+    """
     import tiktoken
     from tokenizers import Tokenizer
 

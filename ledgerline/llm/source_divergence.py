@@ -25,6 +25,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -148,32 +149,56 @@ def frequent_terms(docs: DataFrame, min_documents: int) -> DataFrame:
         before, length, alive = length, 3 * length, alive_terms(open_prefixes)
 
 
+class Places(dict):
+    """Gives each term that may be alive a place from 1; all others have place 0."""
+
+    def __init__(self, is_alive: Callable[[bytes], bool]):
+        self.is_alive, self.terms = is_alive, [b""]
+
+    def __missing__(self, term: bytes) -> int:
+        place = 0
+        if self.is_alive(term):
+            place = len(self.terms)
+            self.terms.append(term)
+        self[term] = place
+        return place
+
+
 def term_counts(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows (lang, source, term, n): how often each source of a language uses each kept term."""
     alive = alive_terms(kept)
 
-    def emitted(counts: dict[tuple[bytes, bytes], Counter]) -> pa.RecordBatch:
-        rows = [(*key, term, n) for key, found in counts.items() for term, n in found.items()]
-        *names, n = zip(*rows) if rows else ((), (), (), ())
-        columns = [pa.array(name, pa.binary()) for name in names]
-        return pa.record_batch([*columns, pa.array(n, pa.int64())], names=["lang", "source", "term", "n"])
+    def emitted(
+        totals: dict[tuple[bytes, bytes], np.ndarray], places: dict[bytes, Places]
+    ) -> Iterator[pa.RecordBatch]:
+        terms = {lang: pa.array(found.terms, pa.binary()) for lang, found in places.items()}
+        for (lang, source), total in totals.items():
+            used = np.flatnonzero(total[1:]) + 1
+            names = [pa.array([name] * len(used), pa.binary()) for name in (lang, source)]
+            columns = [*names, terms[lang].take(pa.array(used)), pa.array(total[used])]
+            yield pa.record_batch(columns, names=["lang", "source", "term", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[tuple[bytes, bytes], Counter] = defaultdict(Counter)
         is_alive = alive()
+        places: dict[bytes, Places] = {}
+        totals: dict[tuple[bytes, bytes], np.ndarray] = {}
         for batch in batches:
-            found: dict[tuple[bytes, bytes], Counter] = defaultdict(Counter)
+            found = defaultdict(list)
             for text, lang, source in _columns(batch):
-                found[lang, source].update(terms_of(text))
-            for (lang, source), terms in found.items():
-                total = totals[lang, source]
-                for term, n in terms.items():
-                    if is_alive(lang, term):
-                        total[term] += n
-            if sum(map(len, totals.values())) > GATHERED:
-                yield emitted(totals)
-                totals.clear()
-        yield emitted(totals)
+                if lang not in places:
+                    places[lang] = Places(partial(is_alive, lang))
+                terms = terms_of(text)
+                at = map(places[lang].__getitem__, terms)
+                found[lang, source].append(np.fromiter(at, np.int64, len(terms)))
+            for key, parts in found.items():
+                total = np.bincount(np.concatenate(parts), minlength=len(places[key[0]].terms))
+                before = totals.get(key, total[:0])
+                total[: len(before)] += before
+                totals[key] = total
+            if sum(map(len, places.values())) + sum(map(len, totals.values())) > 4 * GATHERED:
+                yield from emitted(totals, places)
+                places, totals = {}, {}
+        yield from emitted(totals, places)
 
     found = docs.select("text", "lang", "source").mapInArrow(
         count, "lang binary, source binary, term binary, n bigint"

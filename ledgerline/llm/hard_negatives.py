@@ -217,9 +217,11 @@ def best_matches(
                 yield pa.record_batch(columns, names=["query", "id", "score"])
 
     arrays = ["query", "own", "label", "low", "high", "vectors", "mark"]
+    # few partitions, as each of them meets each partition of the pages
+    partitions = max(1, math.ceil(queries.count() / (64 * BLOCK)))
     blocks = (
         queries.withColumn("size", F.size("vector"))
-        .hint("rebalance")
+        .repartition(partitions)
         .mapInArrow(pack, "q_size int, " + ", ".join(f"q_{n} array<bigint>" for n in arrays))
         .checkpoint(eager=True)
     )

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from ledgerline.operators.contracts import NOW, TableContract, insert_select, st
 from ledgerline.operators.quality import (
     ForeignKey,
     Validation,
+    broken_rules,
     column_violations,
     key_violations,
     orphans,
@@ -94,6 +96,22 @@ MART_LIMITS = {
     "inventory_days": Decimal("9999.9"),
 }
 MART_ROLLING_ROWS = 7
+# The stored order lines, with their order's columns, in folders by the day of the order.
+SALES_FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("price", T.DecimalType(10, 2)),
+        T.StructField("returned", T.BooleanType()),
+        T.StructField("return_reason", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_date", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("order_day", T.DateType()),
+    ]
+)
 
 
 PRODUCTS_CONTRACT = TableContract(
@@ -241,6 +259,7 @@ def accepted_retail(
     data_dir: str,
     since: dt.date | None = None,
     ingested_before: dt.date | None = None,
+    ingested_from: dt.date | None = None,
 ) -> RetailTables:
     """Lazily validate the raw retail tables and return their accepted rows.
 
@@ -251,18 +270,25 @@ def accepted_retail(
     largest table is aggregated only for the lines in scope.
 
     With ``ingested_before``, the tables are validated as they stood at midnight of that
-    day: order rows ingested later are not there yet (lines follow their orders).
+    day: order rows ingested later are not there yet (lines follow their orders). With
+    ``ingested_from``, only orders ingested from midnight of that day are validated, in the same
+    way as with ``since``.
     """
     products = validate_products(read_table(spark, data_dir, "products")).accepted
     raw_orders = read_table(spark, data_dir, "shop_orders")
     raw_items = read_table(spark, data_dir, "order_items")
     if ingested_before is not None:
         raw_orders = raw_orders.where(F.col("ingested_at") < _midnight(ingested_before))
-    if since is not None:
-        ids = raw_orders.where(F.col("order_date") >= _midnight(since)).select("order_id")
+    in_scope = [
+        F.col(name) >= _midnight(day)
+        for name, day in (("order_date", since), ("ingested_at", ingested_from))
+        if day is not None
+    ]
+    if in_scope:
+        ids = raw_orders.where(reduce(Column.__and__, in_scope)).select("order_id")
         raw_orders = raw_orders.join(ids, "order_id", "left_semi")
     orders = validate_orders(raw_orders).accepted
-    if since is not None:
+    if in_scope:
         line_ids = raw_items.join(orders.select("order_id"), "order_id", "left_semi").select(
             "order_item_id"
         )
@@ -417,13 +443,13 @@ def completed_lines(r: RetailTables, since: dt.date | None = None) -> DataFrame:
     return lines_of(r, o, ["order_date"])
 
 
-def product_day_totals(lines: DataFrame) -> DataFrame:
-    """Per product and calendar day: revenue in cents, units and returned units.
+def product_day_totals(lines: DataFrame, *by: str) -> DataFrame:
+    """Per product and calendar day (and ``by``): revenue in cents, units and returned units.
 
     Returned lines still count as revenue; a NULL ``returned`` counts as not returned.
     """
     qty = F.col("quantity").cast("long")
-    return lines.groupBy("product_id", F.to_date("order_date").alias("metric_date")).agg(
+    return lines.groupBy("product_id", F.to_date("order_date").alias("metric_date"), *by).agg(
         F.sum(qty * cents("price")).alias("revenue_cents"),
         F.sum(qty).alias("total_units"),
         F.sum(F.when(F.col("returned"), qty).otherwise(F.lit(0).cast("long"))).alias(
@@ -512,20 +538,42 @@ def mart_overflow(candidates: DataFrame) -> DataFrame:
     )
 
 
+def week_candidates(lines: DataFrame, products: DataFrame, as_of: dt.date) -> DataFrame:
+    """Product-days that a refresh writes, from the completed lines of its read."""
+    c = mart_candidates(product_day_totals(lines), products)
+    return c.where(F.col("metric_date") >= F.lit(as_of - dt.timedelta(days=7)))
+
+
 def refresh_candidates(r: RetailTables, as_of: dt.date, lookback_days: int = 8) -> DataFrame:
     """Product-days written by a refresh: read from ``as_of - lookback``, keep ``>= as_of - 7``."""
     lines = completed_lines(r, since=as_of - dt.timedelta(days=lookback_days))
-    c = mart_candidates(product_day_totals(lines), r.products)
-    return c.where(F.col("metric_date") >= F.lit(as_of - dt.timedelta(days=7)))
+    return week_candidates(lines, r.products, as_of)
 
 
-def weekly_refresh_rows(r: RetailTables, as_of: dt.date) -> DataFrame:
-    return mart_rows(refresh_candidates(r, as_of))
+def day_before(candidates: DataFrame, as_of: dt.date) -> DataFrame:
+    """The part of a weekly refresh that the daily one writes."""
+    return candidates.where(F.col("metric_date") == F.lit(as_of - dt.timedelta(days=1)))
 
 
-def daily_refresh_candidates(r: RetailTables, as_of: dt.date) -> DataFrame:
-    c = refresh_candidates(r, as_of)
-    return c.where(F.col("metric_date") == F.lit(as_of - dt.timedelta(days=1)))
+def read_sales_fact(spark: SparkSession, fact_path: str, since: dt.date) -> DataFrame:
+    """Stored lines of orders placed from ``since``; other days' folders are not read."""
+    return read_runs(spark, fact_path, SALES_FACT_SCHEMA).where(F.col("order_day") >= F.lit(since))
+
+
+def stored_or_raw_week(
+    spark: SparkSession, data_dir: str, as_of: dt.date, fact_path: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """Candidates of the weekly refresh, and the products.
+
+    Lines come from the stored sales fact table if its path is given, else from the raw tables.
+    """
+    since = as_of - dt.timedelta(days=8)
+    if fact_path is None:
+        r = accepted_retail(spark, data_dir, since=since)
+        return refresh_candidates(r, as_of), r.products
+    products = validate_products(read_table(spark, data_dir, "products")).accepted
+    lines = read_sales_fact(spark, fact_path, since).where(F.col("status") == "completed")
+    return week_candidates(lines, products, as_of), products
 
 
 def mart_outcomes(candidates: DataFrame) -> DataFrame:
@@ -567,11 +615,15 @@ def refresh_mart_week(
     data_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     mart_path: str | None = None,
+    fact_path: str | None = None,
 ) -> DataFrame:
-    """Weekly load: upsert product-days from ``as_of - 7`` computed from an 8-day read."""
+    """Weekly load: upsert product-days from ``as_of - 7`` computed from an 8-day read.
+
+    With the path of the stored sales fact table, only its last days are read.
+    """
     path = mart_path or fresh_dir(spark, "mart")
-    r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
-    return apply_refresh(spark, refresh_candidates(r, as_of), path)
+    candidates, _ = stored_or_raw_week(spark, data_dir, as_of, fact_path)
+    return apply_refresh(spark, candidates, path)
 
 
 def refresh_mart_daily(
@@ -579,11 +631,12 @@ def refresh_mart_daily(
     data_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     mart_path: str | None = None,
+    fact_path: str | None = None,
 ) -> DataFrame:
     """Daily load: the weekly computation, upserting only ``as_of - 1``."""
     path = mart_path or fresh_dir(spark, "mart")
-    r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
-    return apply_refresh(spark, daily_refresh_candidates(r, as_of), path)
+    candidates, _ = stored_or_raw_week(spark, data_dir, as_of, fact_path)
+    return apply_refresh(spark, day_before(candidates, as_of), path)
 
 
 def mart_history_candidates(r: RetailTables) -> DataFrame:
@@ -638,11 +691,14 @@ def with_product(metrics: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def weekly_product_attention(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    fact_path: str | None = None,
 ) -> DataFrame:
     """Last week's product-days with revenue, return rate, days of stock and a status flag."""
-    r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=8))
-    rows = with_product(weekly_refresh_rows(r, as_of), r.products)
+    candidates, products = stored_or_raw_week(spark, data_dir, as_of, fact_path)
+    rows = with_product(mart_rows(candidates), products)
     return rows.select(
         "product_id", "product_name", "category", "metric_date", "gross_revenue",
         "avg_7d_revenue", "return_rate", "inventory_days",
@@ -788,19 +844,25 @@ def inventory_days_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_order_counts(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    fact_path: str | None = None,
 ) -> DataFrame:
     """Distinct orders, units and revenue per product and day since ``as_of - 7``, any status."""
-    r = accepted_retail(spark, data_dir, since=as_of - dt.timedelta(days=7))
-    o = r.orders.where(F.col("order_date") >= _midnight(as_of - dt.timedelta(days=7)))
-    lines = lines_of(r, o, ["order_date"])
+    since = as_of - dt.timedelta(days=7)
+    if fact_path is None:
+        r = accepted_retail(spark, data_dir, since=since)
+        lines = lines_of(r, r.orders.where(F.col("order_date") >= _midnight(since)), ["order_date"])
+    else:
+        lines = read_sales_fact(spark, fact_path, since)
     qty = F.col("quantity").cast("long")
     counts = lines.groupBy("product_id", F.to_date("order_date").alias("metric_date")).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum(qty).alias("total_units"),
         from_cents(F.sum(qty * cents("price")), 22).alias("revenue"),
     )
-    return known_products(counts, r)
+    return counts if fact_path else known_products(counts, r)
 
 
 def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -1023,6 +1085,65 @@ def product_dimension_history(
 
 # --- replays of the incremental loads ------------------------------------------------
 
+REPLAY_SCHEMA = struct(
+    ("product_id", T.LongType()), ("metric_date", T.DateType()), ("revenue_cents", T.DecimalType(38, 0)),
+    ("total_units", T.LongType()), ("returned_units", T.LongType()), ("as_of", T.DateType()),
+)
+
+
+def order_visibility(orders: DataFrame, before: dt.date) -> DataFrame:
+    """Accepted order versions ingested before ``before``, each with the time it stops counting.
+
+    An order counts from its arrival (``ingested_at``) until a differing version of it arrives
+    (``until``, NULL for never): from then on its key is ambiguous and neither version is accepted.
+    """
+    c = ORDERS_CONTRACT
+    orders = orders.where(F.col("ingested_at") < _midnight(before)).select(c.columns)
+    version = F.struct("ingested_at", *[name for name in c.columns if name != "ingested_at"])
+    ends = orders.groupBy("order_id").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    same = F.col("first").eqNullSafe(F.col("last"))
+    changed = ends.where(~same).select("order_id", "first")
+    until = (
+        orders.withColumn("version", version).join(changed, "order_id")
+        .where(~F.col("version").eqNullSafe(F.col("first")))
+        .groupBy("order_id").agg(F.min("ingested_at").alias("until"))
+    )
+    never = F.lit(None).cast("timestamp_ntz").alias("until")
+    versions = ends.where(same).select("first.*", never).unionByName(
+        changed.join(until, "order_id").select("first.*", "until")
+    )
+    return versions.where(F.size(broken_rules(c.rules())) == 0).withColumn("status", normalized_status())
+
+
+def replay_totals(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """What every refresh from ``start`` to ``end`` reads, from one pass over the raw tables.
+
+    The totals of :func:`product_day_totals` with the refresh's ``as_of``. Lines are added up by the
+    span of refreshes that see them before they are repeated for each of these.
+    """
+    raw = read_table(spark, data_dir, "shop_orders")
+    recent = raw.where(F.col("order_date") >= _midnight(start - dt.timedelta(days=8))).select("order_id")
+    orders = order_visibility(raw.join(recent, "order_id", "left_semi"), end)
+    first = F.greatest(F.lit(start), F.date_add(F.to_date("ingested_at"), 1))
+    last = F.least(F.lit(end), F.to_date("until"), F.date_add(F.to_date("order_date"), 8))
+    seen = (
+        orders.where(F.col("status") == "completed")
+        .select("order_id", F.to_date("order_date").alias("order_date"), first.alias("first"), last.alias("last"))
+        .where(F.col("first") <= F.col("last"))
+    )
+    items = read_table(spark, data_dir, "order_items")
+    in_scope = items.join(seen.select("order_id"), "order_id", "left_semi").select("order_item_id")
+    lines = seen.join(
+        validate_items_rows(items.join(in_scope, "order_item_id", "left_semi")).accepted, "order_id"
+    )
+    sums = [F.sum(name).alias(name) for name in ("revenue_cents", "total_units", "returned_units")]
+    return (
+        product_day_totals(lines, "first", "last")
+        .withColumn("as_of", F.explode(F.sequence("first", "last")))
+        .groupBy("as_of", "product_id", "metric_date")
+        .agg(*sums)
+    )
+
 
 def replay_refresh(
     spark: SparkSession,
@@ -1034,21 +1155,29 @@ def replay_refresh(
 ) -> DataFrame:
     """Run the daily or weekly refresh for each ``as_of`` from ``start`` to ``end``.
 
-    Each run validates the tables as they stood at midnight of its ``as_of`` (orders
-    ingested later are not visible, and a conflicting version that arrives later does
-    not reject an order retroactively), scoped to its eight-day read. Publishing a run
-    also records its day, so a restart resumes at the first unfinished one.
+    Each run sees the tables as they stood at midnight of its ``as_of``: orders ingested later are
+    not visible, and a conflicting version that arrives later does not reject an order
+    retroactively. The raw tables are read once, into a small stored table of what each run
+    reads. Publishing a run also records its day, so a restart resumes at the first unfinished one.
     """
+    inputs = f"{mart_path}/replays/{start.isoformat()}_{end.isoformat()}"
+    if not published_runs(spark, inputs):
+        products = validate_products(read_table(spark, data_dir, "products")).accepted
+        write_table(products, f"{inputs}/products")
+        totals = replay_totals(spark, data_dir, start, end).withColumn("outcome", F.lit(ACCEPTED))
+        publish_run(spark, inputs, write_run(spark, totals, inputs, ["as_of"]), complete=True)
+    products = spark.read.schema(PRODUCTS_CONTRACT.schema).parquet(f"{inputs}/products")
+    totals = read_runs(spark, inputs, REPLAY_SCHEMA)
     done = {r.label for r in published_runs(spark, mart_path)}
     day = start
     while day <= end:
         label = f"replay of {day.isoformat()}"
         if label not in done:
-            visible = accepted_retail(
-                spark, data_dir, since=day - dt.timedelta(days=8), ingested_before=day
+            seen = totals.where(F.col("as_of") == F.lit(day)).drop("as_of")
+            week = mart_candidates(seen, products).where(
+                F.col("metric_date") >= F.lit(day - dt.timedelta(days=7))
             )
-            cands = daily_refresh_candidates(visible, day) if daily else refresh_candidates(visible, day)
-            apply_refresh(spark, cands, mart_path, label)
+            apply_refresh(spark, day_before(week, day) if daily else week, mart_path, label)
         day += dt.timedelta(days=1)
     return read_mart(spark, mart_path)
 

@@ -23,6 +23,7 @@ from ledgerline.operators.quality import (
     broken_rules,
     max_length_rules,
     not_null_rules,
+    quote,
     validate,
 )
 from ledgerline.sources.sinks import read_if_exists, write_table
@@ -180,3 +181,38 @@ def insert_rows(
     df = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], present)
     stamp = now or dt.datetime.now().replace(microsecond=0)
     return insert_select(spark, with_defaults(df, contract, stamp), contract, path, on_violation)
+
+
+def _default_sql(value: Any) -> str:
+    """A default as SQL text; ``NOW`` is the time of the insert."""
+    if value is NOW:
+        return "localtimestamp()"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def create_catalog_table(
+    spark: SparkSession,
+    contract: TableContract,
+    name: str,
+    location: str,
+    buckets: int = 0,
+    bucket_by: str | None = None,
+) -> None:
+    """Register an empty table ``name`` at the new folder ``location``, replacing its entry.
+
+    SQL inserts that leave out a column store the contract's default. With ``bucket_by``,
+    rows are kept in ``buckets`` files by that column, so joins and aggregations on it need no shuffle.
+    Only the entry of an external table is replaced, never its files.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its files")
+    columns = ", ".join(
+        f"{quote(f.name)} {f.dataType.simpleString()}"
+        + (f" DEFAULT {_default_sql(contract.defaults[f.name])}" if f.name in contract.defaults else "")
+        for f in contract.schema.fields
+    )
+    clustered = f"CLUSTERED BY ({quote(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustered} LOCATION '{location}'")

@@ -81,6 +81,12 @@ def clean_money(col: str, precision: int = 18, scale: int = 2) -> Column:
 LARGEST = 2**63 - 1
 
 
+def digits_text(col: str) -> Column:
+    """The whole number that the digits of a text form, as text of any length."""
+    kept = f"regexp_replace({_name(col)}, '[^0-9]', '')"
+    return F.expr(f"CASE WHEN {kept} <> '' THEN regexp_replace({kept}, '^0+(?=.)', '') END")
+
+
 def clean_digits(col: str) -> Column:
     """Keep only the digits and read them as a whole number; no digits gives NULL.
 

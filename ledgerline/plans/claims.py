@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.cleaning import blank_to_null, clean_digits, clean_money, parse_datetime
+from ledgerline.functions.cleaning import blank_to_null, clean_digits, clean_money, digits_text, parse_datetime
 from ledgerline.functions.flags import age_band, approval_flags
 from ledgerline.operators.contracts import TableContract, struct
 from ledgerline.operators.quality import (
@@ -122,14 +122,18 @@ def clean_claims_frame(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_demographics_frame(raw: DataFrame) -> DataFrame:
-    """Typed member rows; age keeps only its digits (so '-5' is 5 and '45.5' is 455)."""
+def clean_demographics_frame(raw: DataFrame, *more: Column) -> DataFrame:
+    """Typed member rows; age keeps only its digits (so '-5' is 5 and '45.5' is 455).
+
+    ``more`` are further columns computed from the raw ones.
+    """
     return raw.select(
         blank_to_null("patient_id").alias("patient_id"),
         clean_digits("age").alias("age"),
         blank_to_null("gender").alias("gender"),
         blank_to_null("state").alias("state"),
         blank_to_null("medicare_plan").alias("medicare_plan"),
+        *more,
     )
 
 
@@ -249,8 +253,9 @@ def claims_duplicate_ids(spark: SparkSession, data_dir: str, limit: int = 50) ->
 
 def demographics_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cleaned member rows whose age or text lengths break the declared types."""
-    cleaned = clean_demographics_frame(read_staging(spark, data_dir, "demographics_raw")).distinct()
-    checks = [("age_range", F.col("age") > MAX_AGE, F.col("age").cast("string"))] + [
+    raw = read_staging(spark, data_dir, "demographics_raw")
+    cleaned = clean_demographics_frame(raw, digits_text("age").alias("age_digits")).distinct()
+    checks = [("age_range", F.col("age") > MAX_AGE, F.col("age_digits"))] + [
         (f"{name}_length", F.length(F.col(col)) > n, F.col(col))
         for name, col, n in [
             ("gender", "gender", 6),
@@ -309,9 +314,9 @@ def _case_insensitive_group(col: str) -> list[Column]:
     return [F.lower(F.col(col)).alias("_group")]
 
 
-def approved_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def approved_by_service_in(claims: DataFrame) -> DataFrame:
     """Approved amount per service type (ignoring case) for approved claims, largest first."""
-    claims = accepted_claims(spark, data_dir).where(F.lower(F.col("claim_status")) == "approved")
+    claims = claims.where(F.lower(F.col("claim_status")) == "approved")
     return (
         claims.groupBy(*_case_insensitive_group("service_type"))
         .agg(
@@ -323,9 +328,13 @@ def approved_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def approved_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved amount per service type (ignoring case) for approved claims, largest first."""
+    return approved_by_service_in(accepted_claims(spark, data_dir))
+
+
+def monthly_claims_in(claims: DataFrame) -> DataFrame:
     """Claim counts per service month (yyyy-MM), ascending with the NULL month first."""
-    claims = accepted_claims(spark, data_dir)
     return (
         claims.groupBy(F.date_format("service_date", "yyyy-MM").alias("yr_mo"))
         .agg(F.count(F.lit(1)).alias("claims"))
@@ -333,9 +342,13 @@ def monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim counts per service month (yyyy-MM), ascending with the NULL month first."""
+    return monthly_claims_in(accepted_claims(spark, data_dir))
+
+
+def service_mix_in(claims: DataFrame) -> DataFrame:
     """Claim counts per service type (ignoring case), largest first."""
-    claims = accepted_claims(spark, data_dir)
     return (
         claims.groupBy(*_case_insensitive_group("service_type"))
         .agg(F.min("service_type").alias("service_type"), F.count(F.lit(1)).alias("claims"))
@@ -344,9 +357,13 @@ def service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_procedures(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim counts per service type (ignoring case), largest first."""
+    return service_mix_in(accepted_claims(spark, data_dir))
+
+
+def top_procedures_in(claims: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` procedures with the largest approved totals, over all statuses."""
-    claims = accepted_claims(spark, data_dir)
     return (
         claims.groupBy("procedure_code")
         .agg(
@@ -359,9 +376,18 @@ def top_procedures(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     )
 
 
+def top_procedures(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` procedures with the largest approved totals, over all statuses."""
+    return top_procedures_in(accepted_claims(spark, data_dir), k)
+
+
 def patient_pay_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the total members paid themselves over all cleaned payments."""
-    payments = accepted_payments(spark, data_dir)
+    return patient_pay_total_in(accepted_payments(spark, data_dir))
+
+
+def patient_pay_total_in(payments: DataFrame) -> DataFrame:
+    """One row: the total members paid themselves."""
     return payments.agg(F.sum("patient_payment").cast("decimal(28,2)").alias("patient_pay_total"))
 
 

@@ -1,4 +1,4 @@
-"""Data-quality report across the validated loads."""
+"""Data-quality reports across the validated loads and the stored mart."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.flags import from_cents
 from ledgerline.operators.quality import key_violations
 from ledgerline.plans import claims, retail
+from ledgerline.plans.retail import MART_KEYS, MART_SCHEMA
+from ledgerline.sources.runs import current_runs, read_run
 from ledgerline.sources.tables import read_table
 
 
@@ -61,13 +64,59 @@ COMPOSITE_KEYS = {
 }
 
 
-def composite_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated and incomplete keys of all tables with a composite key."""
+def composite_key_violations(
+    spark: SparkSession, data_dir: str, mart_path: str | None = None
+) -> DataFrame:
+    """Repeated and incomplete keys of all tables with a composite key, the stored mart included.
+
+    Without ``mart_path``, the mart that a rebuild would store is audited.
+    """
     audits = [
         key_audit(read_table(spark, data_dir, name), name, key)
         for name, key in COMPOSITE_KEYS.items()
     ]
-    return reduce(DataFrame.unionByName, audits)
+    if mart_path is None:
+        mart = retail.mart_history(retail.accepted_retail(spark, data_dir)).withColumn("run", F.lit(""))
+    else:
+        mart = read_run(spark, mart_path, MART_SCHEMA, *current_runs(spark, mart_path))
+    return reduce(DataFrame.unionByName, [*audits, mart_key_audit(mart)])
+
+
+def mart_key_audit(rows: DataFrame) -> DataFrame:
+    """Keys that a run of the mart holds twice or incomplete, before its runs are merged."""
+    return key_audit(rows, retail.MART_CONTRACT.name, ("run", *MART_KEYS)).withColumn(
+        "key_values", F.slice("key_values", 2, len(MART_KEYS))
+    )
+
+
+def mart_product_orphans(
+    spark: SparkSession, data_dir: str, mart_path: str | None = None
+) -> DataFrame:
+    """Product-days with completed sales whose product is missing or rejected.
+
+    Their revenue is what the mart lacks. With ``mart_path``, rows of the stored mart whose product
+    has since gone from the accepted products are listed too, with their stored revenue.
+    """
+    r = retail.accepted_retail(spark, data_dir)
+    sold = retail.product_day_totals(retail.completed_lines(r)).select(
+        "product_id", "metric_date", from_cents("revenue_cents", 22).alias("gross_revenue"), "total_units"
+    )
+    if mart_path:
+        stored = retail.read_mart(spark, mart_path).join(sold, MART_KEYS, "left_anti")
+        sold = sold.unionByName(
+            stored.select(*MART_KEYS, F.col("gross_revenue").cast("decimal(22,2)").alias("gross_revenue")),
+            allowMissingColumns=True,
+        )
+    listed = read_table(spark, data_dir, "products").select("product_id").distinct()
+    return (
+        sold.join(r.products.select("product_id"), "product_id", "left_anti")
+        .join(listed.withColumn("listed", F.lit(True)), "product_id", "left")
+        .select(
+            "product_id", "metric_date",
+            F.when(F.col("listed"), "rejected").otherwise("unknown").alias("reason"),
+            "gross_revenue", "total_units",
+        )
+    )
 
 
 def key_audit(table: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:

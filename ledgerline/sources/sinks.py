@@ -109,15 +109,19 @@ QUARANTINED = "quarantined"
 def write_outcomes(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, out_dir: str) -> DataFrame:
     """Write accepted rows and the quarantine in one job, partitioned by ``outcome``.
 
-    ``{out_dir}/outcome=accepted`` is the typed table and ``{out_dir}/outcome=quarantined``
-    holds rejected rows with the names of the rules they break. Both sides come from
-    one plan, so shared work (the key aggregation and its shuffle) runs once. The
-    folder is overwritten, so a rerun or restart leaves one copy of each row.
+    ``{out_dir}/outcome=accepted`` is the table with its declared types. In
+    ``{out_dir}/outcome=quarantined``, the struct ``rejected`` holds each rejected row as it was
+    with the names of the rules it breaks; values that don't fit the table's types stay whole
+    there. Both sides come from one plan, so shared work (the key aggregation and its shuffle)
+    runs once. The folder is overwritten, so a rerun or restart leaves one copy of each row.
     Returns the accepted table as read back.
     """
-    both = accepted.withColumn("rules", F.array().cast("array<string>")).withColumn(
-        "outcome", F.lit(ACCEPTED)
-    ).unionByName(rejected.withColumn("outcome", F.lit(QUARANTINED)))
+    kept_out = rejected.select(
+        F.struct(*rejected.columns).alias("rejected"), F.lit(QUARANTINED).alias("outcome")
+    )
+    both = accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(
+        kept_out, allowMissingColumns=True
+    )
     both.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
     return read_outcome(spark, out_dir, ACCEPTED, accepted.schema)
 
@@ -129,10 +133,7 @@ def read_outcome(spark: SparkSession, out_dir: str, outcome: str, schema=None) -
         if schema is None:
             raise FileNotFoundError(f"{out_dir}/outcome={outcome}")
         return spark.createDataFrame([], schema)
-    if outcome == ACCEPTED and schema is not None:
-        # the quarantine's wider types also widen the stored columns
-        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df.drop("rules") if outcome == ACCEPTED else df
+    return df.drop("rejected") if outcome == ACCEPTED else df.select("rejected.*")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

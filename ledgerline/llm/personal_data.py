@@ -22,6 +22,7 @@ spans; repeated rows are each reported; spans count code points from 0, end excl
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from py4j.java_gateway import JavaObject
@@ -49,6 +50,7 @@ LOOSE = {
     "phone": r"(?<![0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
 KIND, START, END = "kind_no", "start", "end"
+PART = 256  # matches gathered at once
 CONTEXT = 24  # characters before and after a span that its features look at
 LONGEST = 64  # lengths above count as this, which bounds the number of different descriptions
 # accidental matches among the spans not known to be wrong, for each that is: a tenth of all
@@ -60,8 +62,14 @@ FEATURES = (
 )
 
 
-def _spans(text: str, kind: str, pattern: str) -> Column:
-    """All leftmost non-overlapping matches as structs with place and context."""
+def _spans(
+    text: str, kind: str, pattern: str, check: Callable[[Column], Column] | None = None
+) -> Column:
+    """All leftmost non-overlapping matches that pass ``check``, with place and context.
+
+    Growing an array copies it, so matches are gathered in parts of ``PART``, which keeps
+    the work in proportion to the length of the text.
+    """
     gaps, hits = F.split(F.col(text), pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0)
     around = F.zip_with(
         F.slice(gaps, 1, F.size(gaps) - 1), F.slice(gaps, 2, F.size(gaps)),
@@ -85,11 +93,27 @@ def _spans(text: str, kind: str, pattern: str) -> Column:
             kind_no, start.alias("start"), end.alias("end"), piece["hit"].alias("hit"),
             piece["gap"]["before"].alias("before"), piece["gap"]["after"].alias("after"),
         )
-        return F.struct(end.alias("at"), F.concat(so_far["out"], F.array(span)).alias("out"))
+        longer = F.concat(so_far["out"], F.array(span))
+        if check:
+            longer = F.when(check(piece["hit"]), longer).otherwise(so_far["out"])
+        return F.struct(end.alias("at"), longer.alias("out"))
+
+    def add_part(so_far: Column, part: Column) -> Column:
+        found = F.aggregate(part, F.struct(so_far["at"].alias("at"), none.alias("out")), add)
+        return F.struct(
+            found["at"].alias("at"), F.concat(so_far["parts"], F.array(found["out"])).alias("parts")
+        )
 
-    located = F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda x: x["out"]
-    )
+    def locate(pieces: Column) -> Column:
+        parts = F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(pieces), F.lit(1)), F.lit(PART)),
+            lambda first: F.slice(pieces, first, PART),
+        )
+        start = F.struct(F.lit(0).alias("at"), F.slice(F.array(none), 1, 0).alias("parts"))
+        return F.flatten(F.aggregate(parts, start, add_part, lambda x: x["parts"]))
+
+    # as the variable of a function, the matches are searched once and not for every part
+    located = F.element_at(F.transform(F.array(pieces), locate), 1)
     needed = {"email": "@|[(\\[]at[)\\]]", "phone": "[0-9]"}.get(kind, "[0-9]")
     needed = r"\+[0-9]" if pattern.startswith(r"\+") else needed
     return F.when(F.col(text).rlike(needed), located).otherwise(none)
@@ -114,7 +138,7 @@ CHECKS = {
 
 def _strict_spans(text: str, kind: str) -> Column:
     """The strict matches that pass the check of their kind."""
-    return F.filter(_spans(text, kind, STRICT[kind]), lambda s: CHECKS[kind](s["hit"]))
+    return _spans(text, kind, STRICT[kind], CHECKS[kind])
 
 
 def _overlaps(spans: Column, one: Column) -> Column:

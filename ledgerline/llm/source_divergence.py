@@ -41,7 +41,7 @@ SEPARATED = bytes(
 )
 HASH_BITS = 27  # at most 2**27 bits, 16 MB, tell which prefixes or terms are alive
 BUCKET = 4096  # bytes of a part of the bitmap
-FIRST_LEVEL = 6  # bytes; each level is three times as long as the one before
+FIRST_LEVEL = 8  # bytes, as long as most words; each level is three times as long as the one before
 GATHERED = 500_000  # counts that a task gathers before it passes them on
 TERMS = 2048  # kept terms of a block
 TILE = 256  # sources that a task holds on either side of its pairs
@@ -195,7 +195,8 @@ def term_counts(docs: DataFrame, kept: DataFrame) -> DataFrame:
                 before = totals.get(key, total[:0])
                 total[: len(before)] += before
                 totals[key] = total
-            if sum(map(len, places.values())) + sum(map(len, totals.values())) > 4 * GATHERED:
+            # a term takes about 150 bytes, a count in an array takes 8
+            if sum(map(len, places.values())) + sum(map(len, totals.values())) / 16 > 2 * GATHERED:
                 yield from emitted(totals, places)
                 places, totals = {}, {}
         yield from emitted(totals, places)

@@ -139,7 +139,8 @@ def test_page_text_leaves_out_what_stands_beside_the_article(spark):
     got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
     assert got[0] == "A & B\nOne two three" and got[2] == "A & B\nOne two three\nmore 2\nmore 2"
     assert got[4] == got[5] == "" and len(got) == 6
-    assert re.fullmatch(r"\(.*\)\+", page_text.fold(["<p>", "#"] * 3)[0])
+    _, parts = page_text.page_frame("<article>long text</article>" + "<h2>a<p>b" * 3)
+    assert [part.token for part in parts] == ["#main", "(#h2#p)+"]
 
 
 def page_texts(spark, htmls):

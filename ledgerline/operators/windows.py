@@ -29,7 +29,12 @@ def full_frame_mean(value: Column, w: WindowSpec, rows: int) -> Column:
     return F.when(F.count(value).over(frame) == rows, F.avg(value).over(frame))
 
 
-def growth(value: Column, w: WindowSpec, offset: int) -> Column:
-    """``value / value offset rows earlier - 1`` as a double; NULL when missing or zero."""
-    prev = F.lag(value, offset).over(w).cast("double")
+def relative_change(value: Column, earlier: Column) -> Column:
+    """``value / earlier - 1`` as a double; NULL when ``earlier`` is missing or zero."""
+    prev = earlier.cast("double")
     return F.try_divide(value.cast("double"), F.when(prev != 0, prev)) - F.lit(1.0)
+
+
+def growth(value: Column, w: WindowSpec, offset: int) -> Column:
+    """The change of ``value`` against the row ``offset`` rows earlier."""
+    return relative_change(value, F.lag(value, offset).over(w))

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import retail
 from ledgerline.plans.retail import DEFAULT_AS_OF, MART_KEYS, MART_SCHEMA, RetailTables
+from ledgerline.plans.stored_growth import update_growth
 from ledgerline.session import fresh_dir
 from ledgerline.sources.runs import publish_run, published_runs, read_run
 from ledgerline.sources.sinks import publish_view, write_table
 
+LOOKBACK_DAYS = 8
 MEASURES = [name for name in MART_SCHEMA.names if name not in MART_KEYS]
 
 
@@ -31,22 +33,25 @@ def load_shop(spark: SparkSession, data_dir: str, out_dir: str) -> RetailTables:
     )
 
 
-def arrived_before(tables: RetailTables, day: dt.date) -> RetailTables:
-    """The tables without orders that were ingested on ``day`` or later."""
-    orders = tables.orders.where(F.col("ingested_at") < F.lit(day).cast("timestamp_ntz"))
-    return RetailTables(tables.products, orders, tables.items)
-
-
-def refresh_stored_mart(
-    spark: SparkSession, tables: RetailTables, as_of: dt.date, mart_path: str
-) -> None:
-    """Upsert the week before ``as_of``; a mart without any run first gets its history."""
+def fill_stored_mart(spark: SparkSession, data_dir: str, as_of: dt.date, mart_path: str) -> None:
+    """Give a mart without any run the history that was known a day before ``as_of``."""
     if not published_runs(spark, mart_path):
-        before = arrived_before(tables, as_of - dt.timedelta(days=1))
+        before = retail.accepted_retail(spark, data_dir, ingested_before=as_of - dt.timedelta(days=1))
         run = retail.write_mart_run(spark, retail.mart_history_candidates(before), mart_path)
         publish_run(spark, mart_path, run, complete=True)
-    week = retail.refresh_candidates(arrived_before(tables, as_of), as_of)
-    retail.apply_refresh(spark, week, mart_path)
+
+
+def refresh_stored_mart(spark: SparkSession, data_dir: str, as_of: dt.date, mart_path: str) -> None:
+    """Upsert the week before ``as_of``; a mart without any run first gets its history.
+
+    Orders are validated as they stood at midnight, so a version that arrives later can't
+    reject an order before its time.
+    """
+    fill_stored_mart(spark, data_dir, as_of, mart_path)
+    known = retail.accepted_retail(
+        spark, data_dir, since=as_of - dt.timedelta(days=LOOKBACK_DAYS), ingested_before=as_of
+    )
+    retail.apply_refresh(spark, retail.refresh_candidates(known, as_of, LOOKBACK_DAYS), mart_path)
 
 
 def nightly_retail_run(
@@ -61,7 +66,7 @@ def nightly_retail_run(
     """
     out = out_dir or fresh_dir(spark, "nightly_retail_run")
     tables = load_shop(spark, data_dir, out)
-    refresh_stored_mart(spark, tables, as_of, f"{out}/mart")
+    refresh_stored_mart(spark, data_dir, as_of, f"{out}/mart")
     stored = retail.read_mart(spark, f"{out}/mart")
     return publish_view(retail.dashboard_frame(stored, tables.products), "product_dashboard")
 
@@ -99,13 +104,30 @@ def repair_stored_mart(
     """
     out = out_dir or fresh_dir(spark, "nightly_retail_run")
     mart_path = f"{out}/mart"
-    tables = load_shop(spark, data_dir, out)
     if not published_runs(spark, mart_path):
-        refresh_stored_mart(spark, tables, as_of, mart_path)
-    history = retail.mart_history_candidates(arrived_before(tables, as_of))
+        refresh_stored_mart(spark, data_dir, as_of, mart_path)
+    known = retail.accepted_retail(spark, data_dir, ingested_before=as_of)
+    history = retail.mart_history_candidates(known)
     run = retail.write_mart_run(spark, history, mart_path)
     new = read_run(spark, mart_path, MART_SCHEMA, run).drop("run")
     report = f"{out}/repairs/{run}"
     write_table(mart_differences(retail.read_mart(spark, mart_path), new), report)
     publish_run(spark, mart_path, run, complete=True)
     return spark.read.parquet(report)
+
+
+def nightly_growth(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Refresh the stored mart and return the growth of the product-days from the refresh on.
+
+    ``out_dir`` is the folder of the nightly runs; growth is kept in it from night to night.
+    """
+    out = out_dir or fresh_dir(spark, "nightly_retail_run")
+    fill_stored_mart(spark, data_dir, as_of, f"{out}/mart")
+    update_growth(spark, f"{out}/mart", f"{out}/growth")
+    refresh_stored_mart(spark, data_dir, as_of, f"{out}/mart")
+    return update_growth(spark, f"{out}/mart", f"{out}/growth")

@@ -1,9 +1,9 @@
 """Structured Streaming versions of the load and aggregation jobs.
 
-Each stream reads files as they arrive and merges every micro-batch into Parquet
-tables with ``foreachBatch``. Received rows are kept in a table bucketed by a hash of
-the key; a micro-batch recomputes only the buckets it touched, from everything
-received for them, with the same validation as the batch job. So the final tables
-equal the batch job over all input, whatever the arrival order, and a replayed
-micro-batch (after a restart) changes nothing.
+Each stream reads files as they arrive, and its final table equals the batch job over all
+input, whatever the arrival order; a micro-batch repeated after a restart changes nothing.
+
+The loads keep what they know of each key in Spark's state store (``keyed``), so a
+micro-batch costs what its own keys cost. The revenue stream joins two tables and
+recomputes the days a micro-batch touches from the rows received for them.
 """

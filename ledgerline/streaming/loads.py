@@ -3,40 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.cleaning import blank_to_null
-from ledgerline.plans.claims import CLAIM_RAW_COLUMNS, validate_claims
-from ledgerline.plans.retail import validate_orders
-from ledgerline.sources.tables import as_text
-from ledgerline.streaming.keyed import merge_keyed_batch, read_keyed_table, run_available
-
-ORDERS_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("order_date", T.TimestampNTZType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("shipping_cost", T.DecimalType(10, 2)),
-        T.StructField("payment_method", T.StringType()),
-        T.StructField("ingested_at", T.TimestampNTZType()),
-    ]
+from ledgerline.plans.claims import (
+    CLAIM_RAW_COLUMNS,
+    CLAIMS_CLEAN_CONTRACT,
+    clean_claims_frame,
+    validate_claims,
 )
+from ledgerline.plans.retail import ORDERS_CONTRACT, normalized_status, validate_orders
+from ledgerline.sources.tables import as_text
+from ledgerline.streaming.keyed import keep_received, maintain_table, read_keyed_table
+
+ORDERS_SCHEMA = ORDERS_CONTRACT.schema
 CLAIMS_RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CLAIM_RAW_COLUMNS])
-CLAIMS_CLEAN_SCHEMA = T.StructType(
-    [
-        T.StructField("claim_id", T.StringType()),
-        T.StructField("patient_id", T.StringType()),
-        T.StructField("service_date_ts", T.TimestampNTZType()),
-        T.StructField("service_date", T.DateType()),
-        T.StructField("service_type", T.StringType()),
-        T.StructField("procedure_code", T.StringType()),
-        T.StructField("billed_amount", T.DecimalType(18, 2)),
-        T.StructField("claim_status", T.StringType()),
-        T.StructField("approved_amount", T.DecimalType(18, 2)),
-    ]
-)
 
 
 def file_stream(
@@ -55,20 +35,28 @@ def stream_load_orders(
     out_dir: str,
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-    buckets: int = 16,
 ) -> DataFrame:
-    """Validate order headers as files arrive; keep ``out_dir/table`` equal to the batch load.
+    """Validate order headers as files arrive; returns the accepted orders.
 
-    Progress lives in ``out_dir/_checkpoint``: a restart resumes after the last committed
-    micro-batch, and a replayed micro-batch leaves the tables unchanged.
+    They equal the batch load of everything received. Progress lives in
+    ``out_dir/_checkpoint``, so a restart resumes after the last committed micro-batch.
     """
     source = file_stream(spark, source_dir, ORDERS_SCHEMA, glob, max_files_per_trigger)
+    keep_received(spark, source, out_dir)
+    received = file_stream(
+        spark, f"{out_dir}/received", ORDERS_SCHEMA, max_files_per_trigger=max_files_per_trigger
+    )
+    maintain_table(
+        spark, received, ORDERS_CONTRACT, out_dir,
+        finish=lambda rows: rows.withColumn("status", normalized_status()),
+    )
+    return read_keyed_table(spark, out_dir, ORDERS_CONTRACT)
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        merge_keyed_batch(spark, batch, out_dir, F.col("order_id"), validate_orders, buckets)
 
-    run_available(spark, source, f"{out_dir}/_checkpoint", on_batch)
-    return read_keyed_table(spark, out_dir, "table", ORDERS_SCHEMA)
+def rejected_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine of :func:`stream_load_orders`: every received row not accepted, with rules."""
+    received = spark.read.schema(ORDERS_SCHEMA).parquet(f"{out_dir}/received")
+    return validate_orders(received).rejected
 
 
 def stream_clean_claims(
@@ -77,19 +65,24 @@ def stream_clean_claims(
     out_dir: str,
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-    buckets: int = 16,
 ) -> DataFrame:
-    """Clean raw claims as files arrive; keep ``out_dir/table`` equal to the batch clean.
+    """Clean raw claims as files arrive; returns the clean claims.
 
-    Rows are bucketed by the cleaned claim id, so every version of a claim meets in
-    one bucket and a differing late row removes a claim accepted earlier.
+    They equal the batch clean of everything received: a late row that differs from the
+    other rows of its claim once cleaned removes the claim.
     """
     source = file_stream(spark, source_dir, CLAIMS_RAW_SCHEMA, glob, max_files_per_trigger)
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        merge_keyed_batch(
-            spark, as_text(batch), out_dir, blank_to_null("claim_id"), validate_claims, buckets
-        )
-
-    run_available(spark, source, f"{out_dir}/_checkpoint", on_batch)
-    return read_keyed_table(spark, out_dir, "table", CLAIMS_CLEAN_SCHEMA)
+    keep_received(spark, source, out_dir)
+    received = file_stream(
+        spark, f"{out_dir}/received", CLAIMS_RAW_SCHEMA, max_files_per_trigger=max_files_per_trigger
+    )
+    maintain_table(
+        spark, clean_claims_frame(as_text(received)), CLAIMS_CLEAN_CONTRACT, out_dir
+    )
+    return read_keyed_table(spark, out_dir, CLAIMS_CLEAN_CONTRACT)
+
+
+def rejected_claims(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine of :func:`stream_clean_claims`: every cleaned row not accepted, with rules."""
+    received = spark.read.schema(CLAIMS_RAW_SCHEMA).parquet(f"{out_dir}/received")
+    return validate_claims(as_text(received)).rejected

@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.plans.retail import (
+    ORDER_ITEMS_CONTRACT,
     RetailTables,
     daily_sales_frame,
     validate_items_rows,
     validate_orders,
 )
 from ledgerline.sources.sinks import overwrite_partitions, read_if_exists
-from ledgerline.streaming.keyed import BUCKET, bucket_of, run_available
+from ledgerline.streaming.keyed import run_available
 from ledgerline.streaming.loads import ORDERS_SCHEMA, file_stream
 
-ITEMS_SCHEMA = T.StructType(
-    [
-        T.StructField("order_item_id", T.LongType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("price", T.DecimalType(10, 2)),
-        T.StructField("returned", T.BooleanType()),
-        T.StructField("return_reason", T.StringType()),
-    ]
-)
+ITEMS_SCHEMA = ORDER_ITEMS_CONTRACT.schema
 SALES_SCHEMA = T.StructType(
     [
         T.StructField("product_id", T.LongType()),
@@ -38,6 +29,14 @@ SALES_SCHEMA = T.StructType(
 )
 
 
+BUCKET = "_bucket"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """Stable hash bucket of a key (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def _received(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
     df = read_if_exists(spark, f"{out_dir}/received_{name}")
     if df is None:
@@ -99,12 +98,16 @@ def stream_daily_product_revenue(
     def on_items(batch: DataFrame, epoch: int) -> None:
         new = batch.distinct().withColumn(BUCKET, bucket_of(F.col("order_id"), buckets))
         new.write.mode("append").partitionBy(BUCKET).parquet(f"{out_dir}/received_items")
-        _refresh_dates(spark, out_dir, new.select("order_id").distinct(), products)
+        # a line received earlier under another order changes that order's day as well
+        versions = _received(spark, out_dir, "items", ITEMS_SCHEMA).join(
+            new.select("order_item_id"), "order_item_id", "left_semi"
+        )
+        _refresh_dates(spark, out_dir, versions.select("order_id").distinct(), products)
 
     items = file_stream(spark, items_dir, ITEMS_SCHEMA, items_glob, max_files_per_trigger)
     orders = file_stream(spark, orders_dir, ORDERS_SCHEMA, orders_glob, max_files_per_trigger)
-    run_available(spark, items, f"{out_dir}/_checkpoint_items", on_items)
-    run_available(spark, orders, f"{out_dir}/_checkpoint_orders", on_orders)
+    run_available(spark, items.writeStream.foreachBatch(on_items), f"{out_dir}/_checkpoint_items")
+    run_available(spark, orders.writeStream.foreachBatch(on_orders), f"{out_dir}/_checkpoint_orders")
     table = read_if_exists(spark, f"{out_dir}/table")
     if table is None:
         return spark.createDataFrame([], SALES_SCHEMA)

@@ -62,7 +62,7 @@ def _case(word: str) -> str:
 
 def token_slots(token: str, dims: int) -> tuple[int, int]:
     """Slots of a token's lower-case form and of its shape."""
-    shape = token[:64]
+    shape = token
     for pattern, replacement in SHAPES:
         shape = pattern.sub(replacement, shape)
     return slot(token.lower(), dims), slot(f"shape {shape}", dims)

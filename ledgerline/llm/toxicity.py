@@ -2,8 +2,8 @@
 
 A logistic model over hashed words and word beginnings learns from labelled documents.
 Every training text that names an identity group is also rewritten with the other groups
-of the same kind, and the fit penalises the squared change of the score between the two
-versions. The weight of a label therefore cannot settle on the group's name, which is
+of the same kind, and the fit penalises the squared change of the score for every such
+rewriting by itself, so changes in opposite directions don't make up for each other. The weight of a label therefore cannot settle on the group's name, which is
 what makes plain classifiers flag neutral mentions.
 
 The fit runs on the driver over a bounded sample of labelled rows; scoring is one pass
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +79,19 @@ def swaps(words: set[str], groups: Sequence[Sequence[str]]) -> list[set[str]]:
     ]
 
 
+def swap_changes(text: str, groups: Sequence[Sequence[str]], dims: int) -> list[dict]:
+    """For each swapped version of a text, the slots that differ and by how much."""
+    words, changes = set(WORD.findall(text.lower())), []
+    for version in swaps(words, groups):
+        (new, plus), (old, minus) = word_vector(version, dims), word_vector(words, dims)
+        slots, at = np.unique(np.concatenate([new, old]), return_inverse=True)
+        moved = np.bincount(at, np.concatenate([plus, -minus])).astype(np.float32)
+        differs = moved != 0
+        if differs.any():
+            changes.append({"slots": slots[differs], "values": moved[differs]})
+    return changes
+
+
 def fit_toxicity(
     labelled: DataFrame,
     text: str = "text",
@@ -93,33 +107,25 @@ def fit_toxicity(
     def original(value: str) -> tuple[np.ndarray, np.ndarray]:
         return word_vector(set(WORD.findall(value.lower())), dims)
 
-    def change(value: str) -> tuple[np.ndarray, np.ndarray]:
-        """Root mean square change of each slot over the swapped versions, signed."""
-        words = set(WORD.findall(value.lower()))
-        versions = swaps(words, identity_terms)
-        total = np.zeros(dims if versions else 0, np.float32)
-        for version in versions:
-            for sign, side in ((1, version), (-1, words)):
-                slots, values = word_vector(side, dims)
-                total[slots] += sign * values / len(versions)
-        slots = np.flatnonzero(total).astype(np.int32)
-        return slots, total[slots]
+    @F.pandas_udf("array<struct<slots: array<int>, values: array<float>>>")
+    def changes_of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda value: swap_changes(value or "", identity_terms, dims))
 
     table = (
         labelled.where(F.col(label).isNotNull())
         .select(
             F.col(label).cast("double").alias("label"),
             sparse_column(text, original).alias("original"),
-            sparse_column(text, change).alias("change"),
+            changes_of(text).alias("changes"),
         )
         .toArrow()
     )
     if not table.num_rows:
         return ToxicityModel(np.zeros(dims), 0.0)
     rows = SparseRows.from_arrow(table["original"])
-    changes = SparseRows.from_arrow(table["change"])
+    changes = SparseRows.from_arrow(pc.list_flatten(table["changes"]))
     wanted = table["label"].to_numpy()
-    swapped = max(1, int((np.diff(np.append(changes.starts, len(changes.slots))) > 1).sum()))
+    swapped = max(1, changes.n)
 
     def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = x[:-1], x[-1]

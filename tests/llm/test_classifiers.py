@@ -1,7 +1,7 @@
 import random
 
-from ledgerline.llm.quality import fit_quality, keep_good_documents, quality_scores
-from ledgerline.llm.toxicity import fit_toxicity, toxicity_score
+from ledgerline.llm.quality import fit_quality, keep_good_documents, quality_scores, token_slots
+from ledgerline.llm.toxicity import fit_toxicity, swap_changes, toxicity_score
 
 WORDS = "river stone garden window paper music table bread cloud winter road letter".split()
 
@@ -53,6 +53,31 @@ def test_swaps_free_group_names_from_blame(spark):
     assert abs(fair[0] - fair[1]) < 0.1 and fair[2] > 0.5
 
 
+def test_every_swap_is_penalised_by_itself(spark):
+    # made-up training texts: one group's name goes with insults, another's with kind words,
+    # so that the changes from a third one to them cancel out on average
+    rng = random.Random(3)
+    rows = [(sentence(rng, "muslim"), 1) for _ in range(60)]
+    rows += [(sentence(rng, "christian"), 0) for _ in range(60)]
+    rows += [(sentence(rng, "jewish"), i % 2) for i in range(60)]
+    groups = [("muslim", "christian", "jewish")]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), identity_terms=groups)
+    names = spark.createDataFrame([(f"{n} river stone garden",) for n in groups[0]], "text string")
+    scores = [r[0] for r in names.select(toxicity_score(model)).collect()]
+    assert max(scores) - min(scores) < 0.1
+
+
+def test_swap_changes_hold_both_words():
+    changes = swap_changes("the old man and the man", [("man", "woman")], 1 << 16)
+    assert len(changes) == 1 and abs(sum(changes[0]["values"]) - 0.5) < 1e-6
+    assert swap_changes("", [("man", "woman")], 1 << 16) == []
+
+
+def test_quality_reads_the_shape_of_whole_tokens():
+    long = "a." * 100
+    assert token_slots(long + "7", 1 << 15)[1] != token_slots(long + "b", 1 << 15)[1]
+
+
 def test_toxicity_without_labels_is_undecided(spark):
     empty = spark.createDataFrame([], "text string, toxic int")
     model = fit_toxicity(empty)

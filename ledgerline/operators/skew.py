@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def dealt_anew(table: DataFrame) -> DataFrame:
-    """``table`` without its partitioning by key.
+    """``table`` without its partitioning by key, in partitions of a size that Spark chooses.
 
     A join whose input is already partitioned by an aggregation can't be split by
     adaptive execution; after this, a hot key on the other side can.
     """
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    return table.hint("rebalance")

@@ -925,28 +925,6 @@ def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and distinct customers per order day, for a traffic dashboard.
-
-    The customer count is computed exactly, in two stages: distinct (day, customer)
-    pairs first, hashed on both columns so a very busy day spreads over many tasks,
-    then a count per day with map-side partial counts. A HyperLogLog sketch is not
-    used: on days with a handful of customers two of them can share a register, and
-    the estimate then misses by a whole customer, far beyond a few percent.
-    """
-    orders = validate_orders(read_table(spark, data_dir, "shop_orders")).accepted
-    day = F.to_date("order_date").alias("order_day")
-    counts = orders.groupBy(day).agg(F.count(F.lit(1)).alias("orders"))
-    customers = (
-        orders.select(day, "customer_id").distinct()
-        .groupBy("order_day").agg(F.count("customer_id").alias("approx_customers"))
-    )
-    return counts.join(customers, "order_day", "left").select(
-        "order_day", "orders",
-        F.coalesce(F.col("approx_customers"), F.lit(0).cast("long")).alias("approx_customers"),
-    )
-
-
 def late_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed sales per product and day that arrived after that day's daily refresh."""
     r = accepted_retail(spark, data_dir)

@@ -399,13 +399,6 @@ SELECT product_id,
 FROM u
 """
 
-APPROX_DAILY_CUSTOMERS_SQL = f"""
-WITH {ACCEPTED_CTES}
-SELECT CAST(order_date AS DATE) AS order_day, count(DISTINCT order_id) AS orders,
-       count(DISTINCT customer_id) AS approx_customers
-FROM orders_acc GROUP BY 1
-"""
-
 PRODUCT_MARGINS_SQL = f"""
 WITH {ACCEPTED_CTES}, {COMPLETED_LINES},
 m AS (SELECT product_id, CAST(date_trunc('month', metric_date) AS DATE) AS month,

@@ -1,16 +1,17 @@
 """Approximate reports stay within their stated error against exact brute force."""
 
+import datetime as dt
 import math
 import os
 
 from pyspark.sql import functions as F
 
-from ledgerline.plans import claims, racing, retail
+from ledgerline.plans import claims, racing, retail, traffic
 
 
 def test_approx_daily_customers_error(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    approx = retail.approx_daily_customers(spark, folder)
+    approx = traffic.approx_daily_customers(spark, folder)
     orders = retail.validate_orders(retail.read_table(spark, folder, "shop_orders")).accepted
     exact = orders.groupBy(F.to_date("order_date").alias("order_day")).agg(
         F.count_distinct("customer_id").alias("exact"), F.count(F.lit(1)).alias("n"))
@@ -21,6 +22,37 @@ def test_approx_daily_customers_error(spark, data_root):
     assert sum(e <= 0.02 for e in errors) >= 0.95 * len(errors)
 
 
+def test_customer_sketches_of_large_days(spark):
+    # made-up orders: 200,000 customers on one day, 30,000 on the next, three orders each
+    orders = spark.range(690_000).select(
+        F.when(F.col("id") < 600_000, F.lit(dt.datetime(2024, 5, 1)))
+        .otherwise(F.lit(dt.datetime(2024, 5, 2))).alias("order_date"),
+        F.when(F.col("id") < 600_000, F.col("id") % 200_000)
+        .otherwise(F.col("id") % 30_000).alias("customer_id"))
+    days = traffic.traffic_by_day(orders)
+    got = {r.order_day.day: r for r in traffic.estimated(days).collect()}
+    assert (got[1].orders, got[2].orders) == (600_000, 90_000)
+    assert abs(got[1].approx_customers - 200_000) <= 0.03 * 200_000
+    assert abs(got[2].approx_customers - 30_000) <= 0.03 * 30_000
+    # the second day's customers all came on the first day too
+    both = traffic.estimated(traffic.merged(days)).first()
+    assert abs(both.approx_customers - 200_000) <= 0.03 * 200_000
+
+
+def test_monthly_customers_add_each_night_once(spark, data_root, tmp_path):
+    folder, path = os.path.join(data_root, "sf0.01"), str(tmp_path / "traffic")
+    for day in (28, 29, 29, 30):
+        got = traffic.monthly_customers(spark, folder, dt.date(2024, 11, day), path)
+    orders = retail.accepted_retail(spark, folder, ingested_before=dt.date(2024, 11, 30)).orders
+    exact = orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("customer_id").alias("exact"))
+    rows, want = {r.month: r for r in got.collect()}, exact.collect()
+    assert len(rows) == len(want) > 1
+    for r in want:
+        assert rows[r.month].orders == r.n
+        assert abs(rows[r.month].approx_customers - r.exact) <= 0.03 * r.exact
+
+
 def rank_ok(values, q, got):
     values = sorted(values)
     n = len(values)

@@ -10,6 +10,7 @@ from ledgerline.operators.quality import (
     null_key_count,
     validate,
 )
+from ledgerline.operators.skew import dealt_anew
 
 
 def test_age_band(spark):
@@ -77,3 +78,15 @@ def test_upsert_inserts_replaces_and_never_deletes(spark):
     got = sorted(tuple(r) for r in upsert(target, batch, ["k"]).collect())
     assert got == [(1, "a"), (2, "B"), (3, "C")]
     assert sorted(tuple(r) for r in upsert(upsert(target, batch, ["k"]), batch, ["k"]).collect()) == got
+
+
+def test_redealt_tables_get_more_partitions_with_more_data(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        parts = [dealt_anew(spark.range(n).groupBy("id").count()).rdd.getNumPartitions()
+                 for n in (1_000, 200_000)]
+    finally:
+        spark.conf.set(size, before)
+    assert parts[0] < parts[1]

@@ -13,7 +13,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-DOMAINS = ["retail", "claims", "markets", "racing", "sales"]
+DOMAINS = ["retail", "claims", "markets", "racing", "sales", "traffic"]
 # a window whose input is gathered into one partition (directly or under its sort)
 UNPARTITIONED_WINDOW = re.compile(r"Window \[[^\n]*\n(?:[^\n]*Sort \[[^\n]*\n)?[^\n]*Exchange SinglePartition")
 

@@ -96,3 +96,15 @@ def test_revenue_stream_follows_a_line_that_reappears_under_another_order(spark,
     assert run() == {(D1.date(), 2), (D2.date(), 1)}
     land(spark, items_dir, [(1, 2, 7, 2, Decimal("5.00"), False, None)], ITEMS)
     assert run() == {(D2.date(), 1)}
+
+
+def test_revenue_of_many_days_is_stored_in_few_files(spark, tmp_path):
+    orders_dir, items_dir, out = tmp_path / "o", tmp_path / "i", tmp_path / "out"
+    products = spark.createDataFrame([(7, "Lamp")], "product_id long, product_name string")
+    days = [D1 + dt.timedelta(days=n) for n in range(40)]
+    land(spark, orders_dir, [order(n, day) for n, day in enumerate(days)], ORDERS)
+    land(spark, items_dir, [(n, n, 7, 1, Decimal("5.00"), False, None) for n in range(40)], ITEMS)
+    sales = revenue.stream_daily_product_revenue(
+        spark, str(orders_dir), str(items_dir), products, str(out))
+    assert {r.metric_date for r in sales.collect()} == {day.date() for day in days}
+    assert len(list((out / "table").rglob("*.parquet"))) < 30

@@ -93,3 +93,10 @@ def test_nightly_run_and_repair(spark, shop, tmp_path):
         map(tuple, retail.product_dashboard(spark, shop).collect()))
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "order_items" not in plan and "shop_orders" not in plan
+
+
+def test_mart_rows_and_quarantine_come_from_one_pass(spark, shop):
+    tables = retail.accepted_retail(spark, shop)
+    outcomes = retail.mart_outcomes(retail.mart_history_candidates(tables))
+    plan = outcomes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1  # the rolling sums

@@ -26,11 +26,10 @@ MEASURES = [name for name in MART_SCHEMA.names if name not in MART_KEYS]
 
 def load_shop(spark: SparkSession, data_dir: str, out_dir: str) -> RetailTables:
     """Write the accepted products, orders and lines with their quarantines; return the tables."""
-    return RetailTables(
-        retail.load_products(spark, data_dir, f"{out_dir}/products"),
-        retail.load_shop_orders(spark, data_dir, f"{out_dir}/orders"),
-        retail.load_order_items(spark, data_dir, f"{out_dir}/order_items"),
-    )
+    products = retail.load_products(spark, data_dir, f"{out_dir}/products")
+    orders = retail.load_shop_orders(spark, data_dir, f"{out_dir}/orders")
+    items = retail.load_order_items(spark, data_dir, f"{out_dir}/order_items", orders, products)
+    return RetailTables(products, orders, items)
 
 
 def fill_stored_mart(spark: SparkSession, data_dir: str, as_of: dt.date, mart_path: str) -> None:

@@ -100,3 +100,10 @@ def test_mart_rows_and_quarantine_come_from_one_pass(spark, shop):
     outcomes = retail.mart_outcomes(retail.mart_history_candidates(tables))
     plan = outcomes._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") == 1  # the rolling sums
+
+
+def test_lines_are_checked_against_orders_that_are_already_loaded(spark, shop, tmp_path):
+    loaded = retail.load_shop_orders(spark, shop, str(tmp_path / "orders"))
+    one = loaded.orderBy("order_id").limit(1)
+    lines = retail.load_order_items(spark, shop, str(tmp_path / "items"), orders=one)
+    assert {r.order_id for r in lines.collect()} == {r.order_id for r in one.collect()}

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.contracts import create_catalog_table, with_defaults
 from ledgerline.plans import retail
+from ledgerline.plans.nightly import load_shop
 from ledgerline.plans.retail import RetailTables
 from ledgerline.session import fresh_dir
 
@@ -44,11 +45,8 @@ def create_shop_tables(
     Rejected rows go to quarantines beside the loads. The mart stays empty.
     """
     folder = f"{out_dir}/{uuid.uuid4().hex}" if out_dir else fresh_dir(spark, "shop_tables")
-    accepted = {
-        "products": retail.load_products(spark, data_dir, f"{folder}/loads/products"),
-        "orders": retail.load_shop_orders(spark, data_dir, f"{folder}/loads/orders"),
-        "order_items": retail.load_order_items(spark, data_dir, f"{folder}/loads/order_items"),
-    }
+    loaded = load_shop(spark, data_dir, f"{folder}/loads")
+    accepted = {"products": loaded.products, "orders": loaded.orders, "order_items": loaded.items}
     buckets = max(8, math.ceil(accepted["order_items"].count() / BUCKET_LINES))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/database'")
     for name, contract in CONTRACTS.items():

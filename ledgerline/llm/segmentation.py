@@ -1,20 +1,21 @@
 """SentencePiece encoding with the best N segmentations, and decoding.
 
-The first segmentation is the model's own encoding. The others come from a search: a text's
-possible pieces form a lattice between its characters. A forward Viterbi pass finds the best score of every prefix. A backward A-star search then starts at the end of
-the text and extends the most promising partial segmentation; as the prefix scores are
-exact, complete segmentations come out in order of their score and nothing else is
-expanded. Characters that no piece covers are spelled in byte pieces.
-
-The scores of a BPE model are only the order of its merges, and their plain sum would favour
-many short, frequent pieces. Each piece therefore costs more than any merge can: fewer pieces
-are better, and earlier merges decide between equally many. The merges don't always arrive at
-the best segmentation by that measure, which is then the second one, at no cost.
+All segmentations come from one search: a text's possible pieces form a lattice between its
+characters. A forward Viterbi pass finds the best way to every place. A backward A-star search then
+starts at the end of the text and extends the most promising partial segmentation, so complete
+segmentations come out in order of their cost. Characters that no piece covers are spelled in byte
+pieces.
+
+A BPE model has no scores to add up, only the order of its merges. Two neighbouring pieces fit if
+the merges leave their joined text as these two. Exactly one way through the lattice has only fitting
+pieces: the model's encoding. So a pair that doesn't fit costs more than all pieces together, and the
+encoding comes first. Among further segmentations, fewer pieces are better, and earlier merges
+decide between equally many. In a unigram model, all pieces fit and their scores decide.
 
 No piece of the vocabulary reaches from one word into the next, or from letters to other
-characters, so these runs ("words" below) are searched one by one and remembered, and a text's N best segmentations are put together from the words
-whose second choice costs least. A text is given as its best pieces and, for each further
-segmentation, the words that change.
+characters, so these runs ("words" below) are searched one by one and remembered, and a text's N
+best segmentations are put together from the words whose second choice costs least. A text is given
+as its best pieces and, for each further segmentation, the words that change.
 
 Defined cases: a null text is empty and has no pieces; equal scores come in
 a fixed order; text in which U+2581 stands for itself decodes to a space there, as in the format.
@@ -36,12 +37,32 @@ SPACE = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # spaces with the letters, or with the other characters, that follow them
 CHUNK = re.compile(f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{LETTERS}{SPACE}]+|{SPACE}+")
-WORDS = 150_000  # words whose segmentations one Python worker remembers
+WORDS = 400_000  # words whose segmentations one Python worker remembers
 TEXTS = 500  # texts whose segmentations it passes on together
+PAIRS = 500_000  # pairs of pieces of which it remembers whether they fit
 MISSING = object()
 UNKNOWN = 10.0  # how much worse than the worst piece a character without piece scores
+MISFIT = 1e12  # cost of two neighbouring pieces that the merges would not leave like this
 Segmentation = tuple[float, tuple[int, ...]]
-Edge = tuple[int, tuple[int, ...], float]  # start, ids, score
+Edge = tuple[int, int, float]  # the place at its other end, the piece, its score
+PAIR = 1 << 22  # a pair of pieces is the first times this plus the second
+
+
+class Fits(dict):
+    """Whether two neighbouring pieces fit, by their pair; found when first asked."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+
+    def __missing__(self, pair: int) -> bool:
+        pieces, both = self.pieces, list(divmod(pair, PAIR))
+        fits = not pieces.merges or max(both) >= pieces.size
+        if not fits:
+            fits = pieces.encode("".join(map(pieces.processor.id_to_piece, both))) == both
+        if len(self) >= PAIRS:
+            self.clear()
+        self[pair] = fits
+        return fits
 
 
 class Pieces:
@@ -52,12 +73,13 @@ class Pieces:
 
         self.processor = processor = SentencePieceProcessor(model_proto=model)
         self.skipped = {before: len(processor.encode(before)) for before in ".x"}
-        size = processor.get_piece_size()
+        self.size = size = processor.get_piece_size()
         scores = [processor.get_score(i) for i in range(size)]
-        if all(map(float.is_integer, scores)):  # of BPE; single characters may have far lower ones
+        self.merges = all(map(float.is_integer, scores))  # a BPE model
+        if self.merges:  # single characters may have far lower scores
             scores = [max(score, -size) - size for score in scores]
-        # pieces with ids and score; beginnings of pieces that are none themselves with None
-        self.ids: dict[str, tuple[tuple[int, ...], float] | None] = {}
+        # pieces with id and score; beginnings of pieces that are none themselves with None
+        self.ids: dict[str, tuple[int, float] | None] = {}
         self.bytes_of: list[bytes] = []
         self.byte_ids = [0] * 256
         for i in range(size):
@@ -68,10 +90,11 @@ class Pieces:
             elif processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i):
                 self.bytes_of.append(b"")
             else:
-                self.ids[piece] = ((i,), scores[i])
+                self.ids[piece] = (i, scores[i])
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
         if any(CHUNK.sub("", piece, count=1) for piece in self.ids):
             raise ValueError("a piece spans several words or both letters and other characters")
+        self.fits = Fits(self)
         self.unknown = min(score for _, score in self.ids.values()) - UNKNOWN
         for piece in list(self.ids):
             for end in range(1, len(piece)):
@@ -83,47 +106,90 @@ class Pieces:
         before = "." if re.match(f"[{LETTERS}]", word) else "x"
         return self.processor.encode(before + word)[self.skipped[before] :]
 
-    def forward(
-        self, word: str, edges: list[list[Edge]] | None = None
-    ) -> tuple[list[float], list[int], float]:
-        """A Viterbi pass: the best score up to each place, the ids of the best segmentation
-        and how much worse the second best one scores. ``edges`` gets all edges by their end.
+    def spell(self, pieces: list[int]) -> list[int]:
+        """The ids of pieces; a character without piece, numbered after them, gives its bytes."""
+        if not pieces or max(pieces) < self.size:
+            return pieces
+        ids: list[int] = []
+        for piece in pieces:
+            if piece < self.size:
+                ids.append(piece)
+            else:
+                spelled = chr(piece - self.size).encode("utf-8", "replace")
+                ids.extend(map(self.byte_ids.__getitem__, spelled))
+        return ids
+
+    def forward(self, word: str) -> tuple[list[list[Edge]], list[float], list[Edge | None]]:
+        """The Viterbi pass: the lattice by the pieces' starts and, for every place, the score of
+        the best way there and its last piece.
+
+        In a BPE model, the best way to a place is the only one whose pieces all fit.
         """
-        size, lookup, lowest = len(word), self.ids.get, float("-inf")
-        best, second = [0.0] + [lowest] * size, [lowest] * (size + 1)
+        size, lookup, fits, merges = len(word), self.ids.get, self.fits, self.merges
+        edges, best = [], [0.0] * (size + 1)
         came: list[Edge | None] = [None] * (size + 1)
         for start in range(size):
-            score_here, second_here = best[start], second[start]
+            here, starting = best[start], []
+            before = came[start][1] * PAIR if start else 0
+            edges.append(starting)
             for end in range(start + 1, size + 1):
                 found = lookup(word[start:end], MISSING)
+                if found is None and end > start + 1:
+                    continue  # only longer pieces begin like this
                 if found is MISSING or found is None:
-                    if end == start + 1:
-                        spelled = word[start].encode("utf-8", "replace")
-                        found = (tuple(self.byte_ids[b] for b in spelled), self.unknown)
-                    elif found is None:
-                        continue  # only longer pieces begin like this
-                    else:
+                    if end > start + 1:
                         break
-                total = score_here + found[1]
-                if total > best[end]:
-                    second[end], best[end] = best[end], total
-                    came[end] = (start, *found)
-                elif total > second[end]:
-                    second[end] = total
-                if second_here + found[1] > second[end]:
-                    second[end] = second_here + found[1]
-                if edges is not None:
-                    edges[end].append((start, *found))
-        place, tail = size, []
+                    found = self.size + ord(word[start]), self.unknown
+                piece, score = found
+                starting.append((end, piece, score))
+                if merges:
+                    if came[end] is None and (not start or fits[before + piece]):
+                        best[end], came[end] = here + score, (start, piece, score)
+                elif came[end] is None or here + score > best[end]:
+                    best[end], came[end] = here + score, (start, piece, score)
+        return edges, best, came
+
+    def first_two(self, word: str) -> tuple[list[int], float]:
+        """The ids of a word's best segmentation, and how much more the second best one costs.
+
+        In a BPE model, the second best has one pair that doesn't fit: it is the best way to some
+        place and the best way from there. In a unigram model, it leaves the best way for one piece.
+        """
+        edges, best, came = self.forward(word)
+        size, fits, merges = len(word), self.fits, self.merges
+        place, own, on_way = size, [], [False] * (size + 1)
         while place:
+            on_way[place] = True
             place, piece, _ = came[place]
-            tail.append(piece)
-        return best, [i for piece in reversed(tail) for i in piece], best[-1] - second[-1]
+            own.append(piece)
+        own.reverse()
+        second = lowest = float("-inf")
+        rest, first = [0.0] * (size + 1), [0] * (size + 1)
+        for start in range(size - 1, -1, -1):
+            if merges:
+                for end, piece, score in reversed(edges[start]):
+                    if end == size or fits[piece * PAIR + first[end]]:
+                        first[start], rest[start] = piece, score + rest[end]
+                        break
+                if start and not on_way[start] and best[start] + rest[start] > second:
+                    second = best[start] + rest[start]
+            else:
+                rest[start] = max(score + rest[end] for end, _, score in edges[start])
+                for end, piece, score in edges[start]:
+                    if on_way[end] and came[end][:2] != (start, piece):
+                        second = max(second, best[start] + score + rest[end])
+        cost = best[-1] - second if second > lowest else float("inf")
+        return self.spell(own), cost + MISFIT * merges
 
     def segment(self, word: str, n: int) -> list[Segmentation]:
         """The best ``n`` segmentations of ``word`` as (score, ids), best first."""
-        edges: list[list[Edge]] = [[] for _ in range(len(word) + 1)]
-        best, _, _ = self.forward(word, edges)
+        starting, best, came = self.forward(word)
+        edges: list[list[Edge]] = [[] for _ in best]  # by the pieces' ends
+        bound = [0.0] + [float("-inf")] * len(word)  # best scores, whether or not the pieces fit
+        for start, found in enumerate(starting):
+            for end, piece, score in found:
+                edges[end].append((start, piece, score))
+                bound[end] = max(bound[end], bound[start] + score)
         # entries: minus the best total, a tie-breaker, the place, the tail's score and pieces
         queue, out, order = [(-best[-1], 0, len(word), 0.0, None)], [], 0
         while queue and len(out) < n:
@@ -131,16 +197,18 @@ class Pieces:
             if not place:
                 pieces: list[int] = []
                 while path:
-                    pieces.extend(path[0])
+                    pieces.append(path[0])
                     path = path[1]
-                out.append((-total, tuple(pieces)))
+                out.append((-total, tuple(self.spell(pieces))))
                 continue
             for start, piece, score in edges[place]:
                 order += 1
                 reached = tail + score
-                heapq.heappush(
-                    queue, (-(best[start] + reached), order, start, reached, (piece, path))
-                )
+                if path and not self.fits[piece * PAIR + path[0]]:
+                    reached -= MISFIT
+                fitting = not start or self.fits[came[start][1] * PAIR + piece]
+                ahead = best[start] if fitting else bound[start] - MISFIT
+                heapq.heappush(queue, (-(ahead + reached), order, start, reached, (piece, path)))
         return out
 
     def decode(self, pieces: list[int]) -> str:
@@ -154,49 +222,34 @@ class Encoder:
 
     def __init__(self, pieces: Pieces, n: int):
         self.pieces, self.n = pieces, n
-        self.best: dict[str, bytes] = {}  # the model's own pieces
+        self.best: dict[str, bytes] = {}
         self.cost: dict[str, float] = {}  # of the second choice
-        self.better: dict[str, list[int]] = {}  # the search's best way, where the model has another
-
-    def _search(self, word: str) -> float:
-        """The cost of a word's second choice."""
-        _, found, self.cost[word] = self.pieces.forward(word)
-        if np.array(found, np.int32).tobytes() != self.best[word]:
-            self.cost[word], self.better[word] = 0.0, found
-        return self.cost[word]
+        self.others: dict[str, list[tuple[float, list[int]]]] = {}  # where they were needed
 
     def _others(self, word: str) -> list[tuple[float, list[int]]]:
-        found, own = self.pieces.segment(word, self.n), self.best[word]
-        others = [(found[0][0] - score, list(ids)) for score, ids in found]
-        return [way for way in others if np.array(way[1], np.int32).tobytes() != own][: self.n - 1]
+        """A word's further segmentations with what they cost more than the best."""
+        if word not in self.others:
+            (top, _), *found = self.pieces.segment(word, self.n)
+            self.others[word] = [(top - score, list(ids)) for score, ids in found]
+        return self.others[word]
 
     def _changes(self, words: list[str]) -> list[tuple[int, list[tuple[float, list[int]]]]]:
-        """The words with the cheapest second choices, by place, with their other segmentations.
-
-        Nothing is cheaper than no cost, so the search ends at enough words of that kind.
-        """
-        costs, free = [], 0
-        for word in words:
-            if free == self.n - 1:
-                break
-            cost = self.cost[word] if word in self.cost else self._search(word)
-            costs.append(cost)
-            free += not cost
-        chosen = sorted(heapq.nsmallest(self.n - 1, range(len(costs)), key=costs.__getitem__))
-        if free == self.n - 1 and all(words[at] in self.better for at in chosen):
-            return [(at, [(0.0, self.better[words[at]])]) for at in chosen]
-        return [(at, self._others(words[at])) for at in chosen]
+        """The words with the cheapest second choices, by place, with their other segmentations."""
+        costs = list(map(self.cost.__getitem__, words))
+        chosen = heapq.nsmallest(self.n - 1, range(len(costs)), key=costs.__getitem__)
+        return [(at, self._others(words[at])) for at in sorted(chosen)]
 
     def encode(self, text: str) -> tuple[np.ndarray, list[dict]]:
-        """The model's pieces, and further segmentations as costs and changed words."""
+        """The best pieces, and further segmentations as costs and changed words."""
         if not text:
             return np.zeros(0, np.int32), []
         words = CHUNK.findall(SPACE + text.replace(" ", SPACE))
         if len(self.best) > WORDS:
-            self.best, self.cost, self.better = {}, {}, {}
+            self.best, self.cost, self.others = {}, {}, {}
         for word in set(words):
             if word not in self.best:
-                self.best[word] = np.array(self.pieces.encode(word), np.int32).tobytes()
+                ids, self.cost[word] = self.pieces.first_two(word)
+                self.best[word] = np.array(ids, np.int32).tobytes()
         pieces = np.frombuffer(b"".join(map(self.best.__getitem__, words)), np.int32)
         # only the words with the cheapest second choices can take part in the next best texts
         ways: list[tuple[float, list[tuple[int, list[int]]]]] = [(0.0, [])]

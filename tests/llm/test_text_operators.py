@@ -35,15 +35,16 @@ def test_token_counts_equal_the_tokenizer_and_are_cached(spark, tmp_path):
 def test_segmentations_are_the_best_and_decode(spark):
     pieces = segmentation.Pieces(segmentation.read_model())
 
-    def all_ways(word):
+    def all_ways(word, before=""):
         if not word:
             yield 0.0, ()
         for end in range(1, len(word) + 1):
-            found = pieces.ids.get(word[:end])
-            if found is None and end == 1:
-                found = tuple(pieces.byte_ids[b] for b in word[0].encode()), pieces.unknown
-            if found:
-                yield from ((found[1] + s, found[0] + ids) for s, ids in all_ways(word[end:]))
+            here, found = word[:end], pieces.ids.get(word[:end])
+            ids, score = ([found[0]], found[1]) if found else (pieces.encode(here), pieces.unknown)
+            if found or end == 1 and word[0] not in pieces.ids:
+                both = pieces.encode(before) + ids
+                misfit = segmentation.MISFIT if before and pieces.encode(before + here) != both else 0.0
+                yield from ((score - misfit + s, (*ids, *more)) for s, more in all_ways(word[end:], here))
 
     for word in ("▁window", "▁▁a", "▁é漢x", ".,;"):
         best = sorted((s for s, _ in all_ways(word)), reverse=True)[:4]
@@ -66,6 +67,11 @@ def test_first_segmentation_is_the_encoding_of_the_model(spark):
     rows = segmentation.encode_documents(table(spark, texts)).orderBy("doc_id").collect()
     assert [r.encoding.pieces for r in rows] == [processor.encode(t) for t in texts]
     encoder = segmentation.Encoder(segmentation.Pieces(segmentation.read_model()), 4)
+    for word in {w for t in texts for w in segmentation.CHUNK.findall("▁" + t.replace(" ", "▁"))}:
+        ways = encoder.pieces.segment(word, 2)
+        assert list(ways[0][1]) == encoder.pieces.encode(word)  # the search itself finds it
+        own, cost = encoder.pieces.first_two(word)
+        assert own == list(ways[0][1]) and (len(ways) == 1 or cost == ways[0][0] - ways[1][0] > 0)
     for word in ("▁window", "▁misunderstood", "▁counterexamples"):
         own, ways = encoder.pieces.encode(word), encoder.pieces.segment(word, 4)
         pieces, further = encoder.encode(word.replace("▁", ""))

@@ -7,6 +7,8 @@ whole-stage code generation, never calls Python per row, and costs one call to p
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,12 +113,20 @@ def round_half_up_ratio(num, den, scale: int) -> Column:
 
     ``num`` and ``den`` must be whole numbers (integer or scale-0 decimal Columns).
     Integer division keeps the result exact, with no intermediate rounding. NULL when
-    ``den`` is 0 or either side is NULL.
+    ``den`` is 0 or either side is NULL. Numbers small enough for it are divided as bigint,
+    which is much faster than the same division of decimals.
     """
     n = _c(num).cast("decimal(38,0)")
     d = _c(den).cast("decimal(38,0)")
     factor = 10**scale
-    q = int_div(F.abs(n) * F.lit(2 * factor) + F.abs(d), F.abs(d) * F.lit(2))
-    signed = F.when(F.signum(n) * F.signum(d) < 0, -q).otherwise(q)
-    result = signed.cast("decimal(38,0)") / F.lit(factor).cast("decimal(38,0)")
-    return F.when(d != 0, result.cast(f"decimal(38,{scale})"))
+
+    def divided(n: Column, d: Column) -> Column:
+        q = int_div(F.abs(n) * F.lit(2 * factor) + F.abs(d), F.abs(d) * F.lit(2))
+        return F.when((n < 0) != (d < 0), -q).otherwise(q)
+
+    largest = F.lit(2**61 // factor)
+    small = n.between(-largest, largest) & d.between(-largest, largest)
+    places = F.lit(Decimal(1).scaleb(-scale))
+    quick = (divided(n.cast("long"), d.cast("long")) * places).cast(f"decimal(38,{scale})")
+    exact = divided(n, d).cast("decimal(38,0)") / F.lit(factor).cast("decimal(38,0)")
+    return F.when(d != 0, F.when(small, quick).otherwise(exact.cast(f"decimal(38,{scale})")))

@@ -1,5 +1,5 @@
-from decimal import Decimal
 import datetime as dt
+from decimal import Decimal
 
 from ledgerline.functions.cleaning import (
     blank_to_null,
@@ -52,3 +52,13 @@ def test_round_half_up_ratio_exact(spark):
     df = spark.createDataFrame([(7, 2), (5, 2), (-5, 2), (1, 3), (2, 3), (10, 0)], "a long, b long")
     got = [r[0] for r in df.select(round_half_up_ratio(df.a, df.b, 0)).collect()]
     assert got == [4, 3, -3, 0, 1, None]
+
+
+def test_round_half_up_ratio_is_exact_for_numbers_of_any_size(spark):
+    numbers = [0, 1, 5, 15, 10**14 + 1, 2**61 // 10**4, 2**61 // 10**4 + 1, 2**61, 2**63, 10**25 + 5]
+    pairs = [(sign * n, d) for n in numbers for d in (1, 2, 30, 2**61, 10**20 + 1) for sign in (1, -1)]
+    df = spark.createDataFrame([(Decimal(n), Decimal(d)) for n, d in pairs], "n decimal(38,0), d decimal(38,0)")
+    got = df.select("n", "d", round_half_up_ratio("n", "d", 4).alias("ratio")).collect()
+    for n, d, ratio in got:
+        rounded = (abs(int(n)) * 20000 + int(d)) // (2 * int(d))
+        assert int(ratio.scaleb(4)) == (rounded if n >= 0 else -rounded)

@@ -114,7 +114,8 @@ def round_half_up_ratio(num, den, scale: int) -> Column:
     ``num`` and ``den`` must be whole numbers (integer or scale-0 decimal Columns).
     Integer division keeps the result exact, with no intermediate rounding. NULL when
     ``den`` is 0 or either side is NULL. Numbers small enough for it are divided as bigint,
-    which is much faster than the same division of decimals.
+    which is much faster than the same division of decimals. The result, in units of its last
+    place, must fit a bigint.
     """
     n = _c(num).cast("decimal(38,0)")
     d = _c(den).cast("decimal(38,0)")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,11 +44,9 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     there is, and are counted before they are shuffled.
     """
     r = accepted_retail(spark, data_dir)
-    completed = r.orders.where(F.col("status") == "completed").select("order_id")
-    held = (
-        r.accepted_items().join(completed, "order_id", "left_semi")
-        .select("order_id", "product_id").distinct()
-    )
+    # lines meet the orders once: completed orders are accepted ones
+    completed = replace(r, orders=r.orders.where(F.col("status") == "completed"))
+    held = completed.accepted_items().select("order_id", "product_id").distinct()
     pairs = (
         held.withColumnRenamed("product_id", "product_a")
         .join(held.withColumnRenamed("product_id", "product_b"), "order_id")

@@ -43,6 +43,16 @@ def test_products_bought_together(spark, shop):
     assert math.isclose(found[0].lift, 2 * 4 / (3 * 2))
 
 
+def test_lines_of_products_bought_together_meet_orders_and_products_once(spark, shop):
+    def joins(table):
+        plan = table._jdf.queryExecution().analyzed().toString()
+        return plan.count("Join LeftSemi"), plan.count("Deduplicate")
+
+    accepted, _ = joins(customers.accepted_retail(spark, shop).accepted_items())
+    found, uses = joins(customers.products_bought_together(spark, shop))
+    assert found == uses * accepted > 0
+
+
 def test_adjusted_closes_follow_later_splits_and_dividends(spark, tmp_path):
     def day(n):
         return dt.date(2024, 1, n)

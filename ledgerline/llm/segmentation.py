@@ -13,8 +13,9 @@ encoding comes first. Among further segmentations, fewer pieces are better, and
 decide between equally many. In a unigram model, all pieces fit and their scores decide.
 
 No piece of the vocabulary reaches from one word into the next, or from letters to other
-characters, so these runs ("words" below) are searched one by one and remembered, and a text's N
-best segmentations are put together from the words whose second choice costs least. A text is given
+characters, so these runs ("words" below) are searched apart and remembered, new ones of many texts
+side by side in arrays, and a text's N best segmentations are put together from the words whose
+second choice costs least. A text is given
 as its best pieces and, for each further segmentation, the words that change.
 
 Defined cases: a null text is empty and has no pieces; equal scores come in
@@ -37,8 +38,10 @@ SPACE = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # spaces with the letters, or with the other characters, that follow them
 CHUNK = re.compile(f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{LETTERS}{SPACE}]+|{SPACE}+")
+LETTER = re.compile(f"[{LETTERS}]")
 WORDS = 400_000  # words whose segmentations one Python worker remembers
 TEXTS = 500  # texts whose segmentations it passes on together
+CHARACTERS = 200_000  # about as many are searched at once
 PAIRS = 500_000  # pairs of pieces of which it remembers whether they fit
 MISSING = object()
 UNKNOWN = 10.0  # how much worse than the worst piece a character without piece scores
@@ -55,14 +58,32 @@ class Fits(dict):
         self.pieces = pieces
 
     def __missing__(self, pair: int) -> bool:
-        pieces, both = self.pieces, list(divmod(pair, PAIR))
-        fits = not pieces.merges or max(both) >= pieces.size
-        if not fits:
-            fits = pieces.encode("".join(map(pieces.processor.id_to_piece, both))) == both
-        if len(self) >= PAIRS:
+        return self.learn([pair])[0]
+
+    def learn(self, pairs: list[int]) -> list[bool]:
+        """Let the model encode the joined texts of new pairs, all in one call."""
+        pieces, both = self.pieces, [divmod(pair, PAIR) for pair in pairs]
+        if pieces.merges:
+            known = [max(pair) < pieces.size for pair in both]
+            texts = [pieces.texts[a] + pieces.texts[b] for (a, b), k in zip(both, known) if k]
+            encoded = iter(pieces.encode_all(texts))
+            found = [not k or next(encoded) == [*pair] for pair, k in zip(both, known)]
+        else:
+            found = [True] * len(pairs)
+        if len(self) + len(pairs) > PAIRS:
             self.clear()
-        self[pair] = fits
-        return fits
+        self.update(zip(pairs, found))
+        return found
+
+    def of(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The same for many pairs at once."""
+        pairs, places = np.unique(before * PAIR + after, return_inverse=True)
+        pairs = pairs.tolist()
+        found = list(map(self.get, pairs))
+        new = [at for at, fits in enumerate(found) if fits is None]
+        for at, fits in zip(new, self.learn([pairs[at] for at in new]) if new else []):
+            found[at] = fits
+        return np.array(found, bool)[places]
 
 
 class Pieces:
@@ -94,17 +115,31 @@ class Pieces:
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
         if any(CHUNK.sub("", piece, count=1) for piece in self.ids):
             raise ValueError("a piece spans several words or both letters and other characters")
+        self.texts = [processor.id_to_piece(i) for i in range(size)]
         self.fits = Fits(self)
         self.unknown = min(score for _, score in self.ids.values()) - UNKNOWN
         for piece in list(self.ids):
             for end in range(1, len(piece)):
                 self.ids.setdefault(piece[:end], None)
+        # the same as a tree for many look-ups at once: node 0 is the empty text, and a node's
+        # number with the next character leads to another node
+        nodes = {"": 0} | {piece: node for node, piece in enumerate(self.ids, 1)}
+        steps = np.array([nodes[p[:-1]] * PAIR + ord(p[-1]) for p in self.ids], np.int64)
+        self.next_nodes = np.argsort(steps) + 1
+        self.steps = steps[self.next_nodes - 1]
+        self.node_pieces = np.array([-1, *(found[0] if found else -1 for found in self.ids.values())])
+        self.node_scores = np.array([0.0, *(found[1] if found else 0.0 for found in self.ids.values())])
 
     def encode(self, word: str) -> list[int]:
         """The model's own encoding of a word."""
+        return self.encode_all([word])[0]
+
+    def encode_all(self, words: list[str]) -> list[list[int]]:
+        """The model's own encodings of words."""
         # the processor puts a space in front; no piece reaches from this character into the word
-        before = "." if re.match(f"[{LETTERS}]", word) else "x"
-        return self.processor.encode(before + word)[self.skipped[before] :]
+        before = ["." if LETTER.match(word) else "x" for word in words]
+        found = self.processor.encode([b + word for b, word in zip(before, words)], num_threads=1)
+        return [ids[self.skipped[b] :] for b, ids in zip(before, found)]
 
     def spell(self, pieces: list[int]) -> list[int]:
         """The ids of pieces; a character without piece, numbered after them, gives its bytes."""
@@ -149,37 +184,104 @@ class Pieces:
                     best[end], came[end] = here + score, (start, piece, score)
         return edges, best, came
 
+    def lattice(self, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All pieces in the words' characters: where they start, lengths, ids and scores.
+
+        ``left`` counts the characters from each one to the end of its word.
+        """
+        at, node, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
+        while len(at):
+            step = node * PAIR + codes[at + length]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            exists = self.steps[place] == step
+            node = np.where(exists, self.next_nodes[place], 0)
+            piece, score = self.node_pieces[node], self.node_scores[node]
+            length += 1
+            if length == 1:  # a character without piece
+                score = np.where(piece < 0, self.unknown, score)
+                piece = np.where(piece < 0, self.size + codes, piece)
+            is_piece = piece >= 0
+            found.append((at[is_piece], np.full(is_piece.sum(), length), piece[is_piece], score[is_piece]))
+            longer = exists & (left[at] > length)
+            at, node = at[longer], node[longer]
+        return tuple(map(np.concatenate, zip(*found)))
+
     def first_two(self, word: str) -> tuple[list[int], float]:
-        """The ids of a word's best segmentation, and how much more the second best one costs.
+        """The ids of a word's best segmentation, and how much more the second best one costs."""
+        ids, cost = self.first_two_of([word])[0]
+        return np.frombuffer(ids, np.int32).tolist(), cost
+
+    def first_two_of(self, words: list[str]) -> list[tuple[bytes, float]]:
+        """The same for many words, whose lattices are searched side by side; ids as 32-bit numbers.
 
         In a BPE model, the second best has one pair that doesn't fit: it is the best way to some
         place and the best way from there. In a unigram model, it leaves the best way for one piece.
         """
-        edges, best, came = self.forward(word)
-        size, fits, merges = len(word), self.fits, self.merges
-        place, own, on_way = size, [], [False] * (size + 1)
-        while place:
-            on_way[place] = True
-            place, piece, _ = came[place]
-            own.append(piece)
-        own.reverse()
-        second = lowest = float("-inf")
-        rest, first = [0.0] * (size + 1), [0] * (size + 1)
-        for start in range(size - 1, -1, -1):
-            if merges:
-                for end, piece, score in reversed(edges[start]):
-                    if end == size or fits[piece * PAIR + first[end]]:
-                        first[start], rest[start] = piece, score + rest[end]
-                        break
-                if start and not on_way[start] and best[start] + rest[start] > second:
-                    second = best[start] + rest[start]
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        word_of, ends = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes)
+        left = ends[word_of] - np.arange(len(codes))
+        at, length, piece, score = self.lattice(codes, left)
+        # a word has one place more than characters; pieces are taken by their start in the word
+        step = sizes[word_of[at]] - left[at]
+        order = np.argsort(step, kind="stable")
+        start, piece, score = (at + word_of[at])[order], piece[order], score[order]
+        end = start + length[order]
+        bounds = np.searchsorted(step[order], np.arange(sizes.max() + 1)).tolist()
+        slices = [slice(*pair) for pair in zip(bounds, bounds[1:])]
+        last = ends + np.arange(len(words))
+        begin = last - sizes
+        places = len(codes) + len(words)
+        lowest = float("-inf")
+
+        best, came, into = np.full(places, lowest), np.full(places, -1), np.zeros(places, np.int64)
+        best[begin] = 0.0
+        for here in slices:
+            a, b, p = start[here], end[here], piece[here]
+            reached = best[a] + score[here]
+            if self.merges:
+                better = came[b] < 0
+                later = np.flatnonzero(better & (came[a] >= 0))
+                better[later] = self.fits.of(into[a[later]], p[later])
             else:
-                rest[start] = max(score + rest[end] for end, _, score in edges[start])
-                for end, piece, score in edges[start]:
-                    if on_way[end] and came[end][:2] != (start, piece):
-                        second = max(second, best[start] + score + rest[end])
-        cost = best[-1] - second if second > lowest else float("inf")
-        return self.spell(own), cost + MISFIT * merges
+                better = reached > best[b]
+            a, b = a[better], b[better]
+            best[b], came[b], into[b] = reached[better], a, p[better]
+
+        rest, first = np.full(places, lowest), np.full(places, -1)
+        rest[last] = 0.0
+        for here in reversed(slices):
+            a, b, p = start[here], end[here], piece[here]
+            onward = score[here] + rest[b]
+            if self.merges:
+                fits = first[b] < 0
+                inner = np.flatnonzero(~fits)
+                fits[inner] = self.fits.of(p[inner], first[b[inner]])
+                first[a[fits]], rest[a[fits]] = p[fits], onward[fits]  # the longest, put last, stays
+            else:
+                np.maximum.at(rest, a, onward)
+
+        on_way, place = np.zeros(places, bool), last
+        while len(place):
+            on_way[place] = True
+            place = came[place]
+            place = place[came[place] >= 0]
+        if self.merges:
+            second = best + rest
+            second[on_way] = second[begin] = lowest
+            second = np.maximum.reduceat(second, begin)
+        else:
+            second = np.full(len(words), lowest)
+            other = on_way[end] & (came[end] != start)
+            a, b = start[other], end[other]
+            np.maximum.at(second, np.searchsorted(last, b), best[a] + score[other] + rest[b])
+        costs = np.where(second > lowest, best[last] - second, np.inf) + MISFIT * self.merges
+        own = into[on_way].astype(np.int32)
+        stops = np.cumsum(np.add.reduceat(on_way, begin, dtype=np.int64)).tolist()
+        ids = [own[a:b] for a, b in zip([0, *stops], stops)]
+        for word in np.unique(np.searchsorted(stops, np.flatnonzero(own >= self.size), "right")):
+            ids[word] = np.array(self.spell(ids[word].tolist()), np.int32)
+        return list(zip([i.tobytes() for i in ids], costs.tolist()))
 
     def segment(self, word: str, n: int) -> list[Segmentation]:
         """The best ``n`` segmentations of ``word`` as (score, ids), best first."""
@@ -222,8 +324,7 @@ class Encoder:
 
     def __init__(self, pieces: Pieces, n: int):
         self.pieces, self.n = pieces, n
-        self.best: dict[str, bytes] = {}
-        self.cost: dict[str, float] = {}  # of the second choice
+        self.best: dict[str, tuple[bytes, float]] = {}  # with the cost of the second choice
         self.others: dict[str, list[tuple[float, list[int]]]] = {}  # where they were needed
 
     def _others(self, word: str) -> list[tuple[float, list[int]]]:
@@ -233,27 +334,41 @@ class Encoder:
             self.others[word] = [(top - score, list(ids)) for score, ids in found]
         return self.others[word]
 
-    def _changes(self, words: list[str]) -> list[tuple[int, list[tuple[float, list[int]]]]]:
+    def _changes(self, words: list[str], costs: tuple[float, ...]) -> list[tuple[int, list[tuple[float, list[int]]]]]:
         """The words with the cheapest second choices, by place, with their other segmentations."""
-        costs = list(map(self.cost.__getitem__, words))
-        chosen = heapq.nsmallest(self.n - 1, range(len(costs)), key=costs.__getitem__)
+        chosen = np.argsort(np.array(costs), kind="stable")[: self.n - 1].tolist()
         return [(at, self._others(words[at])) for at in sorted(chosen)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Search new words, those of similar length together."""
+        if len(self.best) > WORDS:
+            self.best, self.others = {}, {}
+        new = sorted(words - self.best.keys(), key=len)
+        while new:
+            count = max(1, CHARACTERS // max(1, len(new[-1])))
+            part = new[-count:]
+            del new[-count:]
+            self.best.update(zip(part, self.pieces.first_two_of(part)))
+
     def encode(self, text: str) -> tuple[np.ndarray, list[dict]]:
         """The best pieces, and further segmentations as costs and changed words."""
-        if not text:
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[tuple[np.ndarray, list[dict]]]:
+        """The same for several texts, whose new words are searched together."""
+        split = [CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        self._learn(set().union(*split))
+        return list(map(self._put_together, split))
+
+    def _put_together(self, words: list[str]) -> tuple[np.ndarray, list[dict]]:
+        """A text's segmentations from those of its words."""
+        if not words:
             return np.zeros(0, np.int32), []
-        words = CHUNK.findall(SPACE + text.replace(" ", SPACE))
-        if len(self.best) > WORDS:
-            self.best, self.cost, self.others = {}, {}, {}
-        for word in set(words):
-            if word not in self.best:
-                ids, self.cost[word] = self.pieces.first_two(word)
-                self.best[word] = np.array(ids, np.int32).tobytes()
-        pieces = np.frombuffer(b"".join(map(self.best.__getitem__, words)), np.int32)
+        found, costs = zip(*map(self.best.__getitem__, words))
+        pieces = np.frombuffer(b"".join(found), np.int32)
         # only the words with the cheapest second choices can take part in the next best texts
         ways: list[tuple[float, list[tuple[int, list[int]]]]] = [(0.0, [])]
-        for at, others in self._changes(words):
+        for at, others in self._changes(words, costs):
             options = [(0.0, None), *others]
             ways = heapq.nsmallest(
                 self.n,
@@ -283,7 +398,7 @@ def encoded(model: bytes, text: str = "text", n_best: int = 3) -> Column:
         encoder = Encoder(vocabulary, n_best)
         parts = (texts[at : at + TEXTS] for texts in batches for at in range(0, len(texts), TEXTS))
         for texts in parts:
-            found = [encoder.encode(t or "") for t in texts]
+            found = encoder.encode_all([t or "" for t in texts])
             yield pd.DataFrame(
                 {
                     "pieces": [pieces for pieces, _ in found],

@@ -80,6 +80,27 @@ def test_first_segmentation_is_the_encoding_of_the_model(spark):
         assert [way["changes"][0]["pieces"] for way in further] == others
 
 
+@needs_vocabularies
+@pytest.mark.parametrize("merges", [True, False])
+def test_new_words_of_all_texts_are_searched_together(merges, monkeypatch):
+    pieces = segmentation.Pieces(segmentation.read_model())
+    pieces.merges = merges  # without merges, scores are added up
+    texts = ["unbelievably misunderstood", "", "x=1;y2 漢字漢 ...", "Überraschung  misunderstood " + "ab" * 40]
+    searches, search = [], pieces.first_two_of
+    monkeypatch.setattr(pieces, "first_two_of", lambda words: searches.append(words) or search(words))
+    encoder = segmentation.Encoder(pieces, 3)
+    together = encoder.encode_all(texts)
+    assert len(searches) == 1 and len(searches[0]) == len(encoder.best) > 8
+    for word, (ids, cost) in zip(searches[0], search(searches[0])):
+        ways = pieces.segment(word, 2)
+        assert pieces.decode(list(memoryview(ids).cast("i"))) == word.replace("▁", " ").removeprefix(" ")
+        if merges:
+            assert list(memoryview(ids).cast("i")) == pieces.encode(word)
+        assert cost == pytest.approx(ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf"))
+    alone = [segmentation.Encoder(pieces, 3).encode(text) for text in texts]
+    assert [(p.tolist(), more) for p, more in together] == [(p.tolist(), more) for p, more in alone]
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark):
     words = [f"w{i}" for i in range(3000)]
     item = " ".join(words[100:130])
